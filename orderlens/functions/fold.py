@@ -3,7 +3,7 @@
 A guarded rule ("reject a decrease above the balance") cannot be written as a prefix
 sum or a window function: whether a row is accepted depends on which earlier rows
 were.  The fold below shuffles once on the key, sorts each partition by (key, order)
-and streams the sorted Arrow batches through a small Python state machine.  Only the
+and streams the sorted Arrow record batches through a small Python state machine.  Only the
 current key's state is held in memory, never a whole group, so a key with a third of
 all rows costs time in one task but not memory.  The state machine is the only
 per-row Python; the shuffle and sort are Spark's.
@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import _parse_datatype_string
 
 
 class FoldSpec:
@@ -42,17 +44,25 @@ def sorted_fold(
     spec_factory: Callable[[], FoldSpec],
     schema: str,
 ) -> DataFrame:
-    """Run ``spec`` over each key's rows in ``order`` and return its output rows."""
+    """Run ``spec`` over each key's rows in ``order`` and return its output rows.
+
+    Batches cross between the JVM and Python as Arrow record batches; output rows are
+    built straight into Arrow under the declared schema.
+    """
     keys = list(keys)
-    columns = [f.split()[0] for f in _split_schema(schema)]
+    struct = _parse_datatype_string(schema)
+    arrow_schema = to_arrow_schema(struct)
+
+    def emit(rows: list[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spec = spec_factory()
         current = None
         state = None
-        for pdf in batches:
+        for batch in batches:
             out: list[dict] = []
-            for row in pdf.to_dict("records"):
+            for row in batch.to_pylist():
                 k = tuple(row[c] for c in keys)
                 if k != current:
                     if current is not None:
@@ -61,29 +71,11 @@ def sorted_fold(
                     state = spec.start(row)
                 out.extend(spec.step(state, row))
             if out:
-                yield pd.DataFrame(out, columns=columns)
+                yield emit(out)
         if current is not None:
             tail = spec.finish(state)
             if tail:
-                yield pd.DataFrame(tail, columns=columns)
+                yield emit(tail)
 
     prepared = df.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return prepared.mapInPandas(run, schema)
-
-
-def _split_schema(schema: str) -> list[str]:
-    """Split a DDL schema string on top-level commas."""
-    parts, depth, cur = [], 0, ""
-    for ch in schema:
-        if ch in "<(":
-            depth += 1
-        elif ch in ">)":
-            depth -= 1
-        if ch == "," and depth == 0:
-            parts.append(cur.strip())
-            cur = ""
-        else:
-            cur += ch
-    if cur.strip():
-        parts.append(cur.strip())
-    return parts
+    return prepared.mapInArrow(run, struct)
