@@ -325,3 +325,69 @@ def segment_orders(
     """
     flags = [F.coalesce(p, F.lit(False)).alias(name) for name, p in segments.items()]
     return orders.select("order_id", *flags)
+
+
+def sales_order_documents(orders: DataFrame, lines: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Nested order documents: money as (amount, currency), the shipping address and
+    the merged items with line totals, sorted by first line."""
+    merged = merge_order_lines(lines)
+    items = merged.groupBy("order_id").agg(
+        F.array_sort(
+            F.collect_list(
+                F.struct(
+                    "first_line_id", "product_id", "product_name", "quantity", "unit_price",
+                    (F.col("unit_price") * F.col("quantity")).alias("line_total"),
+                )
+            )
+        ).alias("_items")
+    )
+    addr = addresses.select(
+        F.col("address_id").alias("shipping_address_id"),
+        F.struct("street", "city", "state", "zip_code", "country").alias("shipping_address"),
+    )
+    item_type = (
+        "array<struct<product_id:bigint,product_name:string,quantity:bigint,"
+        "unit_price:decimal(18,2),line_total:decimal(38,2)>>"
+    )
+    arr = F.transform(
+        "_items",
+        lambda i: F.struct(*[i[f].alias(f) for f in ["product_id", "product_name", "quantity", "unit_price", "line_total"]]),
+    )
+    return (
+        latest_orders(orders)
+        .join(addr, "shipping_address_id", "left")
+        .join(items, "order_id", "left")
+        .select(
+            "order_id",
+            "status",
+            F.struct(F.col("total").alias("amount"), F.col("currency").alias("currency")).alias("total"),
+            "shipping_address",
+            F.coalesce(arr, F.array().cast(item_type)).alias("items"),
+        )
+    )
+
+
+def flatten_orders(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split nested order documents into a header table and a line table.
+
+    Lines keep their 0-based position, so nesting them again by position restores
+    the documents.
+    """
+    headers = documents.select(
+        "order_id",
+        "status",
+        F.col("total.amount").alias("total"),
+        F.col("total.currency").alias("currency"),
+        "shipping_address.*",
+    )
+    lines = documents.select(
+        "order_id", F.col("total.currency").alias("currency"), F.posexplode("items").alias("position", "i")
+    ).select(
+        "order_id",
+        F.col("position").cast("int").alias("position"),
+        F.col("i.product_id").alias("product_id"),
+        F.col("i.quantity").alias("quantity"),
+        F.col("i.unit_price").alias("unit_price"),
+        "currency",
+    )
+    return headers, lines

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import orders as ops
+from orderlens.sources.sinks import write_aside
 from orderlens.sources.tables import Tables
 
 
@@ -109,3 +110,15 @@ def segment_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
         "pending_not_high": pending & ~high,
     }
     return ops.segment_orders(tagged, segments)
+
+
+def sales_order_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ops.sales_order_documents(t.shop_orders, t.order_lines, t.addresses)
+
+
+def flatten_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line table of the order documents; the header table is written aside."""
+    headers, lines = ops.flatten_orders(sales_order_documents(spark, tables_dir))
+    write_aside(spark, headers, "order_headers")
+    return lines
