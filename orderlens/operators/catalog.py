@@ -156,3 +156,40 @@ def paginate(
         F.lit(page > 1).alias("has_previous"),
         (F.lit(page) < F.col("total_pages")).alias("has_next"),
     ).orderBy("position")
+
+
+# SQL restatements of the listing jobs, used to cross-check them on a second engine.
+ACTIVE_CATEGORIES_SQL = """
+SELECT category_id, name, description FROM categories WHERE is_active
+"""
+
+ACTIVE_PRODUCTS_SQL = """
+SELECT p.product_id, p.name, p.sku, p.price, p.category_id, c.name AS category_name
+FROM products p JOIN categories c ON c.category_id = p.category_id
+WHERE p.is_active
+"""
+
+LOW_STOCK_PRODUCTS_SQL = """
+SELECT p.product_id, p.name, p.stock, c.name AS category_name
+FROM products p JOIN categories c ON c.category_id = p.category_id
+WHERE p.is_active AND p.stock <= 10
+"""
+
+SEARCH_PRODUCTS_SQL = """
+SELECT p.product_id, p.name, p.sku, c.name AS category_name
+FROM products p JOIN categories c ON c.category_id = p.category_id
+WHERE p.is_active AND (coalesce(contains(p.name, 'Bottle'), false)
+   OR coalesce(contains(p.description, 'Bottle'), false) OR coalesce(contains(p.sku, 'Bottle'), false))
+"""
+
+PRODUCT_CATALOG_SQL = """
+SELECT p.product_id, p.uid, p.name, p.price, p.stock, p.stock > 0 AS is_in_stock, p.category_id,
+       c.name AS category_name
+FROM products p LEFT JOIN categories c ON c.category_id = p.category_id
+"""
+
+CATEGORY_PRODUCT_COUNTS_SQL = """
+SELECT c.category_id, c.name, count(p.product_id) AS products
+FROM categories c LEFT JOIN products p ON p.category_id = c.category_id AND p.is_active
+GROUP BY c.category_id, c.name
+"""

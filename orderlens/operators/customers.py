@@ -190,3 +190,21 @@ def customer_360(
             ).alias("recent_orders"),
         )
     )
+
+
+# SQL restatements of the customer listings, used to cross-check them on a second engine.
+ACTIVE_CUSTOMERS_SQL = """
+SELECT customer_id, first_name, last_name, email FROM shoppers WHERE is_active
+"""
+
+VIP_CUSTOMERS_SQL = """
+SELECT customer_id, first_name, last_name, email FROM shoppers WHERE is_vip AND is_active
+"""
+
+DEFAULT_ADDRESSES_SQL = """
+SELECT s.customer_id, a.address_id, a.street, a.city, a.country
+FROM shoppers s
+LEFT JOIN (SELECT customer_id, min(address_id) AS address_id FROM addresses WHERE is_default GROUP BY customer_id) d
+  ON d.customer_id = s.customer_id
+LEFT JOIN addresses a ON a.address_id = d.address_id
+"""

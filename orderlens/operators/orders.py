@@ -391,3 +391,93 @@ def flatten_orders(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         "currency",
     )
     return headers, lines
+
+
+# SQL restatements of the jobs above over tables named as in the shop schema; used to
+# cross-check the DataFrame plans on a second engine.
+CUSTOMER_ORDER_STATS_SQL = """
+SELECT customer_id,
+       count(*) AS order_count,
+       sum(total) AS total_revenue,
+       CAST(sign(CAST(sum(total * 100) AS BIGINT))
+            * ((2 * abs(CAST(sum(total * 100) AS BIGINT)) + count(*)) // (2 * count(*))) / 100
+            AS DECIMAL(18,2)) AS average_order_value,
+       max(order_date) AS last_order_date
+FROM shop_orders
+GROUP BY customer_id
+"""
+
+HIGH_VALUE_ORDERS_SQL = """
+SELECT order_id, customer_id, total, currency
+FROM shop_orders
+WHERE currency = 'USD' AND total >= 1000.00
+"""
+
+ORDERS_IN_PERIOD_SQL = """
+SELECT order_id, customer_id, order_date, status, total
+FROM shop_orders
+WHERE order_date BETWEEN TIMESTAMPTZ '2025-06-01 00:00:00+00' AND TIMESTAMPTZ '2025-06-30 23:59:59.999999+00'
+"""
+
+PENDING_PAYMENT_ORDERS_SQL = """
+SELECT o.order_id, o.order_date, o.status, o.customer_id, s.email AS customer_email, o.total
+FROM shop_orders o JOIN shoppers s ON s.customer_id = o.customer_id
+WHERE o.payment_status = 'Pending'
+"""
+
+ORDERS_BY_STATUS_SQL = """
+SELECT o.order_id, o.order_date, o.customer_id, s.first_name || ' ' || s.last_name AS customer_name,
+       coalesce(l.n, 0) AS lines, o.total
+FROM shop_orders o
+JOIN shoppers s ON s.customer_id = o.customer_id
+LEFT JOIN (SELECT order_id, count(DISTINCT line_id) AS n FROM order_lines GROUP BY order_id) l
+  ON l.order_id = o.order_id
+WHERE o.status = 'Shipped'
+"""
+
+MERGE_ORDER_LINES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_lines),
+r AS (SELECT *, row_number() OVER (PARTITION BY order_id, product_id ORDER BY added_at, line_id) AS rn FROM d)
+SELECT order_id, product_id,
+       max(CASE WHEN rn = 1 THEN product_name END) AS product_name,
+       max(CASE WHEN rn = 1 THEN unit_price END) AS unit_price,
+       sum(quantity) AS quantity,
+       max(CASE WHEN rn = 1 THEN line_id END) AS first_line_id
+FROM r GROUP BY order_id, product_id
+"""
+
+ORDER_TOTALS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_lines),
+r AS (SELECT *, row_number() OVER (PARTITION BY order_id, product_id ORDER BY added_at, line_id) AS rn FROM d),
+m AS (SELECT order_id, product_id, max(CASE WHEN rn = 1 THEN unit_price END) AS price, sum(quantity) AS qty
+      FROM r GROUP BY order_id, product_id),
+s AS (SELECT order_id, sum(price * qty) AS sub, count(*) AS lines FROM m GROUP BY order_id),
+o AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, total DESC) AS rn
+      FROM shop_orders)
+SELECT o.order_id,
+       CAST(round(coalesce(s.sub, 0), 2) AS DECIMAL(18,2)) AS subtotal,
+       CAST(round(coalesce(s.sub, 0) * 0.15, 2) AS DECIMAL(18,2)) AS tax,
+       coalesce(o.discount, 0) AS discount,
+       CAST(round(coalesce(s.sub, 0) * 1.15 - coalesce(o.discount, 0), 2) AS DECIMAL(18,2)) AS total,
+       CAST(coalesce(s.lines, 0) AS INTEGER) AS lines
+FROM o LEFT JOIN s ON s.order_id = o.order_id
+WHERE o.rn = 1
+"""
+
+TOTAL_REVENUE_SQL = """
+SELECT CAST(coalesce(sum(total), 0) AS DECIMAL(38,2)) AS revenue, count(*) AS orders
+FROM (SELECT order_id, total,
+             row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, total DESC) AS rn
+      FROM shop_orders
+      WHERE status IN ('Shipped', 'Delivered')
+        AND order_date BETWEEN TIMESTAMPTZ '2025-04-01 00:00:00+00' AND TIMESTAMPTZ '2025-09-30 23:59:59.999999+00')
+WHERE rn = 1
+"""
+
+RECENT_ORDERS_PER_CUSTOMER_SQL = """
+WITH o AS (SELECT order_id, arg_max(customer_id, order_date) AS customer_id,
+                  arg_max(status, order_date) AS status, max(order_date) AS order_date
+           FROM shop_orders GROUP BY order_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date DESC, order_id DESC) AS rank FROM o)
+SELECT customer_id, CAST(rank AS INTEGER) AS rank, order_id, order_date, status FROM r WHERE rank <= 10
+"""

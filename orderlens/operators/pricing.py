@@ -301,3 +301,20 @@ def create_orders(commands: DataFrame, hex_digits: int = 6) -> DataFrame:
         "created_at",
         "collision",
     )
+
+
+# SQL restatements of the pricing jobs, used to cross-check them on a second engine.
+SUM_MONEY_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, total DESC) AS rn
+           FROM shop_orders),
+o AS (SELECT customer_id, total, currency FROM r WHERE rn = 1),
+g AS (SELECT customer_id, min(currency) AS lo, max(currency) AS hi, min(total) AS least,
+             sum(total) AS s, count(*) AS orders
+      FROM o WHERE total IS NOT NULL GROUP BY customer_id)
+SELECT customer_id,
+       CASE WHEN lo = hi AND least >= 0 THEN lo END AS currency,
+       CASE WHEN lo = hi AND least >= 0 THEN CAST(s AS DECIMAL(18,2)) END AS total,
+       orders,
+       CASE WHEN lo <> hi THEN 'mixed_currency' WHEN least < 0 THEN 'negative_amount' END AS error
+FROM g
+"""

@@ -118,3 +118,15 @@ def request_latency_percentiles(requests: DataFrame, accuracy: int = 10000) -> D
         "service", "hour", "requests",
         F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
     )
+
+
+# SQL restatement of the tumbling report, used to cross-check it on a second engine.
+TUMBLING_QUOTA_REPORT_SQL = """
+WITH k AS (
+  SELECT 'service' AS scope, service AS key, time_bucket(INTERVAL 1 MINUTE, ts) AS window_start FROM request_log
+  UNION ALL
+  SELECT 'client_ip', coalesce(trim(client_ip), 'unknown'), time_bucket(INTERVAL 1 MINUTE, ts) FROM request_log)
+SELECT scope, key, window_start, count(*) AS requests,
+       greatest(count(*) - CASE WHEN scope = 'service' THEN 100 ELSE 200 END, 0) AS excess
+FROM k GROUP BY scope, key, window_start
+"""
