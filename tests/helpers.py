@@ -37,3 +37,20 @@ def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rows = con.execute(sql).fetchall()
     return sorted((tuple(normalise(v) for v in r) for r in rows), key=repr)
+
+
+def make(spark, table: str, rows: list[dict]):
+    """A DataFrame of ``table``'s declared schema; unspecified columns are null."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    schema = _parse_datatype_string(SCHEMAS[table])
+    names = [f.name for f in schema.fields]
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
+
+
+def ts(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text)
+
+
+def D(text: str) -> decimal.Decimal:
+    return decimal.Decimal(text)
