@@ -51,9 +51,10 @@ def samples_of(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
 def counter_deltas(samples: DataFrame, window: str) -> DataFrame:
     """Per-sample deltas with reset handling and the window of the later sample."""
     w = Window.partitionBy("metric", "labels").orderBy("ts")
-    prev = F.lag("value").over(w)
+    with_prev = samples.withColumn("_prev", F.lag("value").over(w))
+    prev = F.col("_prev")
     delta = F.when(F.col("value") >= prev, F.col("value") - prev).otherwise(F.col("value"))
-    d = samples.withColumn("_prev", prev).filter(F.col("_prev").isNotNull()).withColumn("delta", delta)
+    d = with_prev.filter(prev.isNotNull()).withColumn("delta", delta)
     return d.withColumn("window_start", F.window("ts", window).start)
 
 
