@@ -54,31 +54,40 @@ def parse_time(text: Column) -> Column:
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Parse every message; ``quarantine`` names why a row is unusable, else null.
 
-    Reasons: ``bad_envelope`` (not JSON or a required field missing), ``unknown_type``
-    and ``bad_payload`` (EventData is not a JSON object).  Filters on the raw columns
+    Reasons: ``bad_envelope`` (not JSON, a field of the wrong type, or a required
+    field missing), ``unknown_type`` and ``bad_payload`` (EventData missing or not a
+    JSON object of the declared field types).  Each JSON document is parsed once;
+    malformed text lands in a corrupt-record field instead of failing the task.  Filters on the raw columns
     are pushed to the scan before any parsing happens.
     """
-    env = F.from_json(F.col("value"), ENVELOPE_SCHEMA)
+    corrupt = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad"}
+    env = F.from_json(F.col("value"), ENVELOPE_SCHEMA + ", _bad string", corrupt)
+    # Each parsed struct is produced by a one-element explode: a filter on its fields
+    # cannot be pushed below the generator, so the JSON is parsed once per row instead
+    # of once more inside every later filter.
     parsed = messages.select(
-        "partition", "offset", "key", F.col("timestamp").alias("broker_ts"), "value", env.alias("e")
+        "partition", "offset", "key", F.col("timestamp").alias("broker_ts"), "value",
+        F.explode(F.array(env)).alias("e"),
     )
-    payload = F.from_json(F.col("e.EventData"), PAYLOAD_SCHEMA)
+    payload = F.from_json(F.col("e.EventData"), PAYLOAD_SCHEMA + ", _bad string", corrupt)
     meta = F.from_json(F.col("e.Metadata"), METADATA_SCHEMA)
     occurred = parse_time(F.col("e.OccurredAt"))
     env_ok = (
-        F.json_object_keys(F.col("value")).isNotNull()
+        F.col("e").isNotNull()
+        & F.col("e._bad").isNull()
         & F.col("e.EventId").isNotNull()
         & F.col("e.AggregateId").isNotNull()
         & F.col("e.Version").isNotNull()
         & occurred.isNotNull()
     )
-    payload_ok = F.json_object_keys(F.col("e.EventData")).isNotNull()
+    parsed = parsed.select("*", F.explode(F.array(payload)).alias("p"))
+    payload_ok = F.col("p").isNotNull() & F.col("p._bad").isNull()
     reason = (
         F.when(~F.coalesce(env_ok, F.lit(False)), F.lit("bad_envelope"))
         .when(~F.coalesce(F.col("e.EventType").isin(*KNOWN_TYPES), F.lit(False)), F.lit("unknown_type"))
         .when(~F.coalesce(payload_ok, F.lit(False)), F.lit("bad_payload"))
     )
-    p = payload
+    p = F.col("p")
     t = F.col("e.EventType")
     return parsed.select(
         "partition",
@@ -130,10 +139,16 @@ def dedupe_events(typed: DataFrame) -> DataFrame:
 
 
 def one_per_version(events: DataFrame) -> DataFrame:
-    """One event per (aggregate, version); the lowest event id wins a repeated version."""
+    """One event per (aggregate, version): the lowest event id wins a repeated version.
+
+    Accepts the raw typed events with their copies as well as deduplicated ones: among
+    copies of the winning id the first delivered is kept, exactly as ``dedupe_events``
+    would, so the deduplication needs no shuffle of its own.
+    """
+    order = [c for c in ("event_id", "broker_ts", "partition", "offset") if c in events.columns]
     cols = [c for c in events.columns if c not in ("aggregate_id", "version")]
     return events.groupBy("aggregate_id", "version").agg(
-        F.min_by(F.struct(*cols), F.col("event_id")).alias("k")
+        F.min_by(F.struct(*cols), F.struct(*order)).alias("k")
     ).select("aggregate_id", "version", "k.*")
 
 
@@ -206,54 +221,61 @@ def event_stream_gaps(events: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def _merged_items(added: DataFrame) -> DataFrame:
-    """Per (aggregate, product): summed quantity, first name and price, first version."""
-    return added.groupBy("aggregate_id", "product_id").agg(
-        F.sum("quantity").alias("quantity"),
-        F.min_by(F.struct("product_name", "unit_price"), "version").alias("first"),
-        F.min("version").alias("first_version"),
+STATUS_EVENTS = ["OrderConfirmedEvent", "OrderShippedEvent", "OrderCancelledEvent"]
+
+
+def _status_name(event_type: Column) -> Column:
+    return F.element_at(
+        F.create_map(*[x for k, v in STATUS_OF.items() for x in (F.lit(k), F.lit(v))]), event_type
     )
 
 
+def _when_type(types, value: Column) -> Column:
+    t = F.col("event_type")
+    cond = t.isin(*types) if isinstance(types, list) else (t == types)
+    return F.when(cond, value)
+
+
 def replay_orders(events: DataFrame) -> DataFrame:
     """Rebuild each order from its events in version order, applying no guards.
 
     Created sets the customer and zeroes the total but keeps items; ItemAdded merges
     by product and sets the total to the merged sum; the status events set the status.
-    Each of these is "the last event of a kind", so the replay is a set of aggregates.
+    Each rule is "the last event of a kind wins", so the replay is a two-level
+    aggregate: first per (order, product) for the item merge, carrying partial
+    "latest" values, then per order.  Both levels combine map-side, and the log is
+    read once.
     """
     ev = one_per_version(events)
-    t = F.col("event_type")
-    heads = ev.groupBy("aggregate_id").agg(
-        F.max_by("customer_id", F.when(t == "OrderCreatedEvent", F.col("version"))).alias("customer_id"),
-        F.max_by(
-            t, F.when(t.isin("OrderConfirmedEvent", "OrderShippedEvent", "OrderCancelledEvent"), F.col("version"))
-        ).alias("_status_event"),
-        F.max(F.when(t == "OrderCreatedEvent", F.col("version"))).alias("_last_create"),
-        F.max(F.when(t == "ItemAddedEvent", F.col("version"))).alias("_last_add"),
-        F.max("version").alias("version"),
-    )
-    items = _merged_items(ev.filter(t == "ItemAddedEvent")).groupBy("aggregate_id").agg(
-        F.count(F.lit(1)).cast("int").alias("lines"),
-        F.sum("quantity").cast("bigint").alias("item_quantity"),
-        F.sum(F.col("first.unit_price") * F.col("quantity")).alias("_sum"),
-    )
-    j = heads.join(items, "aggregate_id", "left")
-    status = F.coalesce(
-        F.element_at(
-            F.create_map(*[x for k, v in STATUS_OF.items() for x in (F.lit(k), F.lit(v))]), F.col("_status_event")
-        ),
-        F.lit("Draft"),
-    )
-    zeroed = F.col("_last_create").isNotNull() & (
-        F.col("_last_add").isNull() | (F.col("_last_create") > F.col("_last_add"))
-    )
+    v = F.col("version")
+    is_item = F.col("event_type") == "ItemAddedEvent"
+    level1 = ev.groupBy("aggregate_id", is_item.alias("is_item"), F.when(is_item, F.col("product_id")).alias("pid")).agg(
+        F.sum(F.when(is_item, F.col("quantity"))).alias("qty"),
+        F.min_by(F.when(is_item, F.col("unit_price")), F.when(is_item, v)).alias("price"),
+        F.max_by(F.col("customer_id"), _when_type("OrderCreatedEvent", v)).alias("cust"),
+        F.max(_when_type("OrderCreatedEvent", v)).alias("create_v"),
+        F.max_by(F.col("event_type"), _when_type(STATUS_EVENTS, v)).alias("status_ev"),
+        F.max(_when_type(STATUS_EVENTS, v)).alias("status_v"),
+        F.max(_when_type("ItemAddedEvent", v)).alias("add_v"),
+        F.max(v).alias("max_v"),
+    )
+    level2 = level1.groupBy("aggregate_id").agg(
+        F.max_by("cust", "create_v").alias("customer_id"),
+        F.max_by("status_ev", "status_v").alias("status_ev"),
+        F.max("create_v").alias("create_v"),
+        F.max("add_v").alias("add_v"),
+        F.max("max_v").alias("version"),
+        F.count_if(F.col("is_item")).cast("int").alias("lines"),
+        F.sum("qty").cast("bigint").alias("item_quantity"),
+        F.sum(F.col("price") * F.col("qty")).alias("_sum"),
+    )
+    zeroed = F.col("create_v").isNotNull() & (F.col("add_v").isNull() | (F.col("create_v") > F.col("add_v")))
     total = F.when(zeroed | F.col("_sum").isNull(), F.lit(0)).otherwise(F.col("_sum"))
-    return j.select(
+    return level2.select(
         "aggregate_id",
         "customer_id",
-        status.alias("status"),
-        F.coalesce(F.col("lines"), F.lit(0)).alias("lines"),
+        F.coalesce(_status_name(F.col("status_ev")), F.lit("Draft")).alias("status"),
+        "lines",
         F.coalesce(F.col("item_quantity"), F.lit(0).cast("bigint")).alias("item_quantity"),
         round_money(total).alias("total"),
         "version",
@@ -272,50 +294,60 @@ def project_order_views(events: DataFrame) -> DataFrame:
     Only aggregates with a create; everything before the last create is ignored.
     Confirmed replaces the total with its payload's; whichever of ItemAdded and
     Confirmed came last decides the total.  Shipped takes its time from the payload.
+    ``last_write`` is the broker time of the latest applied event.
+
+    The last create is found per order and joined back on the order id; the join
+    leaves the events partitioned by order, so the two aggregation levels that follow
+    (per product, then per order) need no further shuffle.
     """
     ev = one_per_version(events)
-    t = F.col("event_type")
-    last_create = ev.filter(t == "OrderCreatedEvent").groupBy("aggregate_id").agg(
+    v = F.col("version")
+    last_create = ev.filter(F.col("event_type") == "OrderCreatedEvent").groupBy("aggregate_id").agg(
         F.max_by(F.struct("version", "customer_id", "occurred_at"), "version").alias("c")
     )
-    live = ev.join(last_create, "aggregate_id").filter(F.col("version") >= F.col("c.version"))
-    heads = live.groupBy("aggregate_id").agg(
+    live = ev.join(last_create, "aggregate_id").filter(v >= F.col("c.version"))
+    is_item = F.col("event_type") == "ItemAddedEvent"
+    level1 = live.groupBy("aggregate_id", is_item.alias("is_item"), F.when(is_item, F.col("product_id")).alias("pid")).agg(
         F.first("c").alias("c"),
-        F.max_by(t, F.when(t.isin("OrderConfirmedEvent", "OrderShippedEvent", "OrderCancelledEvent"), F.col("version"))).alias("_status_event"),
-        F.max_by(F.struct("occurred_at", "total"), F.when(t == "OrderConfirmedEvent", F.col("version"))).alias("_conf"),
-        F.max(F.when(t == "OrderConfirmedEvent", F.col("version"))).alias("_conf_v"),
-        F.max_by("shipped_at", F.when(t == "OrderShippedEvent", F.col("version"))).alias("shipped_at"),
-        F.max(F.when(t == "ItemAddedEvent", F.col("version"))).alias("_add_v"),
+        F.sum(F.when(is_item, F.col("quantity"))).alias("qty"),
+        F.min_by(F.when(is_item, F.struct("product_name", "unit_price")), F.when(is_item, v)).alias("first"),
+        F.min(F.when(is_item, v)).alias("first_v"),
+        F.max_by(F.col("event_type"), _when_type(STATUS_EVENTS, v)).alias("status_ev"),
+        F.max(_when_type(STATUS_EVENTS, v)).alias("status_v"),
+        F.max_by(F.struct("occurred_at", "total"), _when_type("OrderConfirmedEvent", v)).alias("conf"),
+        F.max(_when_type("OrderConfirmedEvent", v)).alias("conf_v"),
+        F.max_by(F.col("shipped_at"), _when_type("OrderShippedEvent", v)).alias("ship"),
+        F.max(_when_type("OrderShippedEvent", v)).alias("ship_v"),
+        F.max(_when_type("ItemAddedEvent", v)).alias("add_v"),
         F.max("broker_ts").alias("last_write"),
     )
-    merged = _merged_items(live.filter(t == "ItemAddedEvent")).select(
-        "aggregate_id",
+    line_total = F.col("first.unit_price") * F.col("qty")
+    item = F.when(
+        F.col("is_item"),
         F.struct(
-            F.col("first_version").alias("_order"),
-            F.col("product_id"),
+            F.col("first_v").alias("_order"),
+            F.col("pid").alias("product_id"),
             F.col("first.product_name").alias("product_name"),
             F.col("first.unit_price").alias("unit_price"),
-            F.col("quantity").cast("int").alias("quantity"),
-            round_money(F.col("first.unit_price") * F.col("quantity")).alias("total_price"),
-        ).alias("it"),
-        (F.col("first.unit_price") * F.col("quantity")).alias("_line"),
-        "quantity",
-    )
-    items = merged.groupBy("aggregate_id").agg(
-        F.array_sort(F.collect_list("it")).alias("_items"),
-        F.sum("_line").alias("_sum"),
-        F.sum("quantity").alias("_qty"),
-    )
-    j = heads.join(items, "aggregate_id", "left")
-    status = F.coalesce(
-        F.element_at(
-            F.create_map(*[x for k, v in STATUS_OF.items() for x in (F.lit(k), F.lit(v))]), F.col("_status_event")
+            F.col("qty").cast("int").alias("quantity"),
+            round_money(line_total).alias("total_price"),
         ),
-        F.lit("Draft"),
     )
-    confirmed_last = F.col("_conf_v").isNotNull() & (F.col("_add_v").isNull() | (F.col("_conf_v") > F.col("_add_v")))
+    level2 = level1.groupBy("aggregate_id").agg(
+        F.first("c").alias("c"),
+        F.max_by("status_ev", "status_v").alias("status_ev"),
+        F.max_by("conf", "conf_v").alias("conf"),
+        F.max("conf_v").alias("conf_v"),
+        F.max_by("ship", "ship_v").alias("shipped_at"),
+        F.max("add_v").alias("add_v"),
+        F.max("last_write").alias("last_write"),
+        F.array_sort(F.collect_list(item)).alias("_items"),
+        F.sum(F.when(F.col("is_item"), line_total)).alias("_sum"),
+        F.sum(F.when(F.col("is_item"), F.col("qty"))).alias("_qty"),
+    )
+    confirmed_last = F.col("conf_v").isNotNull() & (F.col("add_v").isNull() | (F.col("conf_v") > F.col("add_v")))
     total = (
-        F.when(confirmed_last, F.col("_conf.total"))
+        F.when(confirmed_last, F.col("conf.total"))
         .when(F.col("_sum").isNotNull(), F.col("_sum"))
         .otherwise(F.lit(0))
     )
@@ -323,16 +355,16 @@ def project_order_views(events: DataFrame) -> DataFrame:
         "_items",
         lambda i: F.struct(*[i[f].alias(f) for f in ["product_id", "product_name", "unit_price", "quantity", "total_price"]]),
     )
-    return j.select(
+    return level2.select(
         F.col("aggregate_id").alias("id"),
         F.col("c.customer_id").alias("customer_id"),
         F.lit("").alias("customer_name"),
         F.lit("").alias("customer_email"),
-        status.alias("status"),
+        F.coalesce(_status_name(F.col("status_ev")), F.lit("Draft")).alias("status"),
         round_money(total).alias("total"),
         F.coalesce(F.col("_qty"), F.lit(0)).cast("int").alias("item_count"),
         F.col("c.occurred_at").alias("created_at"),
-        F.col("_conf.occurred_at").alias("confirmed_at"),
+        F.col("conf.occurred_at").alias("confirmed_at"),
         "shipped_at",
         F.coalesce(item_arr, F.array().cast(VIEW_ITEM_TYPE)).alias("items"),
         "last_write",

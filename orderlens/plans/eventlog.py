@@ -96,20 +96,24 @@ def route_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routed
 
 
+def typed_with_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed events with every delivered copy; per-version jobs pick one copy themselves."""
+    return ev.typed_events(parsed_messages(spark, tables_dir))
+
+
 def replay_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.replay_orders(unique_events(spark, tables_dir))
+    return ev.replay_orders(typed_with_copies(spark, tables_dir))
 
 
 def replay_orders_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    typed = ev.typed_events(parsed_messages(spark, tables_dir))
-    upto = typed.filter(F.col("occurred_at") <= F.lit("2025-07-01 00:00:00").cast("timestamp"))
-    return ev.replay_orders(ev.dedupe_events(upto))
+    typed = typed_with_copies(spark, tables_dir)
+    return ev.replay_orders(typed.filter(F.col("occurred_at") <= F.lit("2025-07-01 00:00:00").cast("timestamp")))
 
 
 def order_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read-model views with their last write (latest broker time of the aggregate)."""
     parsed = parsed_messages(spark, tables_dir)
-    views = ev.project_order_views(ev.dedupe_events(ev.typed_events(parsed))).drop("last_write")
+    views = ev.project_order_views(ev.typed_events(parsed)).drop("last_write")
     writes = parsed.filter(F.col("aggregate_id").isNotNull()).groupBy(
         F.col("aggregate_id").alias("id")
     ).agg(F.max("broker_ts").alias("last_write"))
@@ -118,7 +122,7 @@ def order_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_order_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The read model is written as a table and returned."""
-    views = ev.project_order_views(unique_events(spark, tables_dir)).select(*ev.VIEW_COLUMNS)
+    views = ev.project_order_views(typed_with_copies(spark, tables_dir)).select(*ev.VIEW_COLUMNS)
     return materialize(spark, views, "order_views")
 
 
@@ -127,12 +131,12 @@ def expire_order_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.order_membership(ev.project_order_views(unique_events(spark, tables_dir)))
+    return ev.order_membership(ev.project_order_views(typed_with_copies(spark, tables_dir)))
 
 
 def newest_orders_page(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.newest_orders_page(ev.project_order_views(unique_events(spark, tables_dir)), skip=100, take=50)
+    return ev.newest_orders_page(ev.project_order_views(typed_with_copies(spark, tables_dir)), skip=100, take=50)
 
 
 def order_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.order_status_changes(unique_events(spark, tables_dir))
+    return ev.order_status_changes(typed_with_copies(spark, tables_dir))
