@@ -38,9 +38,13 @@ def customer_profiles(shoppers: DataFrame, as_of: str = "2026-01-01") -> DataFra
     )
 
 
-def format_address(street: Column, city: Column, state: Column, zip_code: Column, country: Column) -> Column:
-    """``street, city, state zip, country``; the state and its space drop out when missing."""
-    state_part = F.when(state.isNotNull() & (state != ""), F.concat(state, F.lit(" "))).otherwise(F.lit(""))
+def format_address(
+    street: Column, city: Column, state: Column, zip_code: Column, country: Column, drop_empty_state: bool = False
+) -> Column:
+    """``street, city, state zip, country``; the state and its space drop out when null
+    (or also when empty, with ``drop_empty_state``)."""
+    present = state.isNotNull() & (state != "") if drop_empty_state else state.isNotNull()
+    state_part = F.when(present, F.concat(state, F.lit(" "))).otherwise(F.lit(""))
     return F.concat(street, F.lit(", "), city, F.lit(", "), state_part, zip_code, F.lit(", "), country)
 
 

@@ -160,13 +160,11 @@ class SalesRules(_OrderFold):
             return "order not found"
         st = s["status"]
         if cmd == "AddItem":
-            q, p = _num(row["quantity"]), _num(row["unit_price"])
+            q = _num(row["quantity"])
             if st != "Draft":
                 return "items can only be added to a Draft order"
             if q is None or q <= 0:
                 return "quantity must be positive"
-            if p is None or p < 0:
-                return "price must not be negative"
             if _blank(row["product_name"]):
                 return "product name is required"
             if row["currency"] not in SALES_CURRENCIES:
@@ -186,7 +184,7 @@ class SalesRules(_OrderFold):
             return None
         if cmd == "ApplyDiscount":
             amt = _num(row["amount"])
-            if amt is None or amt < 0:
+            if amt is None:
                 return "invalid discount"
             if amt > self.subtotal(s):
                 return "discount exceeds subtotal"
