@@ -481,3 +481,61 @@ WITH o AS (SELECT order_id, arg_max(customer_id, order_date) AS customer_id,
 r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date DESC, order_id DESC) AS rank FROM o)
 SELECT customer_id, CAST(rank AS INTEGER) AS rank, order_id, order_date, status FROM r WHERE rank <= 10
 """
+
+
+def daily_revenue_by_currency(orders: DataFrame, statuses=("Shipped", "Delivered")) -> DataFrame:
+    """Revenue and order count per UTC day and currency, never mixing currencies.
+
+    The status filter reaches the scan; each order counts once (its latest row).
+    """
+    kept = latest_orders(orders.filter(F.col("status").isin(*statuses)))
+    return kept.groupBy(F.to_date("order_date").alias("day"), "currency").agg(
+        F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("orders")
+    )
+
+
+def product_sales_ranking(
+    lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Units and revenue per product over merged lines of orders that were neither
+    cancelled nor refunded, ranked by revenue within each category (1 = best)."""
+    from pyspark.sql import Window
+
+    live = latest_orders(orders).filter(~F.col("status").isin("Cancelled", "Refunded")).select("order_id")
+    merged = merge_order_lines(lines).join(live, "order_id", "left_semi")
+    sold = merged.groupBy("product_id").agg(
+        F.sum("quantity").alias("units"), F.sum(F.col("unit_price") * F.col("quantity")).alias("revenue")
+    )
+    named = sold.join(products.select("product_id", "name", "category_id"), "product_id", "left").join(
+        categories.select("category_id", F.col("name").alias("category_name")), "category_id", "left"
+    )
+    w = Window.partitionBy("category_id").orderBy(F.col("revenue").desc(), F.col("product_id"))
+    return named.select(
+        "category_id", "category_name", "product_id", "name", "units",
+        F.col("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.rank().over(w).cast("int").alias("rank"),
+    )
+
+
+DAILY_REVENUE_BY_CURRENCY_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, total DESC) AS rn
+           FROM shop_orders WHERE status IN ('Shipped', 'Delivered'))
+SELECT CAST(order_date AT TIME ZONE 'UTC' AS DATE) AS day, currency, sum(total) AS revenue, count(*) AS orders
+FROM r WHERE rn = 1 GROUP BY 1, 2
+"""
+
+PRODUCT_SALES_RANKING_SQL = """
+WITH o AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, total DESC) AS rn
+           FROM shop_orders),
+live AS (SELECT order_id FROM o WHERE rn = 1 AND status NOT IN ('Cancelled', 'Refunded')),
+d AS (SELECT DISTINCT * FROM order_lines),
+r AS (SELECT *, row_number() OVER (PARTITION BY order_id, product_id ORDER BY added_at, line_id) AS k FROM d),
+m AS (SELECT order_id, product_id, max(CASE WHEN k = 1 THEN unit_price END) AS price, sum(quantity) AS qty
+      FROM r WHERE order_id IN (SELECT order_id FROM live) GROUP BY order_id, product_id),
+s AS (SELECT product_id, sum(qty) AS units, sum(price * qty) AS revenue FROM m GROUP BY product_id)
+SELECT p.category_id, c.name AS category_name, s.product_id, p.name, s.units,
+       CAST(s.revenue AS DECIMAL(38,2)) AS revenue,
+       CAST(rank() OVER (PARTITION BY p.category_id ORDER BY s.revenue DESC, s.product_id) AS INTEGER) AS rank
+FROM s LEFT JOIN products p ON p.product_id = s.product_id
+LEFT JOIN categories c ON c.category_id = p.category_id
+"""

@@ -122,3 +122,12 @@ def flatten_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     headers, lines = ops.flatten_orders(sales_order_documents(spark, tables_dir))
     write_aside(spark, headers, "order_headers")
     return lines
+
+
+def daily_revenue_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.daily_revenue_by_currency(Tables(spark, tables_dir).shop_orders)
+
+
+def product_sales_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ops.product_sales_ranking(t.order_lines, t.shop_orders, t.products, t.categories)
