@@ -212,3 +212,23 @@ LEFT JOIN (SELECT customer_id, min(address_id) AS address_id FROM addresses WHER
   ON d.customer_id = s.customer_id
 LEFT JOIN addresses a ON a.address_id = d.address_id
 """
+
+CUSTOMER_PROFILES_SQL = """
+SELECT customer_id, first_name || ' ' || last_name AS full_name, email,
+       CAST(CASE WHEN birth_date IS NULL THEN 0
+                 ELSE year(DATE '2026-01-01') - year(birth_date)
+                      - CASE WHEN (month(birth_date), day(birth_date)) > (1, 1) THEN 1 ELSE 0 END
+            END AS INTEGER) AS age,
+       is_active
+FROM shoppers
+"""
+
+CUSTOMERS_WITH_ADDRESSES_SQL = """
+SELECT s.customer_id,
+       coalesce(list({'address_id': a.address_id, 'street': a.street, 'city': a.city, 'state': a.state,
+                      'zip_code': a.zip_code, 'country': a.country, 'is_default': a.is_default}
+                     ORDER BY NOT a.is_default, a.address_id) FILTER (WHERE a.address_id IS NOT NULL), [])
+         AS addresses
+FROM shoppers s LEFT JOIN addresses a ON a.customer_id = s.customer_id
+GROUP BY s.customer_id
+"""

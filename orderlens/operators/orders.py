@@ -539,3 +539,62 @@ SELECT p.category_id, c.name AS category_name, s.product_id, p.name, s.units,
 FROM s LEFT JOIN products p ON p.product_id = s.product_id
 LEFT JOIN categories c ON c.category_id = p.category_id
 """
+
+RECONCILE_ORDER_TOTALS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_lines),
+r AS (SELECT *, row_number() OVER (PARTITION BY order_id, product_id ORDER BY added_at, line_id) AS k FROM d),
+m AS (SELECT order_id, product_id, max(CASE WHEN k = 1 THEN unit_price END) AS price, sum(quantity) AS qty
+      FROM r GROUP BY order_id, product_id),
+s AS (SELECT order_id, sum(price * qty) AS sub FROM m GROUP BY order_id),
+o AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, total DESC) AS rn
+      FROM shop_orders),
+c AS (SELECT o.order_id, o.subtotal AS s_sub, o.tax AS s_tax, o.total AS s_total, coalesce(o.discount, 0) AS disc,
+             CAST(round(coalesce(s.sub, 0), 2) AS DECIMAL(18,2)) AS sub,
+             CAST(round(coalesce(s.sub, 0) * 0.15, 2) AS DECIMAL(18,2)) AS tax,
+             CAST(round(coalesce(s.sub, 0) * 1.15 - coalesce(o.discount, 0), 2) AS DECIMAL(18,2)) AS total
+      FROM o LEFT JOIN s ON s.order_id = o.order_id WHERE o.rn = 1),
+x AS (SELECT order_id, s_total, total,
+             list_filter([CASE WHEN s_sub IS DISTINCT FROM sub THEN 'subtotal' END,
+                          CASE WHEN s_tax IS DISTINCT FROM tax THEN 'tax' END,
+                          CASE WHEN s_total IS DISTINCT FROM total THEN 'total' END,
+                          CASE WHEN disc > sub THEN 'discount' END], lambda v: v IS NOT NULL) AS mismatch
+      FROM c)
+SELECT order_id, s_total AS stored_total, total AS computed_total, mismatch FROM x WHERE len(mismatch) > 0
+"""
+
+ORDER_SUMMARIES_SQL = """
+WITH o AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, total DESC) AS rn
+           FROM shop_orders),
+n AS (SELECT order_id, count(DISTINCT line_id) AS item_count FROM order_lines GROUP BY order_id)
+SELECT o.order_id, o.order_number, o.status, s.uid AS customer_uid, s.first_name || ' ' || s.last_name AS customer_name,
+       o.total, coalesce(n.item_count, 0) AS item_count
+FROM o
+LEFT JOIN shoppers s ON s.customer_id = o.customer_id
+LEFT JOIN n ON n.order_id = o.order_id
+WHERE o.rn = 1
+"""
+
+CHECK_FULFILMENT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_lines
+           WHERE order_id IN (SELECT order_id FROM shop_orders WHERE status = 'Pending')),
+m AS (SELECT order_id, product_id, CAST(sum(quantity) AS BIGINT) AS quantity FROM d GROUP BY order_id, product_id),
+j AS (SELECT m.order_id, m.product_id, m.quantity, p.stock, coalesce(p.stock >= m.quantity, false) AS can_fulfil
+      FROM m LEFT JOIN products p ON p.product_id = m.product_id)
+SELECT *, bool_and(can_fulfil) OVER (PARTITION BY order_id) AS order_can_fulfil FROM j
+"""
+
+SEGMENT_ORDERS_SQL = """
+WITH o AS (SELECT * FROM (
+             SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, total DESC) AS rn
+             FROM shop_orders) WHERE rn = 1),
+b AS (SELECT customer_id FROM o GROUP BY customer_id ORDER BY count(*) DESC, customer_id LIMIT 1),
+f AS (SELECT order_id, customer_id,
+             coalesce(status IN ('Pending', 'Processing'), false) AS pending,
+             coalesce(currency = 'USD' AND total >= 1000.00, false) AS high_value,
+             coalesce(order_date >= TIMESTAMPTZ '2025-12-02 00:00:00+00'
+                      AND order_date <= TIMESTAMPTZ '2026-01-01 00:00:00+00', false) AS recent
+      FROM o)
+SELECT order_id, pending, high_value, high_value AND customer_id IN (SELECT customer_id FROM b) AS customer_high_value,
+       recent, pending AND NOT high_value AS pending_not_high
+FROM f
+"""

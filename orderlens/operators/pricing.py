@@ -318,3 +318,91 @@ SELECT customer_id,
        CASE WHEN lo <> hi THEN 'mixed_currency' WHEN least < 0 THEN 'negative_amount' END AS error
 FROM g
 """
+
+# Merged-line subtotal per order (repeated adds collapse; first price wins), the base of
+# every pricing restatement below.
+_MERGED_SUBTOTALS_SQL = """
+d AS (SELECT DISTINCT * FROM order_lines),
+r AS (SELECT *, row_number() OVER (PARTITION BY order_id, product_id ORDER BY added_at, line_id) AS k FROM d),
+m AS (SELECT order_id, product_id, max(CASE WHEN k = 1 THEN unit_price END) AS price, sum(quantity) AS qty
+      FROM r GROUP BY order_id, product_id),
+s AS (SELECT order_id, sum(price * qty) AS sub, count(*) AS n FROM m GROUP BY order_id),
+rates(country, rate) AS (VALUES ('US', 0.08), ('USA', 0.08), ('UK', 0.20), ('GB', 0.20), ('EU', 0.21), ('MX', 0.16)),
+a AS (SELECT address_id, upper(trim(country)) AS country FROM addresses),
+c AS (SELECT * EXCLUDE (k) FROM (
+        SELECT *, row_number() OVER (PARTITION BY code ORDER BY valid_from, valid_to, percentage) AS k FROM coupons)
+      WHERE k = 1)
+"""
+
+TAX_BY_COUNTRY_SQL = "WITH" + _MERGED_SUBTOTALS_SQL + """
+SELECT o.order_id, a.country, CAST(coalesce(t.rate, 0) AS DECIMAL(5,4)) AS rate,
+       CAST(round(coalesce(s.sub, 0), 2) AS DECIMAL(18,2)) AS base,
+       CAST(round(coalesce(s.sub, 0) * coalesce(t.rate, 0), 2) AS DECIMAL(18,2)) AS tax
+FROM shop_orders o
+LEFT JOIN s ON s.order_id = o.order_id
+LEFT JOIN a ON a.address_id = o.shipping_address_id
+LEFT JOIN rates t ON t.country = a.country
+"""
+
+APPLY_COUPONS_SQL = "WITH" + _MERGED_SUBTOTALS_SQL + """,
+j AS (SELECT o.order_id, o.coupon_code, o.order_date, o.currency, coalesce(s.sub, 0) AS amount,
+             c.code, c.percentage, c.valid_from, c.valid_to, c.minimum_amount, c.minimum_currency
+      FROM shop_orders o
+      LEFT JOIN s ON s.order_id = o.order_id
+      LEFT JOIN c ON c.code = o.coupon_code
+      WHERE o.coupon_code IS NOT NULL),
+v AS (SELECT *,
+             CASE WHEN code IS NULL THEN 'unknown'
+                  WHEN order_date < valid_from OR order_date > valid_to THEN 'expired'
+                  WHEN minimum_amount IS NOT NULL
+                       AND (amount <= minimum_amount OR minimum_currency IS DISTINCT FROM currency)
+                    THEN 'below_minimum'
+                  ELSE 'applied' END AS outcome
+      FROM j)
+SELECT order_id, coupon_code, outcome, CAST(round(amount, 2) AS DECIMAL(18,2)) AS amount,
+       CAST(CASE WHEN outcome = 'applied' THEN round(amount * percentage, 2) ELSE 0 END AS DECIMAL(18,2)) AS discount
+FROM v
+"""
+
+PRICE_ORDERS_SQL = "WITH" + _MERGED_SUBTOTALS_SQL + """,
+j AS (SELECT o.order_id, o.coupon_code, o.order_date, o.currency, sh.tier,
+             coalesce(s.sub, 0) * (1 - CASE sh.tier WHEN 'Vip' THEN 0.10 WHEN 'Premium' THEN 0.05 ELSE 0 END)
+               AS after_tier,
+             coalesce(t.rate, 0) AS rate,
+             c.code, c.percentage, c.valid_from, c.valid_to, c.minimum_amount, c.minimum_currency
+      FROM shop_orders o
+      LEFT JOIN s ON s.order_id = o.order_id
+      LEFT JOIN shoppers sh ON sh.customer_id = o.customer_id
+      LEFT JOIN a ON a.address_id = o.shipping_address_id
+      LEFT JOIN rates t ON t.country = a.country
+      LEFT JOIN c ON c.code = o.coupon_code),
+v AS (SELECT *,
+             CASE WHEN coupon_code IS NULL OR code IS NULL THEN 'none'
+                  WHEN order_date < valid_from OR order_date > valid_to THEN 'none'
+                  WHEN minimum_amount IS NOT NULL
+                       AND (after_tier <= minimum_amount OR minimum_currency IS DISTINCT FROM currency)
+                    THEN 'below_minimum'
+                  ELSE 'applied' END AS outcome
+      FROM j),
+p AS (SELECT *, CASE WHEN outcome = 'applied' THEN after_tier * (1 - percentage) ELSE after_tier END AS after_coupon
+      FROM v)
+SELECT order_id, tier,
+       CAST(round(after_tier, 2) AS DECIMAL(18,2)) AS after_tier,
+       CASE WHEN outcome <> 'below_minimum' THEN CAST(round(after_coupon, 2) AS DECIMAL(18,2)) END AS after_coupon,
+       CASE WHEN outcome <> 'below_minimum' THEN CAST(round(after_coupon * rate, 2) AS DECIMAL(18,2)) END AS tax,
+       CASE WHEN outcome <> 'below_minimum'
+            THEN CAST(round(after_coupon + after_coupon * rate, 2) AS DECIMAL(18,2)) END AS total,
+       CASE WHEN outcome = 'below_minimum' THEN 'below_minimum' END AS error
+FROM p
+"""
+
+FREE_SHIPPING_SQL = "WITH" + _MERGED_SUBTOTALS_SQL + """
+SELECT o.order_id, coalesce(sh.tier, 'Regular') AS tier,
+       CAST(round(coalesce(s.sub, 0), 2) AS DECIMAL(18,2)) AS subtotal,
+       CAST(coalesce(s.n, 0) AS INTEGER) AS lines,
+       coalesce(sh.tier, 'Regular') = 'Vip' OR round(coalesce(s.sub, 0), 2) >= 100.00 OR coalesce(s.n, 0) >= 5
+         AS free_shipping
+FROM shop_orders o
+LEFT JOIN s ON s.order_id = o.order_id
+LEFT JOIN shoppers sh ON sh.customer_id = o.customer_id
+"""

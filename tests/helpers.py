@@ -20,7 +20,9 @@ def normalise(value):
         return round(value, 9)
     if isinstance(value, decimal.Decimal):
         return decimal.Decimal(value).quantize(decimal.Decimal("0.000001"))
-    if isinstance(value, list):
+    if isinstance(value, dict):
+        return tuple(normalise(v) for v in value.values())
+    if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     return value
 
