@@ -545,3 +545,43 @@ def upsert_order_views(base: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(take, F.col("c.item_count")).otherwise(F.col("item_count")).alias("item_count"),
         F.when(take, F.col("c.last_write")).otherwise(F.col("last_write")).alias("last_write"),
     )
+
+
+# Typed events, one per event id (first delivery by broker time, partition, offset),
+# restated in SQL to cross-check the event-log jobs on a second engine.
+_UNIQUE_EVENTS_SQL = """
+WITH j AS (SELECT partition, "offset", timestamp AS broker_ts, value FROM event_messages WHERE json_valid(value)),
+e AS (SELECT partition, "offset", broker_ts,
+             value->>'$.EventId' AS event_id, value->>'$.AggregateId' AS aggregate_id,
+             TRY_CAST(value->>'$.Version' AS INTEGER) AS version,
+             TRY_CAST(regexp_replace(value->>'$.OccurredAt', '(\\.[0-9]{6})[0-9]+', '\\1') AS TIMESTAMPTZ)
+               AS occurred_at,
+             value->>'$.EventType' AS event_type, value->>'$.EventData' AS payload
+      FROM j),
+t AS (SELECT * FROM e
+      WHERE event_id IS NOT NULL AND aggregate_id IS NOT NULL AND version IS NOT NULL AND occurred_at IS NOT NULL
+        AND event_type IN ('OrderCreatedEvent', 'ItemAddedEvent', 'OrderConfirmedEvent', 'OrderShippedEvent',
+                           'OrderCancelledEvent')
+        AND json_valid(payload) AND json_type(payload) = 'OBJECT'),
+u AS (SELECT *, count(*) OVER (PARTITION BY event_id) AS copies,
+             row_number() OVER (PARTITION BY event_id ORDER BY broker_ts, partition, "offset") AS k
+      FROM t)
+"""
+
+DEDUPE_EVENTS_SQL = _UNIQUE_EVENTS_SQL + """
+SELECT event_id, aggregate_id, version, occurred_at, event_type, copies, broker_ts AS first_seen FROM u WHERE k = 1
+"""
+
+STREAM_HEADS_SQL = _UNIQUE_EVENTS_SQL + """
+SELECT aggregate_id, max(version) AS head_version, count(*) AS events, max(occurred_at) AS last_event_at
+FROM u WHERE k = 1 GROUP BY aggregate_id
+"""
+
+EVENT_HISTORY_SQL = _UNIQUE_EVENTS_SQL + """
+SELECT aggregate_id, version, event_id, event_type, occurred_at FROM u WHERE k = 1 AND version >= 3
+"""
+
+EVENTS_IN_RANGE_SQL = _UNIQUE_EVENTS_SQL + """
+SELECT event_id, aggregate_id, version, event_type, occurred_at FROM u
+WHERE k = 1 AND occurred_at BETWEEN TIMESTAMPTZ '2025-03-01 00:00:00+00' AND TIMESTAMPTZ '2025-03-31 23:59:59.999999+00'
+"""

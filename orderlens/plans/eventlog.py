@@ -65,17 +65,25 @@ def append_events_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_heads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.stream_heads(unique_events(spark, tables_dir))
+    """Heads straight from the typed copies: copies share their envelope, so the maxima
+    are unchanged and the distinct count counts each event once, without a dedupe pass."""
+    return ev.stream_heads(ev.typed_events(parsed_messages(spark, tables_dir)))
 
 
 def event_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.event_history(unique_events(spark, tables_dir), from_version=3)
+    """The version filter runs before deduplication (copies share their version), so
+    only the requested part of the log is shuffled."""
+    typed = ev.typed_events(parsed_messages(spark, tables_dir)).filter(F.col("version") >= 3)
+    return ev.event_history(ev.dedupe_events(typed), from_version=3)
 
 
 def events_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ev.events_in_range(
-        unique_events(spark, tables_dir), "2025-03-01 00:00:00", "2025-03-31 23:59:59.999999"
+    """The time bounds are applied before deduplication, as copies share occurred_at."""
+    start, end = "2025-03-01 00:00:00", "2025-03-31 23:59:59.999999"
+    typed = ev.typed_events(parsed_messages(spark, tables_dir)).filter(
+        F.col("occurred_at").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))
     )
+    return ev.events_in_range(ev.dedupe_events(typed), start, end)
 
 
 def event_stream_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
