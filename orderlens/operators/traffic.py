@@ -130,3 +130,27 @@ SELECT scope, key, window_start, count(*) AS requests,
        greatest(count(*) - CASE WHEN scope = 'service' THEN 100 ELSE 200 END, 0) AS excess
 FROM k GROUP BY scope, key, window_start
 """
+
+SLIDING_QUOTA_REPORT_SQL = """
+WITH b AS (SELECT service, time_bucket(INTERVAL 15 SECOND, ts) AS b0 FROM request_log),
+w AS (SELECT service, b0 - to_seconds(15 * i) AS window_start FROM b, range(4) t(i)),
+k AS (SELECT service AS key, window_start FROM w UNION ALL SELECT 'all', window_start FROM w)
+SELECT key, window_start, count(*) AS requests, greatest(count(*) - 100, 0) AS excess
+FROM k GROUP BY key, window_start
+"""
+
+CONCURRENCY_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) service, ts AS s,
+                  ts + to_microseconds(CAST(round(duration_s * 1000000) AS BIGINT)) AS e
+           FROM request_log WHERE duration_s IS NOT NULL AND duration_s >= 0),
+d AS (SELECT service, s, e, unnest(generate_series(CAST(s AS DATE), CAST(e - INTERVAL 1 MICROSECOND AS DATE),
+                                                   INTERVAL 1 DAY)) AS day
+      FROM r WHERE e > s),
+c AS (SELECT service, CAST(day AS DATE) AS day, greatest(s, CAST(day AS TIMESTAMPTZ)) AS s,
+             least(e, CAST(day AS TIMESTAMPTZ) + INTERVAL 1 DAY) AS e FROM d),
+x AS (SELECT service, day, s AS instant, 1 AS delta FROM c UNION ALL SELECT service, day, e, -1 FROM c),
+w AS (SELECT service, day,
+             sum(delta) OVER (PARTITION BY service, day ORDER BY instant, delta ROWS UNBOUNDED PRECEDING) AS run
+      FROM x)
+SELECT service, day, CAST(max(run) AS BIGINT) AS peak, max(run) > 50 AS over_limit FROM w GROUP BY service, day
+"""
