@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.fold import FoldSpec, sorted_fold
+from orderlens.functions.frames import previous_in_order
 from orderlens.operators.orders import distinct_lines, latest_orders
 
 LOW_STOCK_LIMIT = 10
@@ -86,10 +87,14 @@ def price_changes(lines: DataFrame, products: DataFrame) -> DataFrame:
     log = distinct_lines(lines).filter(F.col("unit_price") >= 0).select(
         "product_id", "line_id", "added_at", "unit_price"
     )
-    w = Window.partitionBy("product_id").orderBy("added_at", "line_id")
+    # The previous accepted price is taken per product in daily slices, so a best
+    # seller's price log is sorted in many tasks, not one.
+    ordered = previous_in_order(
+        log, ["product_id"], ["added_at", "line_id"], "unit_price", F.to_date("added_at"), alias="_prev"
+    )
     opening = products.select("product_id", F.col("price").alias("opening"))
-    prev = log.join(opening, "product_id", "left").withColumn(
-        "old_price", F.coalesce(F.lag("unit_price").over(w), F.when(F.row_number().over(w) == 1, F.col("opening")))
+    prev = ordered.join(opening, "product_id", "left").withColumn(
+        "old_price", F.coalesce(F.col("_prev"), F.col("opening"))
     )
     return prev.filter(~F.col("old_price").eqNullSafe(F.col("unit_price"))).select(
         "product_id", "line_id", "old_price", F.col("unit_price").alias("new_price")

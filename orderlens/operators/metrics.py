@@ -9,8 +9,8 @@ Definitions used throughout:
 * Increase is the sum of deltas in a window and rate is increase / window seconds.
   Nothing is extrapolated to window edges.
 
-Deltas need the previous sample of the same series: a window ``lag`` partitioned by
-series.  Everything after that is a plain grouped aggregate.
+Deltas need the previous sample of the same series: a ``lag`` per series, taken in
+hourly slices of the series.  Everything after that is a plain grouped aggregate.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.frames import previous_in_order
+
 LABEL_PAIR = r'([A-Za-z_][A-Za-z0-9_]*)="((?:[^"\\]|\\.)*)"'
 
 
@@ -49,9 +51,14 @@ def samples_of(samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 
 def counter_deltas(samples: DataFrame, window: str) -> DataFrame:
-    """Per-sample deltas with reset handling and the window of the later sample."""
-    w = Window.partitionBy("metric", "labels").orderBy("ts")
-    with_prev = samples.withColumn("_prev", F.lag("value").over(w))
+    """Per-sample deltas with reset handling and the window of the later sample.
+
+    The previous sample is found per series within hourly slices (see
+    :func:`previous_in_order`), so a long or hot series is sorted in many tasks.
+    """
+    with_prev = previous_in_order(
+        samples, ["metric", "labels"], ["ts"], "value", F.date_trunc("hour", "ts")
+    )
     prev = F.col("_prev")
     delta = F.when(F.col("value") >= prev, F.col("value") - prev).otherwise(F.col("value"))
     d = with_prev.filter(prev.isNotNull()).withColumn("delta", delta)
