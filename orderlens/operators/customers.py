@@ -82,7 +82,7 @@ def default_addresses(shoppers: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def customers_with_orders(shoppers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Every customer with distinct orders (by id) and their distinct lines (by line id)."""
-    items = distinct_lines(lines).groupBy("order_id").agg(
+    items = distinct_lines(lines, ["product_id", "quantity", "unit_price"]).groupBy("order_id").agg(
         F.array_sort(
             F.collect_list(F.struct("line_id", "product_id", "quantity", "unit_price"))
         ).alias("_items")
@@ -145,7 +145,7 @@ def customer_360(
     )
     ranked = recent_orders_per_customer(orders, k)
     heads = latest_orders(orders.select("order_id", "total", "updated_at")).select("order_id", "total")
-    counts = distinct_lines(lines).groupBy("order_id").agg(F.count(F.lit(1)).alias("item_count"))
+    counts = distinct_lines(lines, []).groupBy("order_id").agg(F.count(F.lit(1)).alias("item_count"))
     summaries = (
         ranked.join(heads, "order_id", "left")
         .join(counts, "order_id", "left")

@@ -19,7 +19,7 @@ def stock_movements(products: DataFrame, lines: DataFrame, orders: DataFrame) ->
     Refunded orders come back as an increase at the delivery date (or order date).
     """
     heads = latest_orders(orders.select("order_id", "status", "order_date", "delivered_date", "updated_at", "total"))
-    dl = distinct_lines(lines).select("line_id", "order_id", "product_id", "quantity")
+    dl = distinct_lines(lines, ["product_id", "quantity"], by=None)
     moved = dl.join(heads.filter(F.col("status") != "Cancelled"), "order_id")
     dec = moved.select(
         "product_id", "line_id", "quantity", F.col("order_date").alias("at"),
@@ -84,7 +84,8 @@ def stock_alerts(ledger: DataFrame, low_limit: int = LOW_STOCK_LIMIT) -> DataFra
 
 def price_changes(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Old and new price whenever a product's line price changes; negative prices rejected."""
-    log = distinct_lines(lines).filter(F.col("unit_price") >= 0).select(
+    kept = distinct_lines(lines, ["product_id", "added_at", "unit_price"], by=None)
+    log = kept.filter(F.col("unit_price") >= 0).select(
         "product_id", "line_id", "added_at", "unit_price"
     )
     # The previous accepted price is taken per product in daily slices, so a best

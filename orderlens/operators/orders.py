@@ -7,6 +7,8 @@ that partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,14 @@ from orderlens.functions.frames import latest_per_key
 TAX_RATE = "0.15"  # retail and sales tax: 15% of the subtotal before discount
 
 
-def latest_orders(orders: DataFrame) -> DataFrame:
-    """One row per order_id: latest updated_at (nulls last), then highest total."""
+def latest_orders(orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per order_id: latest updated_at (nulls last), then highest total.
+
+    Pass the ``columns`` a job needs: the winning row travels as one struct, which
+    Catalyst cannot prune, so without a projection the scan would read every column.
+    """
+    if columns is not None:
+        orders = orders.select(*dict.fromkeys(["order_id", "updated_at", "total", *columns]))
     return latest_per_key(
         orders,
         ["order_id"],
@@ -25,21 +33,36 @@ def latest_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop repeated copies of a line; copies share line_id and every other column."""
-    return lines.dropDuplicates(["line_id"])
+def distinct_lines(
+    lines: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] | None = ("order_id",)
+) -> DataFrame:
+    """Drop repeated copies of a line; copies share line_id and every other column.
+
+    Only ``columns`` (with order_id and line_id) are read.  The lines are spread once by
+    ``by`` (the order id): the distinct and every later per-order step -- merging
+    repeated adds, subtotals, the join with the order header -- then run on that one
+    partitioning instead of shuffling again for each.  ``by=None`` leaves the
+    partitioning to the next step (a job keyed by product, say).
+    """
+    if columns is not None:
+        lines = lines.select(*dict.fromkeys(["order_id", "line_id", *columns]))
+    if by:
+        lines = lines.repartition(*by)
+    return lines.distinct()
 
 
 def merge_order_lines(lines: DataFrame) -> DataFrame:
     """Collapse repeated adds of a product within an order.
 
     Quantities add up; name and price come from the earliest line by added_at, then
-    line_id.  A partial aggregate, so a best-selling product is combined map-side.
+    line_id.  Grouped on the lines' order partitioning, so a best-selling product is
+    spread over all orders and never gathers in one task.
     """
     first = F.min_by(
         F.struct("product_name", "unit_price", "line_id"), F.struct("added_at", "line_id")
     )
-    merged = distinct_lines(lines).groupBy("order_id", "product_id").agg(
+    kept = distinct_lines(lines, ["product_id", "product_name", "unit_price", "quantity", "added_at"])
+    merged = kept.groupBy("order_id", "product_id").agg(
         F.sum(F.col("quantity").cast("bigint")).alias("quantity"), first.alias("_first")
     )
     return merged.select(
@@ -67,7 +90,7 @@ def order_totals(orders: DataFrame, lines: DataFrame, tax_rate: str = TAX_RATE)
     Tax is taken on the subtotal before discount; each figure is rounded half-up once.
     """
     sums = line_subtotals(lines)
-    heads = latest_orders(orders).select("order_id", "discount")
+    heads = latest_orders(orders, ["discount"]).select("order_id", "discount")
     joined = heads.join(sums, "order_id", "left")
     sub = F.coalesce(F.col("subtotal_raw"), F.lit(0).cast("decimal(38,2)"))
     disc = F.coalesce(F.col("discount"), F.lit(0).cast("decimal(18,2)"))
@@ -85,7 +108,7 @@ def order_totals(orders: DataFrame, lines: DataFrame, tax_rate: str = TAX_RATE)
 def reconcile_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders whose stored money columns disagree with the recomputed ones."""
     computed = order_totals(orders, lines)
-    stored = latest_orders(orders).select(
+    stored = latest_orders(orders, ["subtotal", "tax"]).select(
         "order_id",
         F.col("subtotal").alias("s_subtotal"),
         F.col("tax").alias("s_tax"),
@@ -161,7 +184,7 @@ def orders_in_period(orders: DataFrame, start, end) -> DataFrame:
 
 
 def _line_counts(lines: DataFrame) -> DataFrame:
-    return distinct_lines(lines).groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"))
+    return distinct_lines(lines, []).groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def orders_by_status(
@@ -196,7 +219,7 @@ def pending_payment_orders(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
 
 def _nested_lines(lines: DataFrame, fields: list) -> DataFrame:
     """Per order: distinct lines as an array of structs sorted by line_id."""
-    return distinct_lines(lines).groupBy("order_id").agg(
+    return distinct_lines(lines, fields).groupBy("order_id").agg(
         F.array_sort(F.collect_list(F.struct(*fields))).alias("items")
     )
 
@@ -220,13 +243,13 @@ def orders_by_customer(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def order_summaries(orders: DataFrame, shoppers: DataFrame, lines: DataFrame) -> DataFrame:
     """Order headers with customer uid and name and the number of distinct lines."""
-    heads = latest_orders(orders)
+    heads = latest_orders(orders, ["order_number", "status", "customer_id"])
     cust = shoppers.select(
         "customer_id",
         F.col("uid").alias("customer_uid"),
         full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"),
     )
-    counts = distinct_lines(lines).groupBy("order_id").agg(F.count(F.lit(1)).alias("item_count"))
+    counts = distinct_lines(lines, []).groupBy("order_id").agg(F.count(F.lit(1)).alias("item_count"))
     return (
         heads.join(cust, "customer_id", "left")
         .join(counts, "order_id", "left")
@@ -245,7 +268,7 @@ def order_details(
     products: DataFrame,
 ) -> DataFrame:
     """Each order with customer, optional shipping address and priced items."""
-    dl = distinct_lines(lines).join(
+    dl = distinct_lines(lines, ["product_id", "quantity", "unit_price"]).join(
         products.select("product_id", "sku"), "product_id", "left"
     )
     items = dl.groupBy("order_id").agg(
@@ -354,7 +377,7 @@ def sales_order_documents(orders: DataFrame, lines: DataFrame, addresses: DataFr
         lambda i: F.struct(*[i[f].alias(f) for f in ["product_id", "product_name", "quantity", "unit_price", "line_total"]]),
     )
     return (
-        latest_orders(orders)
+        latest_orders(orders, ["status", "currency", "shipping_address_id"])
         .join(addr, "shipping_address_id", "left")
         .join(items, "order_id", "left")
         .select(
@@ -488,7 +511,7 @@ def daily_revenue_by_currency(orders: DataFrame, statuses=("Shipped", "Delivered
 
     The status filter reaches the scan; each order counts once (its latest row).
     """
-    kept = latest_orders(orders.filter(F.col("status").isin(*statuses)))
+    kept = latest_orders(orders.filter(F.col("status").isin(*statuses)), ["order_date", "currency"])
     return kept.groupBy(F.to_date("order_date").alias("day"), "currency").agg(
         F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
@@ -501,7 +524,7 @@ def product_sales_ranking(
     cancelled nor refunded, ranked by revenue within each category (1 = best)."""
     from pyspark.sql import Window
 
-    live = latest_orders(orders).filter(~F.col("status").isin("Cancelled", "Refunded")).select("order_id")
+    live = latest_orders(orders, ["status"]).filter(~F.col("status").isin("Cancelled", "Refunded")).select("order_id")
     merged = merge_order_lines(lines).join(live, "order_id", "left_semi")
     sold = merged.groupBy("product_id").agg(
         F.sum("quantity").alias("units"), F.sum(F.col("unit_price") * F.col("quantity")).alias("revenue")

@@ -34,10 +34,11 @@ def tax_rate_table(spark: SparkSession, rates=COUNTRY_TAX_RATES) -> DataFrame:
     ).select("country", F.col("rate").cast("decimal(5,4)").alias("rate"))
 
 
-def _order_subtotals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct orders with the unrounded merged-line subtotal (0 without lines)."""
+def _order_subtotals(orders: DataFrame, lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct orders (with the header ``columns``) and the unrounded merged-line
+    subtotal, 0 without lines."""
     sums = line_subtotals(lines)
-    return latest_orders(orders).join(sums, "order_id", "left").withColumn(
+    return latest_orders(orders, columns).join(sums, "order_id", "left").withColumn(
         "subtotal_raw", F.coalesce(F.col("subtotal_raw"), F.lit(0).cast("decimal(38,2)"))
     ).withColumn("lines", F.coalesce(F.col("lines"), F.lit(0)))
 
@@ -57,7 +58,7 @@ def tax_by_country(
 
     The rate table is a handful of rows, so it is broadcast explicitly.
     """
-    base = _shipping_country(_order_subtotals(orders, lines), addresses)
+    base = _shipping_country(_order_subtotals(orders, lines, ["shipping_address_id"]), addresses)
     joined = base.join(F.broadcast(rates), "country", "left")
     rate = F.coalesce(F.col("rate"), F.lit(0).cast("decimal(5,4)"))
     return joined.select(
@@ -95,7 +96,7 @@ def _coupon_outcome(amount: Column, order_date: Column, currency: Column) -> Col
 def apply_coupons(orders: DataFrame, lines: DataFrame, coupons: DataFrame) -> DataFrame:
     """Decide for each order with a coupon code whether it applies and what it takes off."""
     with_code = orders.filter(F.col("coupon_code").isNotNull())
-    base = _order_subtotals(with_code, lines)
+    base = _order_subtotals(with_code, lines, ["coupon_code", "order_date", "currency"])
     joined = base.join(
         F.broadcast(pick_coupons(coupons)), base["coupon_code"] == F.col("code"), "left"
     )
@@ -132,7 +133,9 @@ def price_orders(
     An expired or unknown coupon is skipped.  A coupon whose minimum is not met by the
     amount after the tier discount makes the row an error with no total.
     """
-    base = _order_subtotals(orders, lines)
+    base = _order_subtotals(
+        orders, lines, ["customer_id", "shipping_address_id", "coupon_code", "order_date", "currency"]
+    )
     base = base.join(shoppers.select("customer_id", "tier"), "customer_id", "left")
     base = _shipping_country(base, addresses)
     base = base.join(F.broadcast(rates), "country", "left")
@@ -163,7 +166,7 @@ def free_shipping(
     orders: DataFrame, lines: DataFrame, shoppers: DataFrame, threshold: str = "100.00"
 ) -> DataFrame:
     """Free shipping for Vip customers, undiscounted subtotals at the threshold, or 5+ lines."""
-    base = _order_subtotals(orders, lines).join(
+    base = _order_subtotals(orders, lines, ["customer_id"]).join(
         shoppers.select("customer_id", "tier"), "customer_id", "left"
     )
     tier = F.coalesce(F.col("tier"), F.lit("Regular"))
@@ -211,7 +214,7 @@ def adjust_amounts(orders: DataFrame, adjustments: DataFrame) -> DataFrame:
     ``adjustments``: order_id, op ('subtract', 'multiply' or 'discount'), amount,
     currency, factor, percentage.  Errors leave new_total null.
     """
-    base = latest_orders(orders).select("order_id", F.col("total").alias("old_total"), "currency")
+    base = latest_orders(orders, ["currency"]).select("order_id", F.col("total").alias("old_total"), "currency")
     a = adjustments.withColumnRenamed("currency", "adj_currency")
     j = base.join(a, "order_id", "left")
     op = F.col("op")
@@ -247,7 +250,7 @@ def apply_order_discounts(orders: DataFrame, lines: DataFrame, requests: DataFra
 
     ``requests``: order_id, amount, seq.  Valid when 0 <= amount <= subtotal.
     """
-    base = _order_subtotals(orders, lines).select("order_id", "subtotal_raw")
+    base = _order_subtotals(orders, lines, []).select("order_id", "subtotal_raw")
     judged = requests.join(base, "order_id").withColumn(
         "valid",
         F.coalesce((F.col("amount") >= 0) & (F.col("amount") <= F.col("subtotal_raw")), F.lit(False)),
