@@ -517,10 +517,10 @@ def append_events_checked(events: DataFrame) -> DataFrame:
 def route_events(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """One row per (subscriber, event) whose type the subscriber takes.
 
-    ``subscriptions`` (subscriber, event_type) is configuration, bounded by the number
-    of handlers, so it is broadcast.
+    ``subscriptions`` (subscriber, event_type) is configuration, a few rows per handler;
+    Catalyst's size check broadcasts it, and a large one would join by sort-merge.
     """
-    return events.join(F.broadcast(subscriptions), "event_type").select(
+    return events.join(subscriptions, "event_type").select(
         "subscriber", "event_id", "event_type", "aggregate_id", "version"
     )
 

@@ -56,10 +56,11 @@ def tax_by_country(
 ) -> DataFrame:
     """Tax each order's merged-line subtotal at its shipping country's rate.
 
-    The rate table is a handful of rows, so it is broadcast explicitly.
+    No join hint: a rate table of a handful of rows is broadcast by Catalyst's own size
+    check, and a large one would still join by sort-merge.
     """
     base = _shipping_country(_order_subtotals(orders, lines, ["shipping_address_id"]), addresses)
-    joined = base.join(F.broadcast(rates), "country", "left")
+    joined = base.join(rates, "country", "left")
     rate = F.coalesce(F.col("rate"), F.lit(0).cast("decimal(5,4)"))
     return joined.select(
         "order_id",
@@ -97,9 +98,7 @@ def apply_coupons(orders: DataFrame, lines: DataFrame, coupons: DataFrame) -> Da
     """Decide for each order with a coupon code whether it applies and what it takes off."""
     with_code = orders.filter(F.col("coupon_code").isNotNull())
     base = _order_subtotals(with_code, lines, ["coupon_code", "order_date", "currency"])
-    joined = base.join(
-        F.broadcast(pick_coupons(coupons)), base["coupon_code"] == F.col("code"), "left"
-    )
+    joined = base.join(pick_coupons(coupons), base["coupon_code"] == F.col("code"), "left")
     amount = F.col("subtotal_raw")
     outcome = _coupon_outcome(amount, F.col("order_date"), F.col("currency"))
     return joined.select(
@@ -138,10 +137,8 @@ def price_orders(
     )
     base = base.join(shoppers.select("customer_id", "tier"), "customer_id", "left")
     base = _shipping_country(base, addresses)
-    base = base.join(F.broadcast(rates), "country", "left")
-    base = base.join(
-        F.broadcast(pick_coupons(coupons)), base["coupon_code"] == F.col("code"), "left"
-    )
+    base = base.join(rates, "country", "left")
+    base = base.join(pick_coupons(coupons), base["coupon_code"] == F.col("code"), "left")
     after_tier = F.col("subtotal_raw") * (F.lit(1) - _tier_rate(F.col("tier")))
     outcome = _coupon_outcome(after_tier, F.col("order_date"), F.col("currency"))
     has_coupon = F.col("coupon_code").isNotNull()
