@@ -416,6 +416,30 @@ def flatten_orders(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return headers, lines
 
 
+
+def refund_rate_by_product(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product: units sold in orders that went out (Shipped, Delivered or later
+    Refunded), units that came back through Refunded orders, and their ratio.
+
+    Lines are merged per order first; the per-product sums are partial aggregates, so a
+    best seller is combined inside every task before the shuffle.  The rate is null for
+    a product with no units out.
+    """
+    out = latest_orders(orders, ["status"]).filter(F.col("status").isin("Shipped", "Delivered", "Refunded"))
+    merged = merge_order_lines(lines).join(out.select("order_id", "status"), "order_id")
+    refunded = F.col("status") == "Refunded"
+    per_product = merged.groupBy("product_id").agg(
+        F.sum("quantity").alias("sold_units"),
+        F.sum(F.when(refunded, F.col("quantity")).otherwise(F.lit(0))).alias("refunded_units"),
+    )
+    return per_product.join(products.select("product_id", "name"), "product_id", "left").select(
+        "product_id",
+        "name",
+        "sold_units",
+        "refunded_units",
+        F.when(F.col("sold_units") != 0, F.col("refunded_units") / F.col("sold_units")).alias("refund_rate"),
+    )
+
 # SQL restatements of the jobs above over tables named as in the shop schema; used to
 # cross-check the DataFrame plans on a second engine.
 CUSTOMER_ORDER_STATS_SQL = """
@@ -621,3 +645,17 @@ SELECT order_id, pending, high_value, high_value AND customer_id IN (SELECT cust
        recent, pending AND NOT high_value AS pending_not_high
 FROM f
 """
+
+REFUND_RATE_BY_PRODUCT_SQL = """
+WITH o AS (SELECT * FROM (
+             SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, total DESC) AS rn
+             FROM shop_orders) WHERE rn = 1 AND status IN ('Shipped', 'Delivered', 'Refunded')),
+d AS (SELECT DISTINCT * FROM order_lines),
+m AS (SELECT order_id, product_id, sum(quantity) AS qty FROM d GROUP BY order_id, product_id),
+s AS (SELECT m.product_id, sum(m.qty) AS sold_units,
+             sum(CASE WHEN o.status = 'Refunded' THEN m.qty ELSE 0 END) AS refunded_units
+      FROM m JOIN o ON o.order_id = m.order_id GROUP BY m.product_id)
+SELECT s.product_id, p.name, s.sold_units, s.refunded_units,
+       CASE WHEN s.sold_units <> 0 THEN s.refunded_units / s.sold_units END AS refund_rate
+FROM s LEFT JOIN products p ON p.product_id = s.product_id
+"""

@@ -131,3 +131,8 @@ def daily_revenue_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame
 def product_sales_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ops.product_sales_ranking(t.order_lines, t.shop_orders, t.products, t.categories)
+
+
+def refund_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ops.refund_rate_by_product(t.order_lines, t.shop_orders, t.products)

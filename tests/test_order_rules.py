@@ -122,3 +122,21 @@ def test_adjustments_report_errors_and_labels(spark):
     assert got[1].label == "1,234.50 USD" and got[1].equal_after
     assert got[2].error == "currency_mismatch" and got[2].new_total is None
     assert got[3].error == "negative_result"
+
+
+def test_refund_rate_counts_units_out_and_back(spark):
+    lines = make(spark, "order_lines", [
+        line(1, 1, 7, 2, "10"), line(2, 1, 7, 1, "12"),  # repeated adds merge to 3 units
+        line(3, 2, 7, 1, "10"), line(3, 2, 7, 1, "10"),  # a copied row counts once
+        line(4, 3, 7, 5, "10"),  # cancelled: never went out
+        line(5, 4, 8, 4, "10"),  # pending: not out yet
+        line(6, 2, 9, 2, "10"),  # product missing from the catalogue
+    ])
+    heads = make(spark, "shop_orders", [
+        order(1, status="Delivered"), order(2, status="Refunded"), order(3, status="Cancelled"), order(4),
+    ])
+    products = make(spark, "products", [{"product_id": 7, "name": "Seven"}, {"product_id": 8, "name": "Eight"}])
+    got = {r.product_id: r for r in orders.refund_rate_by_product(lines, heads, products).collect()}
+    assert set(got) == {7, 9}
+    assert (got[7].name, got[7].sold_units, got[7].refunded_units, got[7].refund_rate) == ("Seven", 4, 1, 0.25)
+    assert (got[9].name, got[9].sold_units, got[9].refunded_units, got[9].refund_rate) == (None, 2, 2, 1.0)
