@@ -272,3 +272,43 @@ def band(panel: Column, value: Column) -> Column:
             F.when(value >= red, "red").when(value >= yellow, "yellow").when(value.isNotNull(), "green"),
         ).otherwise(out)
     return F.when(value.isNotNull(), out)
+
+
+# Counter deltas of the request counter (copies dropped, resets handled, first sample of
+# a series without one), restated in SQL to cross-check the rate jobs on a second engine.
+def _request_deltas_sql(window: str) -> str:
+    return f"""
+WITH s AS (SELECT DISTINCT metric, labels, ts, value FROM metric_samples WHERE metric = 'http_server_requests_total'),
+l AS (SELECT *, lag(value) OVER (PARTITION BY metric, labels ORDER BY ts) AS prev,
+             CASE WHEN regexp_matches(labels, '[{{,]service="')
+                  THEN regexp_extract(labels, '[{{,]service="([^"]*)"', 1) END AS service,
+             CASE WHEN regexp_matches(labels, '[{{,]status_code="')
+                  THEN regexp_extract(labels, '[{{,]status_code="([^"]*)"', 1) END AS status_code
+      FROM s),
+d AS (SELECT metric, labels, service, status_code, time_bucket(INTERVAL {window}, ts) AS window_start,
+             CASE WHEN value >= prev THEN value - prev ELSE value END AS delta
+      FROM l WHERE prev IS NOT NULL)
+"""
+
+
+COUNTER_RATES_SQL = _request_deltas_sql("5 MINUTE") + """
+SELECT metric, labels, window_start, sum(delta) AS increase, sum(delta) / 300 AS rate
+FROM d WHERE status_code <> '404' AND regexp_full_match(service, 'orders.*')
+GROUP BY metric, labels, window_start
+"""
+
+REQUEST_TOTALS_SQL = _request_deltas_sql("5 MINUTE") + """
+SELECT window_start, sum(delta) AS increase FROM d GROUP BY window_start
+"""
+
+RATES_BY_LABEL_SQL = _request_deltas_sql("1 MINUTE") + """
+SELECT window_start, service, status_code, sum(delta) / 60 AS rate FROM d GROUP BY window_start, service, status_code
+"""
+
+ERROR_RATE_SQL = _request_deltas_sql("5 MINUTE") + """
+SELECT window_start,
+       CASE WHEN sum(delta) <> 0
+            THEN 100.0 * sum(CASE WHEN regexp_full_match(status_code, '5..') THEN delta ELSE 0 END) / sum(delta) END
+         AS error_percent
+FROM d GROUP BY window_start
+"""
