@@ -334,6 +334,8 @@ def check_fulfilment(lines: DataFrame, products: DataFrame, orders: DataFrame) -
         "stock",
         F.coalesce(F.col("stock") >= F.col("quantity"), F.lit(False)).alias("can_fulfil"),
     )
+    # The order flag is a pre-aggregated (map-side combined) bool_and joined back, not a
+    # window: a window would hold a very large order in one task, the join can be split.
     per_order = judged.groupBy("order_id").agg(F.bool_and("can_fulfil").alias("order_can_fulfil"))
     return judged.join(per_order, "order_id")
 
