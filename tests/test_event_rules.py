@@ -219,3 +219,20 @@ def test_fold_streams_across_batches(spark):
         assert out[(0, 18)] == sum(range(0, 20, 2)) and out[(1, 19)] == sum(range(1, 20, 2))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_login_outcome_follows_the_flag_as_of_the_attempt(spark):
+    log = _log(spark, [
+        ("Login", {"login_name": "ann", "credentials_ok": True}),  # 0: before Ann registered
+        ("Register", REG),
+        ("Login", {"login_name": "ann", "credentials_ok": True}),  # 2: success
+        ("Deactivate", {"user_id": 1}),
+        ("Login", {"login_name": "ann@x.example", "credentials_ok": True}),  # 4: by email, inactive
+        ("Activate", {"user_id": 1}),
+        ("Login", {"login_name": "ann", "credentials_ok": False}),  # 6: bad credentials
+        ("Login", {"login_name": "bob", "credentials_ok": True}),  # 7: no such account
+    ])
+    got = {r.log_id: (r.user_id, r.outcome) for r in accounts.resolve_logins(log).collect()}
+    assert got == {
+        0: (None, "unknown"), 2: (1, "success"), 4: (1, "inactive"), 6: (1, "bad_credentials"), 7: (None, "unknown"),
+    }
