@@ -312,3 +312,50 @@ SELECT window_start,
          AS error_percent
 FROM d GROUP BY window_start
 """
+
+LATENCY_HEATMAP_SQL = """
+WITH s AS (SELECT DISTINCT metric, labels, ts, value FROM metric_samples
+           WHERE metric = 'http_server_request_duration_seconds_bucket'),
+l AS (SELECT *, lag(value) OVER (PARTITION BY metric, labels ORDER BY ts) AS prev,
+             regexp_extract(labels, '[{,]le="([^"]*)"', 1) AS le
+      FROM s),
+d AS (SELECT le, time_bucket(INTERVAL 1 MINUTE, ts) AS window_start,
+             CASE WHEN value >= prev THEN value - prev ELSE value END AS delta
+      FROM l WHERE prev IS NOT NULL),
+b AS (SELECT window_start, le, sum(delta) AS cumulative,
+             CASE WHEN le = '+Inf' THEN CAST('Infinity' AS DOUBLE) ELSE CAST(le AS DOUBLE) END AS le_num
+      FROM d GROUP BY window_start, le)
+SELECT window_start, le, cumulative,
+       cumulative - coalesce(lag(cumulative) OVER (PARTITION BY window_start ORDER BY le_num), 0) AS per_bucket
+FROM b
+"""
+
+GAUGE_SNAPSHOTS_SQL = """
+WITH r AS (SELECT metric, labels, arg_max(value, ts) AS v FROM metric_samples
+           WHERE metric IN ('http_server_active_requests', 'node_load1', 'node_memory_MemAvailable_bytes')
+             AND ts > TIMESTAMPTZ '2025-06-04 11:55:00+00' AND ts <= TIMESTAMPTZ '2025-06-04 12:00:00+00'
+           GROUP BY metric, labels)
+SELECT metric, count(*) AS series,
+       sum(v) / CASE WHEN metric = 'node_memory_MemAvailable_bytes' THEN 1048576.0 ELSE 1.0 END AS value
+FROM r GROUP BY metric
+"""
+
+RESOURCE_USAGE_SQL = """
+WITH p AS (SELECT labels, ts,
+                  max(CASE WHEN metric = 'node_memory_MemAvailable_bytes' THEN value END) AS mem_avail,
+                  max(CASE WHEN metric = 'node_memory_MemTotal_bytes' THEN value END) AS mem_total,
+                  max(CASE WHEN metric = 'node_filesystem_avail_bytes' THEN value END) AS fs_avail,
+                  max(CASE WHEN metric = 'node_filesystem_size_bytes' THEN value END) AS fs_size
+           FROM metric_samples
+           WHERE metric IN ('node_memory_MemAvailable_bytes', 'node_memory_MemTotal_bytes',
+                            'node_filesystem_avail_bytes', 'node_filesystem_size_bytes')
+           GROUP BY labels, ts)
+SELECT 'memory' AS kind, labels, ts, 100.0 * (1 - mem_avail / mem_total) AS value
+FROM p WHERE mem_avail IS NOT NULL AND mem_total IS NOT NULL
+UNION ALL
+SELECT 'disk', labels, ts, 100.0 * (1 - fs_avail / fs_size)
+FROM p WHERE fs_avail IS NOT NULL AND fs_size IS NOT NULL
+  AND regexp_extract(labels, '[{,]fstype="([^"]*)"', 1) <> 'tmpfs'
+UNION ALL
+SELECT DISTINCT 'uptime', labels, ts, epoch_us(ts) / 1e6 - value FROM metric_samples WHERE metric = 'node_boot_time_seconds'
+"""

@@ -51,3 +51,17 @@ def test_tumbling_report_counts_repeats_and_unknown_addresses(spark):
     rows.append(dict(base, request_id=2, ts=ts("2025-06-01 10:00:59"), received_at=ts("2025-06-01 10:00:59"), client_ip=None))
     got = {(r.scope, r.key): r.requests for r in traffic.tumbling_quota_report(make(spark, "request_log", rows), 1, 1).collect()}
     assert got == {("service", "s"): 3, ("client_ip", "10.0.0.1"): 2, ("client_ip", "unknown"): 1}
+
+
+def test_gauge_snapshot_takes_latest_sample_inside_look_back(spark):
+    a, b = '{instance="a:1"}', '{instance="b:1"}'
+    rows = [
+        sample("node_load1", a, "2025-06-04 11:56:00", 1.0),
+        sample("node_load1", a, "2025-06-04 11:59:00", 2.0),  # latest of series a
+        sample("node_load1", a, "2025-06-04 12:00:01", 9.0),  # after the instant
+        sample("node_load1", b, "2025-06-04 11:55:00", 7.0),  # on the open lower bound: out
+        sample("node_load1", b, "2025-06-04 12:00:00", 0.5),  # on the closed upper bound: in
+        sample("node_memory_MemAvailable_bytes", a, "2025-06-04 11:58:00", 2 * 1048576),
+    ]
+    got = {r.metric: (r.series, r.value) for r in metrics.gauge_snapshots(make(spark, "metric_samples", rows), at="2025-06-04 12:00:00").collect()}
+    assert got == {"node_load1": (2, 2.5), "node_memory_MemAvailable_bytes": (1, 2.0)}
