@@ -51,24 +51,26 @@ def distinct_lines(
     return lines.distinct()
 
 
-def merge_order_lines(lines: DataFrame) -> DataFrame:
+def merge_order_lines(lines: DataFrame, names: bool = True) -> DataFrame:
     """Collapse repeated adds of a product within an order.
 
     Quantities add up; name and price come from the earliest line by added_at, then
     line_id.  Grouped on the lines' order partitioning, so a best-selling product is
-    spread over all orders and never gathers in one task.
+    spread over all orders and never gathers in one task.  ``names=False`` leaves the
+    product name out, so jobs that only need money never read it from storage.
     """
-    first = F.min_by(
-        F.struct("product_name", "unit_price", "line_id"), F.struct("added_at", "line_id")
+    picked = ["product_name", "unit_price", "line_id"] if names else ["unit_price", "line_id"]
+    first = F.min_by(F.struct(*picked), F.struct("added_at", "line_id"))
+    kept = distinct_lines(
+        lines, ["product_id", "unit_price", "quantity", "added_at", *(["product_name"] if names else [])]
     )
-    kept = distinct_lines(lines, ["product_id", "product_name", "unit_price", "quantity", "added_at"])
     merged = kept.groupBy("order_id", "product_id").agg(
         F.sum(F.col("quantity").cast("bigint")).alias("quantity"), first.alias("_first")
     )
     return merged.select(
         "order_id",
         "product_id",
-        F.col("_first.product_name").alias("product_name"),
+        *([F.col("_first.product_name").alias("product_name")] if names else []),
         F.col("_first.unit_price").alias("unit_price"),
         "quantity",
         F.col("_first.line_id").alias("first_line_id"),
@@ -77,7 +79,7 @@ def merge_order_lines(lines: DataFrame) -> DataFrame:
 
 def line_subtotals(lines: DataFrame) -> DataFrame:
     """Per order: unrounded subtotal of merged lines and the number of merged lines."""
-    merged = merge_order_lines(lines)
+    merged = merge_order_lines(lines, names=False)
     return merged.groupBy("order_id").agg(
         F.sum(F.col("unit_price") * F.col("quantity")).alias("subtotal_raw"),
         F.count(F.lit(1)).cast("int").alias("lines"),
@@ -326,7 +328,7 @@ def recent_orders_per_customer(orders: DataFrame, k: int = 10) -> DataFrame:
 def check_fulfilment(lines: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Whether current stock covers each merged line of Pending orders, and whole orders."""
     pending = orders.filter(F.col("status") == "Pending").select("order_id").distinct()
-    merged = merge_order_lines(lines).join(pending, "order_id", "left_semi")
+    merged = merge_order_lines(lines, names=False).join(pending, "order_id", "left_semi")
     judged = merged.join(products.select("product_id", "stock"), "product_id", "left").select(
         "order_id",
         "product_id",
@@ -428,7 +430,7 @@ def refund_rate_by_product(lines: DataFrame, orders: DataFrame, products: DataFr
     a product with no units out.
     """
     out = latest_orders(orders, ["status"]).filter(F.col("status").isin("Shipped", "Delivered", "Refunded"))
-    merged = merge_order_lines(lines).join(out.select("order_id", "status"), "order_id")
+    merged = merge_order_lines(lines, names=False).join(out.select("order_id", "status"), "order_id")
     refunded = F.col("status") == "Refunded"
     per_product = merged.groupBy("product_id").agg(
         F.sum("quantity").alias("sold_units"),
@@ -551,7 +553,7 @@ def product_sales_ranking(
     from pyspark.sql import Window
 
     live = latest_orders(orders, ["status"]).filter(~F.col("status").isin("Cancelled", "Refunded")).select("order_id")
-    merged = merge_order_lines(lines).join(live, "order_id", "left_semi")
+    merged = merge_order_lines(lines, names=False).join(live, "order_id", "left_semi")
     sold = merged.groupBy("product_id").agg(
         F.sum("quantity").alias("units"), F.sum(F.col("unit_price") * F.col("quantity")).alias("revenue")
     )
