@@ -585,3 +585,17 @@ EVENTS_IN_RANGE_SQL = _UNIQUE_EVENTS_SQL + """
 SELECT event_id, aggregate_id, version, event_type, occurred_at FROM u
 WHERE k = 1 AND occurred_at BETWEEN TIMESTAMPTZ '2025-03-01 00:00:00+00' AND TIMESTAMPTZ '2025-03-31 23:59:59.999999+00'
 """
+
+ORDER_STATUS_CHANGES_SQL = _UNIQUE_EVENTS_SQL + """,
+v AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY aggregate_id, version ORDER BY event_id) AS kv FROM u WHERE k = 1)
+      WHERE kv = 1),
+s AS (SELECT aggregate_id, version, occurred_at,
+             CASE event_type WHEN 'OrderCreatedEvent' THEN 'Draft' WHEN 'OrderConfirmedEvent' THEN 'Confirmed'
+                             WHEN 'OrderShippedEvent' THEN 'Shipped' WHEN 'OrderCancelledEvent' THEN 'Cancelled' END
+               AS status
+      FROM v),
+p AS (SELECT *, lag(status) OVER (PARTITION BY aggregate_id ORDER BY version) AS prev FROM s WHERE status IS NOT NULL)
+SELECT aggregate_id, version, prev AS previous_status, status AS new_status, occurred_at AS changed_at
+FROM p WHERE prev IS DISTINCT FROM status
+"""
