@@ -19,10 +19,39 @@ SESSION_SETTINGS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs rely on to an existing session."""
+# Target bytes per task, for scans and for shuffle partitions after adaptive coalescing.
+TASK_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, task_bytes: int = TASK_BYTES) -> int:
+    """Initial shuffle partitions for jobs reading ``input_bytes``: one per ``task_bytes``
+    of input (at least 200).  Adaptive execution merges them down to ``task_bytes``
+    each for smaller stages, so the number only needs to be large enough for the
+    largest shuffle."""
+    return max(200, -(-int(input_bytes) // task_bytes))
+
+
+def configure(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
+    """Apply the settings the jobs rely on to an existing session.
+
+    With ``input_bytes`` (the size of the tables a run reads) the session is also sized
+    for it: scan splits and post-shuffle partitions of about ``TASK_BYTES``, and enough
+    initial shuffle partitions that no reducer of the largest shuffle must spill far
+    beyond that; skewed join partitions above a few times the target are split.
+    """
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    if input_bytes is not None:
+        partitions = str(shuffle_partitions_for(input_bytes))
+        sizing = {
+            "spark.sql.files.maxPartitionBytes": str(TASK_BYTES),
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES),
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+            "spark.sql.shuffle.partitions": partitions,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * TASK_BYTES),
+        }
+        for key, value in sizing.items():
+            spark.conf.set(key, value)
     return spark
 
 

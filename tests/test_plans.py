@@ -42,3 +42,11 @@ def test_no_python_in_relational_jobs(spark, sf001, job):
     text = plan_text(job(spark, sf001))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert marker not in text, marker
+
+
+def test_cluster_sizing_scales_shuffle_partitions_with_input():
+    from orderlens.session import TASK_BYTES, shuffle_partitions_for
+
+    assert shuffle_partitions_for(10 * 1024**2) == 200
+    hundred_tb = 100 * 1024**4
+    assert shuffle_partitions_for(hundred_tb) == hundred_tb // TASK_BYTES
