@@ -599,3 +599,32 @@ p AS (SELECT *, lag(status) OVER (PARTITION BY aggregate_id ORDER BY version) AS
 SELECT aggregate_id, version, prev AS previous_status, status AS new_status, occurred_at AS changed_at
 FROM p WHERE prev IS DISTINCT FROM status
 """
+
+# Missing versions are counted by brute force here: every integer 1..head is listed and
+# looked up, where the job counts distinct versions instead.
+EVENT_STREAM_GAPS_SQL = _UNIQUE_EVENTS_SQL + """,
+unk AS (SELECT DISTINCT event_id, aggregate_id, version FROM e
+        WHERE event_id IS NOT NULL AND aggregate_id IS NOT NULL AND version IS NOT NULL AND occurred_at IS NOT NULL
+          AND (event_type IS NULL OR event_type NOT IN ('OrderCreatedEvent', 'ItemAddedEvent', 'OrderConfirmedEvent',
+                                                        'OrderShippedEvent', 'OrderCancelledEvent'))),
+a AS (SELECT aggregate_id, version, event_id, event_type FROM u WHERE k = 1
+      UNION ALL SELECT aggregate_id, version, event_id, NULL FROM unk),
+heads AS (SELECT aggregate_id, max(version) AS head_version,
+                 coalesce(bool_or(event_type = 'OrderCreatedEvent'), false) AS has_create
+          FROM a GROUP BY aggregate_id),
+wanted AS (SELECT aggregate_id, unnest(generate_series(1, head_version)) AS v FROM heads WHERE head_version >= 1),
+missing AS (SELECT w.aggregate_id, count(*) AS n FROM wanted w
+            WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.aggregate_id = w.aggregate_id AND a.version = w.v)
+            GROUP BY w.aggregate_id),
+repeated AS (SELECT aggregate_id, count(*) AS n FROM (
+               SELECT aggregate_id, version FROM a GROUP BY aggregate_id, version HAVING count(DISTINCT event_id) > 1)
+             GROUP BY aggregate_id),
+unknown AS (SELECT aggregate_id, count(DISTINCT event_id) AS n FROM unk GROUP BY aggregate_id),
+r AS (SELECT h.aggregate_id, h.head_version, coalesce(m.n, 0) AS missing_versions, h.has_create,
+             coalesce(p.n, 0) AS repeated_versions, coalesce(x.n, 0) AS unknown_types
+      FROM heads h
+      LEFT JOIN missing m ON m.aggregate_id = h.aggregate_id
+      LEFT JOIN repeated p ON p.aggregate_id = h.aggregate_id
+      LEFT JOIN unknown x ON x.aggregate_id = h.aggregate_id)
+SELECT * FROM r WHERE missing_versions > 0 OR NOT has_create OR repeated_versions > 0 OR unknown_types > 0
+"""
