@@ -193,3 +193,11 @@ SELECT c.category_id, c.name, count(p.product_id) AS products
 FROM categories c LEFT JOIN products p ON p.category_id = c.category_id AND p.is_active
 GROUP BY c.category_id, c.name
 """
+
+CATEGORIES_WITH_PRODUCTS_SQL = """
+SELECT c.category_id, c.name,
+       coalesce(list({'product_id': p.product_id, 'name': p.name, 'price': p.price} ORDER BY p.product_id)
+                  FILTER (WHERE p.product_id IS NOT NULL), []) AS products
+FROM categories c LEFT JOIN products p ON p.category_id = c.category_id AND p.is_active
+GROUP BY c.category_id, c.name
+"""

@@ -232,3 +232,18 @@ SELECT s.customer_id,
 FROM shoppers s LEFT JOIN addresses a ON a.customer_id = s.customer_id
 GROUP BY s.customer_id
 """
+
+CUSTOMERS_WITH_ORDERS_SQL = """
+WITH d AS (SELECT DISTINCT line_id, order_id, product_id, quantity, unit_price FROM order_lines),
+i AS (SELECT order_id,
+             list({'product_id': product_id, 'quantity': quantity, 'unit_price': unit_price} ORDER BY line_id) AS items
+      FROM d GROUP BY order_id),
+o AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, total DESC) AS rn
+        FROM shop_orders) WHERE rn = 1),
+n AS (SELECT o.customer_id,
+             list({'order_id': o.order_id, 'status': o.status, 'total': o.total, 'items': coalesce(i.items, [])}
+                  ORDER BY o.order_id) AS orders
+      FROM o LEFT JOIN i ON i.order_id = o.order_id GROUP BY o.customer_id)
+SELECT s.customer_id, coalesce(n.orders, []) AS orders FROM shoppers s LEFT JOIN n ON n.customer_id = s.customer_id
+"""

@@ -663,3 +663,29 @@ SELECT s.product_id, p.name, s.sold_units, s.refunded_units,
        CASE WHEN s.sold_units <> 0 THEN s.refunded_units / s.sold_units END AS refund_rate
 FROM s LEFT JOIN products p ON p.product_id = s.product_id
 """
+
+ORDERS_BY_CUSTOMER_SQL = """
+WITH d AS (SELECT DISTINCT line_id, order_id, product_id, quantity, unit_price FROM order_lines),
+i AS (SELECT order_id,
+             list({'line_id': line_id, 'product_id': product_id, 'quantity': quantity, 'unit_price': unit_price}
+                  ORDER BY line_id) AS items
+      FROM d GROUP BY order_id)
+SELECT o.customer_id, o.order_id, o.order_date, o.status, o.total, coalesce(i.items, []) AS items
+FROM shop_orders o LEFT JOIN i ON i.order_id = o.order_id
+"""
+
+ORDER_DETAILS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_lines),
+i AS (SELECT d.order_id,
+             list({'line_id': d.line_id, 'product_id': d.product_id, 'sku': p.sku, 'quantity': d.quantity,
+                   'unit_price': d.unit_price,
+                   'line_total': CAST(round(d.unit_price * d.quantity, 2) AS DECIMAL(18,2))}
+                  ORDER BY d.line_id) AS items
+      FROM d LEFT JOIN products p ON p.product_id = d.product_id GROUP BY d.order_id)
+SELECT o.order_id, s.first_name || ' ' || s.last_name AS customer_name, a.street, a.city, a.country,
+       coalesce(i.items, []) AS items
+FROM shop_orders o
+JOIN shoppers s ON s.customer_id = o.customer_id
+LEFT JOIN addresses a ON a.address_id = o.shipping_address_id
+LEFT JOIN i ON i.order_id = o.order_id
+"""
