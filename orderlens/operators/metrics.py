@@ -359,3 +359,62 @@ FROM p WHERE fs_avail IS NOT NULL AND fs_size IS NOT NULL
 UNION ALL
 SELECT DISTINCT 'uptime', labels, ts, epoch_us(ts) / 1e6 - value FROM metric_samples WHERE metric = 'node_boot_time_seconds'
 """
+
+LATENCY_QUANTILES_SQL = """
+WITH s AS (SELECT DISTINCT metric, labels, ts, value FROM metric_samples
+           WHERE metric = 'http_server_request_duration_seconds_bucket'),
+l AS (SELECT *, lag(value) OVER (PARTITION BY metric, labels ORDER BY ts) AS prev,
+             CASE WHEN regexp_matches(labels, '[{,]service="')
+                  THEN regexp_extract(labels, '[{,]service="([^"]*)"', 1) END AS service,
+             regexp_extract(labels, '[{,]le="([^"]*)"', 1) AS le
+      FROM s),
+d AS (SELECT service, le, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start,
+             CASE WHEN value >= prev THEN value - prev ELSE value END AS delta
+      FROM l WHERE prev IS NOT NULL),
+b AS (SELECT service, window_start, le, sum(delta) AS cnt,
+             CASE WHEN le = '+Inf' THEN CAST('Infinity' AS DOUBLE) ELSE CAST(le AS DOUBLE) END AS bound
+      FROM d GROUP BY service, window_start, le),
+c AS (SELECT *, coalesce(lag(bound) OVER w, 0) AS prev_bound, coalesce(lag(cnt) OVER w, 0) AS prev_cnt,
+             max(CASE WHEN le = '+Inf' THEN cnt END) OVER (PARTITION BY service, window_start) AS total,
+             max(CASE WHEN bound < CAST('Infinity' AS DOUBLE) THEN bound END)
+               OVER (PARTITION BY service, window_start) AS finite_max
+      FROM b WINDOW w AS (PARTITION BY service, window_start ORDER BY bound)),
+q(qv, name) AS (VALUES (CAST(0.5 AS DOUBLE), 'p50'), (CAST(0.9 AS DOUBLE), 'p90'), (CAST(0.99 AS DOUBLE), 'p99')),
+pick AS (SELECT c.*, q.qv, q.name,
+                row_number() OVER (PARTITION BY service, window_start, q.name ORDER BY bound) AS k
+         FROM c, q WHERE cnt >= qv * total),
+v AS (SELECT service, window_start, name,
+             CASE WHEN total > 0 THEN
+               CASE WHEN bound = CAST('Infinity' AS DOUBLE) THEN finite_max
+                    WHEN cnt = prev_cnt THEN bound
+                    ELSE prev_bound + (bound - prev_bound) * ((qv * total - prev_cnt) / (cnt - prev_cnt)) END
+             END AS value
+      FROM pick WHERE k = 1),
+g AS (SELECT DISTINCT service, window_start FROM b)
+SELECT g.service, g.window_start,
+       max(CASE WHEN v.name = 'p50' THEN v.value END) AS p50,
+       max(CASE WHEN v.name = 'p90' THEN v.value END) AS p90,
+       max(CASE WHEN v.name = 'p99' THEN v.value END) AS p99
+FROM g LEFT JOIN v ON v.service IS NOT DISTINCT FROM g.service AND v.window_start = g.window_start
+GROUP BY g.service, g.window_start
+"""
+
+CPU_UTILISATION_SQL = """
+WITH s AS (SELECT DISTINCT metric, labels, ts, value FROM metric_samples
+           WHERE metric IN ('node_cpu_seconds_total', 'process_cpu_seconds_total')),
+l AS (SELECT *, lag(value) OVER (PARTITION BY metric, labels ORDER BY ts) AS prev,
+             CASE WHEN regexp_matches(labels, '[{,]instance="')
+                  THEN regexp_extract(labels, '[{,]instance="([^"]*)"', 1) END AS instance,
+             CASE WHEN regexp_matches(labels, '[{,]mode="')
+                  THEN regexp_extract(labels, '[{,]mode="([^"]*)"', 1) END AS mode
+      FROM s),
+d AS (SELECT metric, labels, instance, mode, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start,
+             CASE WHEN value >= prev THEN value - prev ELSE value END AS delta
+      FROM l WHERE prev IS NOT NULL),
+c AS (SELECT instance, labels, window_start, sum(delta) / 300 AS r FROM d
+      WHERE metric = 'node_cpu_seconds_total' AND mode = 'idle' GROUP BY instance, labels, window_start)
+SELECT 'host' AS kind, instance, window_start, 100.0 - 100.0 * avg(r) AS percent FROM c GROUP BY instance, window_start
+UNION ALL
+SELECT 'process', instance, window_start, 100.0 * sum(delta) / 300 FROM d
+WHERE metric = 'process_cpu_seconds_total' GROUP BY instance, window_start
+"""
