@@ -4,6 +4,7 @@ over the whole sf0.01 tables."""
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from orderlens.plans import inventory
 
@@ -25,7 +26,11 @@ def _distinct_lines(tables_dir):
     return list({r["line_id"]: r for r in _rows(tables_dir, "order_lines", None)}.values())
 
 
-def test_stock_ledger_equals_a_sequential_replay(spark, sf001):
+@pytest.mark.parametrize("batch_rows", [10000, 7])
+def test_stock_ledger_equals_a_sequential_replay(spark, sf001, batch_rows):
+    # With 7-row Arrow batches most products span several batches, so the fold must
+    # carry each product's balance across batch boundaries.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
     heads = _latest_orders(sf001)
     stock = {p["product_id"]: p["stock"] for p in _rows(sf001, "products", ["product_id", "stock"])}
     moves = []
@@ -50,7 +55,10 @@ def test_stock_ledger_equals_a_sequential_replay(spark, sf001):
             ok = True
             balance += q
         want.append((product, line_id, "decrease" if direction == 0 else "increase", q, ok, balance))
-    got = [tuple(r) for r in inventory.stock_ledger(spark, sf001).collect()]
+    try:
+        got = [tuple(r) for r in inventory.stock_ledger(spark, sf001).collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted(got) == sorted(want)
     assert any(not r[4] for r in want)  # the data does exercise rejections
 
