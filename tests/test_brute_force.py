@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderlens.plans import inventory
+from tests.helpers import normalise
 
 
 def _rows(tables_dir, name, columns):
@@ -78,3 +79,92 @@ def test_price_changes_equal_a_sequential_scan(spark, sf001):
         last = price
     got = [tuple(r) for r in inventory.price_changes(spark, sf001).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def _blank(v):
+    return v is None or v.strip() == ""
+
+
+def _replay_accounts(tables_dir):
+    rows = sorted(
+        (r for r in _rows(tables_dir, "account_log", None) if r["user_id"] is not None),
+        key=lambda r: (r["user_id"], r["ts"], r["log_id"]),
+    )
+    users = {}
+    for r in rows:
+        a, uid = r["action"], r["user_id"]
+        if uid not in users:
+            if a != "Register":
+                continue  # nothing counts before the user's Register
+            users[uid] = {}
+        u = users[uid]
+        if a == "Register":
+            u.update(username=r["username"], email=r["email"], first_name=r["first_name"],
+                     last_name=r["last_name"], is_active=True, email_confirmed=False)
+            u.setdefault("last_login_at", None)
+            u.setdefault("token", None)
+            u.setdefault("expiry", None)
+        elif a == "UpdateProfile" and not _blank(r["first_name"]) and not _blank(r["last_name"]):
+            u.update(first_name=r["first_name"], last_name=r["last_name"])
+        elif a == "ConfirmEmail":
+            u["email_confirmed"] = True
+        elif a in ("Activate", "Deactivate"):
+            u["is_active"] = a == "Activate"
+        elif a == "RecordLogin":
+            u["last_login_at"] = r["ts"]
+        elif a == "SetRefreshToken" and not _blank(r["token"]) and r["token_expires_at"] is not None \
+                and r["token_expires_at"] > r["ts"]:
+            u.update(token=r["token"], expiry=r["token_expires_at"])
+        elif a == "RevokeRefreshToken":
+            u.update(token=None, expiry=None)
+    return users
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_account_snapshots_equal_a_sequential_replay(spark, data_root, folder):
+    from orderlens.plans import accounts
+
+    tables_dir = os.path.join(data_root, folder)
+    want = sorted(
+        tuple(normalise(v) for v in (
+            uid, u["username"], u["email"], u["first_name"], u["last_name"], u["is_active"], u["email_confirmed"],
+            u["last_login_at"], u["token"], u["expiry"]))
+        for uid, u in _replay_accounts(tables_dir).items()
+    )
+    got = sorted(tuple(normalise(v) for v in r) for r in accounts.account_snapshots(spark, tables_dir).collect())
+    assert [g[0] for g in got] == [w[0] for w in want]
+    assert got == want
+
+
+def test_token_use_equals_a_replay_as_of_each_use(spark, sf001):
+    from bisect import bisect_left
+
+    from orderlens.plans import accounts
+
+    log = sorted(_rows(sf001, "account_log", None), key=lambda r: (r["ts"], r["log_id"]))
+    changes = {}  # user -> [(position, token, expiry)], from the user's Register on
+    for r in log:
+        uid, a, pos = r["user_id"], r["action"], (r["ts"], r["log_id"])
+        if uid is None:
+            continue
+        if a == "Register" and uid not in changes:
+            changes[uid] = [(pos, None, None)]
+        elif uid in changes and a == "SetRefreshToken" and not _blank(r["token"]) \
+                and r["token_expires_at"] is not None and r["token_expires_at"] > r["ts"]:
+            changes[uid].append((pos, r["token"], r["token_expires_at"]))
+        elif uid in changes and a == "RevokeRefreshToken":
+            changes[uid].append((pos, None, None))
+    want = []
+    for r in log:
+        if r["action"] != "UseRefreshToken":
+            continue
+        pos = (r["ts"], r["log_id"])
+        holders = []
+        for uid, timeline in changes.items():
+            i = bisect_left([c[0] for c in timeline], pos) - 1
+            if i >= 0 and r["token"] is not None and timeline[i][1] == r["token"]:
+                holders.append((uid, timeline[i][2] > r["ts"]))
+        want.append((r["log_id"], min(h[0] for h in holders) if holders else None, any(h[1] for h in holders)))
+    got = [tuple(x) for x in accounts.audit_token_use(spark, sf001).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert any(w[2] for w in want) and not all(w[2] for w in want)
