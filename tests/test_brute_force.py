@@ -168,3 +168,125 @@ def test_token_use_equals_a_replay_as_of_each_use(spark, sf001):
     got = [tuple(x) for x in accounts.audit_token_use(spark, sf001).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert any(w[2] for w in want) and not all(w[2] for w in want)
+
+
+KNOWN_EVENT_TYPES = {"OrderCreatedEvent", "ItemAddedEvent", "OrderConfirmedEvent", "OrderShippedEvent",
+                     "OrderCancelledEvent"}
+
+
+def _time(text):
+    import datetime as dt
+    import re
+
+    if not isinstance(text, str):
+        return None
+    try:
+        return dt.datetime.fromisoformat(re.sub(r"(\.[0-9]{6})[0-9]+", r"\1", text).replace("Z", "+00:00"))
+    except ValueError:
+        return None
+
+
+def _typed_events(tables_dir):
+    """Well-formed messages of known types, parsed with json, one per event id."""
+    import json
+    from decimal import Decimal
+
+    events = {}
+    for m in sorted(_rows(tables_dir, "event_messages", None), key=lambda m: (m["timestamp"], m["partition"], m["offset"])):
+        try:
+            env = json.loads(m["value"])
+            payload = json.loads(env["EventData"])
+        except (ValueError, TypeError, KeyError):
+            continue
+        if not isinstance(env, dict) or not isinstance(payload, dict):
+            continue
+        version, occurred = env.get("Version"), _time(env.get("OccurredAt"))
+        if None in (env.get("EventId"), env.get("AggregateId"), occurred) or not isinstance(version, int):
+            continue
+        if env.get("EventType") not in KNOWN_EVENT_TYPES:
+            continue
+        price = payload.get("UnitPrice")
+        events.setdefault(env["EventId"], {
+            "event_id": env["EventId"], "aggregate_id": env["AggregateId"], "version": version,
+            "occurred_at": occurred, "event_type": env["EventType"], "customer_id": payload.get("CustomerId"),
+            "product_id": payload.get("ProductId"), "product_name": payload.get("ProductName"),
+            "unit_price": None if price is None else Decimal(str(price)).quantize(Decimal("0.01")),
+            "quantity": payload.get("Quantity"),
+            "total": None if payload.get("Total") is None
+            else Decimal(str(payload["Total"])).quantize(Decimal("0.01")),
+            "shipped_at": _time(payload.get("ShippedAt")),
+        })
+    return list(events.values())
+
+
+def _streams(tables_dir):
+    """Per aggregate, one event per version (the lowest event id), in version order."""
+    per_version = {}
+    for e in sorted(_typed_events(tables_dir), key=lambda e: e["event_id"], reverse=True):
+        per_version[(e["aggregate_id"], e["version"])] = e  # the lowest event id is written last
+    streams = {}
+    for (agg, _), e in sorted(per_version.items(), key=lambda kv: kv[0]):
+        streams.setdefault(agg, []).append(e)
+    return streams
+
+
+def test_replay_orders_equals_a_sequential_replay(spark, sf001):
+    from decimal import Decimal
+
+    from orderlens.plans import eventlog
+
+    streams = _streams(sf001)
+    want = []
+    for agg, evs in streams.items():
+        status, customer, items, total = "Draft", None, {}, Decimal(0)
+        for e in evs:
+            t = e["event_type"]
+            if t == "OrderCreatedEvent":
+                customer, total = e["customer_id"], Decimal(0)
+            elif t == "ItemAddedEvent":
+                q, p = items.get(e["product_id"], (0, e["unit_price"]))
+                items[e["product_id"]] = (q + e["quantity"], p)
+                total = sum((price * qty for qty, price in items.values()), Decimal(0))
+            else:
+                status = {"OrderConfirmedEvent": "Confirmed", "OrderShippedEvent": "Shipped",
+                          "OrderCancelledEvent": "Cancelled"}[t]
+        want.append((agg, customer, status, len(items), sum(q for q, _ in items.values()),
+                     normalise(total), evs[-1]["version"]))
+    got = [tuple(normalise(v) for v in r) for r in eventlog.replay_orders(spark, sf001).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_order_views_equal_a_sequential_projection(spark, sf001):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from orderlens.plans import eventlog
+
+    def cents(x):
+        return None if x is None else x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+    want = []
+    for agg, evs in _streams(sf001).items():
+        creates = [i for i, e in enumerate(evs) if e["event_type"] == "OrderCreatedEvent"]
+        if not creates:
+            continue
+        start = evs[creates[-1]]
+        view = {"status": "Draft", "total": Decimal(0), "confirmed_at": None, "shipped_at": None}
+        items = {}  # product -> [quantity, name, price], in first-add order
+        for e in evs[creates[-1] + 1:]:
+            t = e["event_type"]
+            if t == "ItemAddedEvent":
+                items.setdefault(e["product_id"], [0, e["product_name"], e["unit_price"]])[0] += e["quantity"]
+                view["total"] = sum((q * p for q, _, p in items.values()), Decimal(0))
+            elif t == "OrderConfirmedEvent":
+                view.update(status="Confirmed", confirmed_at=e["occurred_at"], total=e["total"])
+            elif t == "OrderShippedEvent":
+                view.update(status="Shipped", shipped_at=e["shipped_at"])
+            elif t == "OrderCancelledEvent":
+                view["status"] = "Cancelled"
+        lines = tuple((pid, name, price, q, cents(price * q)) for pid, (q, name, price) in items.items())
+        want.append(tuple(normalise(v) for v in (
+            agg, start["customer_id"], "", "", view["status"], cents(view["total"]),
+            sum(q for q, _, _ in items.values()), start["occurred_at"], view["confirmed_at"],
+            view["shipped_at"], lines)))
+    got = [tuple(normalise(v) for v in r) for r in eventlog.project_order_views(spark, sf001).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
