@@ -290,3 +290,164 @@ def test_order_views_equal_a_sequential_projection(spark, sf001):
             view["shipped_at"], lines)))
     got = [tuple(normalise(v) for v in r) for r in eventlog.project_order_views(spark, sf001).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def _commands(tables_dir):
+    """Per order id, its distinct commands in seq order."""
+    per_order = {}
+    for c in _rows(tables_dir, "order_commands", None):
+        per_order.setdefault(c["order_id"], {})[c["seq"]] = c
+    return {o: [cs[k] for k in sorted(cs)] for o, cs in per_order.items()}
+
+
+def test_commands_to_events_equal_a_replay_of_the_rules(spark, sf001):
+    from orderlens.plans import lifecycle
+
+    event_of = {"Create": "OrderCreatedEvent", "AddItem": "ItemAddedEvent", "Confirm": "OrderConfirmedEvent",
+                "Ship": "OrderShippedEvent", "Cancel": "OrderCancelledEvent"}
+    want = []
+    for order_id, cmds in _commands(sf001).items():
+        status, items, version = None, False, 0
+        for c in cmds:
+            cmd = c["command"]
+            if cmd == "Create":
+                ok = status is None
+                status = "Draft" if ok else status
+            elif status is None:
+                ok = False
+            elif cmd == "AddItem":
+                ok = status == "Draft"
+                items = items or ok
+            elif cmd == "Confirm":
+                ok = status == "Draft" and items
+                status = "Confirmed" if ok else status
+            elif cmd == "Ship":
+                ok = status == "Confirmed"
+                status = "Shipped" if ok else status
+            elif cmd == "Cancel":
+                ok = status != "Shipped"
+                status = "Cancelled" if ok else status
+            else:
+                ok = False
+            version += ok
+            want.append((order_id, c["seq"], cmd, ok, version if ok else None, event_of[cmd] if ok else None, not ok))
+    got = [(r.order_id, r.seq, r.command, r.accepted, r.version, r.event_type, r.reason is not None)
+           for r in lifecycle.commands_to_events(spark, sf001).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_sales_lifecycle_equals_a_replay_of_the_rules(spark, sf001):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from orderlens.plans import lifecycle
+
+    def cents(x):
+        return x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+    want = []
+    for order_id, cmds in _commands(sf001).items():
+        status, items, discount, accepted, rejected = None, {}, Decimal(0), 0, 0
+        for c in cmds:
+            cmd, q, amount = c["command"], c["quantity"], c["amount"]
+            subtotal = sum((p * n for n, p in items.values()), Decimal(0))
+            if cmd == "Create":
+                ok = status is None
+                status = "Draft" if ok else status
+            elif status is None:
+                ok = False
+            elif cmd == "AddItem":
+                ok = (status == "Draft" and q is not None and q > 0 and not _blank(c["product_name"])
+                      and c["currency"] in ("USD", "EUR", "GBP", "JPY", "MXN")
+                      and (c["product_id"] in items or c["currency"] == "USD"))
+                if ok:
+                    n, p = items.get(c["product_id"], (0, c["unit_price"] if c["unit_price"] is not None else Decimal(0)))
+                    items[c["product_id"]] = (n + q, p)
+            elif cmd == "RemoveItem":
+                ok = status == "Draft" and c["product_id"] in items and len(items) > 1
+                if ok:
+                    del items[c["product_id"]]
+            elif cmd == "ApplyDiscount":
+                ok = amount is not None and amount <= subtotal and discount <= 0
+                discount = amount if ok else discount
+            elif cmd in ("Confirm", "Ship", "Deliver"):
+                before, after = {"Confirm": ("Draft", "Confirmed"), "Ship": ("Confirmed", "Shipped"),
+                                 "Deliver": ("Shipped", "Delivered")}[cmd]
+                ok = status == before and (cmd != "Confirm" or bool(items))
+                status = after if ok else status
+            elif cmd == "Cancel":
+                ok = status not in ("Shipped", "Delivered")
+                status = "Cancelled" if ok else status
+            else:
+                ok = False
+            accepted, rejected = accepted + ok, rejected + (not ok)
+        subtotal = sum((p * n for n, p in items.values()), Decimal(0))
+        tax = subtotal * Decimal("0.15")
+        want.append(tuple(normalise(v) for v in (
+            order_id, status, len(items), cents(subtotal), cents(discount), cents(tax),
+            cents(subtotal + tax - discount), accepted, rejected)))
+    got = [tuple(normalise(v) for v in r) for r in lifecycle.sales_order_lifecycle(spark, sf001).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_retail_lifecycle_equals_a_replay_of_the_rules(spark, sf001):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from orderlens.plans import lifecycle
+
+    def cents(x):
+        return x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+    want = []
+    for order_id, cmds in _commands(sf001).items():
+        status, payment, items, discount, accepted, rejected = None, None, {}, Decimal(0), 0, 0
+        for c in cmds:
+            cmd, q, price, amount, pid = c["command"], c["quantity"], c["unit_price"], c["amount"], c["product_id"]
+            editable = status in ("Pending", "Processing")
+            subtotal = sum((p * n for n, p in items.values()), Decimal(0))
+            if cmd == "Create":
+                ok = status is None
+                if ok:
+                    status, payment = "Pending", "Pending"
+            elif status is None:
+                ok = False
+            elif cmd == "AddItem":
+                ok = editable and q is not None and q > 0 and price is not None and price >= 0
+                if ok:
+                    n, p = items.get(pid, (0, price))
+                    items[pid] = (n + q, p)
+            elif cmd == "RemoveItem":
+                ok = editable
+                if ok:
+                    items.pop(pid, None)
+            elif cmd == "SetQuantity":
+                ok = editable and q is not None and q > 0
+                if ok and pid in items:
+                    items[pid] = (q, items[pid][1])
+            elif cmd == "ApplyDiscount":
+                ok = amount is not None and 0 <= amount <= subtotal
+                discount = amount if ok else discount
+            elif cmd == "Confirm":
+                ok = status == "Pending" and bool(items)
+                status = "Processing" if ok else status
+            elif cmd == "Pay":
+                ok = payment != "Completed"
+                payment = "Completed" if ok else payment
+            elif cmd == "Ship":
+                ok = status == "Processing" and payment == "Completed"
+                status = "Shipped" if ok else status
+            elif cmd == "Deliver":
+                ok = status == "Shipped"
+                status = "Delivered" if ok else status
+            elif cmd == "Cancel":
+                ok = editable
+                status = "Cancelled" if ok else status
+            else:
+                ok = False
+            accepted, rejected = accepted + ok, rejected + (not ok)
+        subtotal = sum((p * n for n, p in items.values()), Decimal(0))
+        tax = subtotal * Decimal("0.15")
+        want.append(tuple(normalise(v) for v in (
+            order_id, status, payment, len(items), cents(subtotal), cents(discount), cents(tax),
+            cents(subtotal + tax - discount), accepted, rejected)))
+    got = [tuple(normalise(v) for v in r) for r in lifecycle.retail_order_lifecycle(spark, sf001).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
