@@ -689,3 +689,35 @@ JOIN shoppers s ON s.customer_id = o.customer_id
 LEFT JOIN addresses a ON a.address_id = o.shipping_address_id
 LEFT JOIN i ON i.order_id = o.order_id
 """
+
+# Nested order documents, shared by the two restatements below.
+_SALES_DOCUMENTS_SQL = """
+WITH o AS (SELECT * FROM (
+             SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, total DESC) AS rn
+             FROM shop_orders) WHERE rn = 1),
+d AS (SELECT DISTINCT * FROM order_lines),
+r AS (SELECT *, row_number() OVER (PARTITION BY order_id, product_id ORDER BY added_at, line_id) AS k FROM d),
+m AS (SELECT order_id, product_id, max(CASE WHEN k = 1 THEN product_name END) AS product_name,
+             max(CASE WHEN k = 1 THEN unit_price END) AS unit_price, CAST(sum(quantity) AS BIGINT) AS quantity,
+             max(CASE WHEN k = 1 THEN line_id END) AS first_line
+      FROM r GROUP BY order_id, product_id),
+i AS (SELECT order_id,
+             list({'product_id': product_id, 'product_name': product_name, 'quantity': quantity,
+                   'unit_price': unit_price, 'line_total': CAST(unit_price * quantity AS DECIMAL(38,2))}
+                  ORDER BY first_line) AS items
+      FROM m GROUP BY order_id),
+docs AS (SELECT o.order_id, o.status, {'amount': o.total, 'currency': o.currency} AS total,
+                CASE WHEN a.address_id IS NOT NULL THEN {'street': a.street, 'city': a.city, 'state': a.state,
+                                                         'zip_code': a.zip_code, 'country': a.country} END
+                  AS shipping_address,
+                coalesce(i.items, []) AS items
+         FROM o LEFT JOIN addresses a ON a.address_id = o.shipping_address_id LEFT JOIN i ON i.order_id = o.order_id)
+"""
+
+SALES_ORDER_DOCUMENTS_SQL = _SALES_DOCUMENTS_SQL + "SELECT * FROM docs"
+
+FLATTEN_ORDERS_SQL = _SALES_DOCUMENTS_SQL + """
+SELECT order_id, CAST(pos - 1 AS INTEGER) AS position, item.product_id, item.quantity, item.unit_price, currency
+FROM (SELECT order_id, total.currency AS currency, unnest(items) AS item, generate_subscripts(items, 1) AS pos
+      FROM docs)
+"""
