@@ -628,3 +628,18 @@ r AS (SELECT h.aggregate_id, h.head_version, coalesce(m.n, 0) AS missing_version
       LEFT JOIN unknown x ON x.aggregate_id = h.aggregate_id)
 SELECT * FROM r WHERE missing_versions > 0 OR NOT has_create OR repeated_versions > 0 OR unknown_types > 0
 """
+
+INGEST_EVENT_MESSAGES_SQL = _UNIQUE_EVENTS_SQL + """
+SELECT partition, "offset", event_id, aggregate_id, version, occurred_at, event_type,
+       CASE WHEN event_type = 'OrderCreatedEvent' THEN payload->>'$.CustomerId' END AS customer_id,
+       CASE WHEN event_type = 'ItemAddedEvent' THEN payload->>'$.ProductId' END AS product_id,
+       CASE WHEN event_type = 'ItemAddedEvent' THEN payload->>'$.ProductName' END AS product_name,
+       CASE WHEN event_type = 'ItemAddedEvent' THEN CAST(payload->>'$.UnitPrice' AS DECIMAL(18,2)) END AS unit_price,
+       CASE WHEN event_type = 'ItemAddedEvent' THEN CAST(payload->>'$.Quantity' AS INTEGER) END AS quantity,
+       CASE WHEN event_type = 'OrderConfirmedEvent' THEN CAST(payload->>'$.Total' AS DECIMAL(18,2)) END AS total,
+       CASE WHEN event_type = 'OrderShippedEvent'
+            THEN TRY_CAST(regexp_replace(payload->>'$.ShippedAt', '(\\.[0-9]{6})[0-9]+', '\\1') AS TIMESTAMPTZ) END
+         AS shipped_at,
+       CASE WHEN event_type = 'OrderCancelledEvent' THEN payload->>'$.Reason' END AS reason
+FROM t
+"""
