@@ -418,3 +418,25 @@ UNION ALL
 SELECT 'process', instance, window_start, 100.0 * sum(delta) / 300 FROM d
 WHERE metric = 'process_cpu_seconds_total' GROUP BY instance, window_start
 """
+
+_INSTANCE_SQL = """CASE WHEN regexp_matches(labels, '[{,]instance="')
+                  THEN regexp_extract(labels, '[{,]instance="([^"]*)"', 1) END"""
+
+THRESHOLD_BANDS_SQL = f"""
+WITH e AS ({ERROR_RATE_SQL}),
+c AS ({CPU_UTILISATION_SQL}),
+r AS ({RESOURCE_USAGE_SQL}),
+v AS (SELECT 'errors' AS panel, 'all' AS key, window_start, error_percent AS value FROM e
+      UNION ALL SELECT 'host_cpu', instance, window_start, percent FROM c WHERE kind = 'host'
+      UNION ALL SELECT 'memory', {_INSTANCE_SQL}, time_bucket(INTERVAL 5 MINUTE, ts), avg(value)
+                FROM r WHERE kind = 'memory' GROUP BY 2, 3
+      UNION ALL SELECT 'load', {_INSTANCE_SQL}, time_bucket(INTERVAL 5 MINUTE, ts), avg(value)
+                FROM (SELECT DISTINCT metric, labels, ts, value FROM metric_samples WHERE metric = 'node_load1')
+                GROUP BY 2, 3),
+t(panel, yellow, red) AS (VALUES ('errors', 1.0, 5.0), ('host_cpu', 70.0, 90.0), ('memory', 80.0, 95.0),
+                                 ('load', 2.0, 4.0))
+SELECT v.panel, v.key, v.window_start, v.value,
+       CASE WHEN v.value IS NULL THEN NULL WHEN v.value >= t.red THEN 'red' WHEN v.value >= t.yellow THEN 'yellow'
+            ELSE 'green' END AS band
+FROM v JOIN t ON t.panel = v.panel
+"""
