@@ -406,3 +406,15 @@ FROM shop_orders o
 LEFT JOIN s ON s.order_id = o.order_id
 LEFT JOIN shoppers sh ON sh.customer_id = o.customer_id
 """
+
+CREATE_ORDERS_SQL = """
+WITH c AS (SELECT * FROM (
+             SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY seq) AS k
+             FROM order_commands WHERE command = 'Create') WHERE k = 1),
+n AS (SELECT order_id, customer_id, ts AS created_at,
+             'ORD-' || strftime(ts, '%Y%m%d%H%M%S') || '-' || upper(substr(md5(order_id), 1, 6)) AS order_number
+      FROM c)
+SELECT order_id, customer_id, order_number, 'Draft' AS status, CAST(0 AS DECIMAL(18,2)) AS total, 'USD' AS currency,
+       created_at, count(*) OVER (PARTITION BY order_number) > 1 AS collision
+FROM n
+"""
