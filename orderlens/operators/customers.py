@@ -247,3 +247,31 @@ n AS (SELECT o.customer_id,
       FROM o LEFT JOIN i ON i.order_id = o.order_id GROUP BY o.customer_id)
 SELECT s.customer_id, coalesce(n.orders, []) AS orders FROM shoppers s LEFT JOIN n ON n.customer_id = s.customer_id
 """
+
+CUSTOMER_360_SQL = """
+WITH o AS (SELECT order_id, arg_max(customer_id, order_date) AS customer_id, arg_max(status, order_date) AS status,
+                  max(order_date) AS order_date
+           FROM shop_orders GROUP BY order_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date DESC, order_id DESC) AS rank FROM o),
+h AS (SELECT order_id, total FROM (
+        SELECT order_id, total,
+               row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, total DESC) AS k
+        FROM shop_orders) WHERE k = 1),
+n AS (SELECT order_id, count(DISTINCT line_id) AS item_count FROM order_lines GROUP BY order_id),
+ro AS (SELECT r.customer_id,
+              list({'order_id': r.order_id, 'order_date': r.order_date, 'status': r.status, 'total': h.total,
+                    'item_count': coalesce(n.item_count, 0)} ORDER BY r.rank) AS recent
+       FROM r LEFT JOIN h ON h.order_id = r.order_id LEFT JOIN n ON n.order_id = r.order_id
+       WHERE r.rank <= 10 GROUP BY r.customer_id),
+ad AS (SELECT customer_id,
+              list(street || ', ' || city || ', ' || CASE WHEN state IS NULL THEN '' ELSE state || ' ' END
+                   || zip_code || ', ' || country ORDER BY NOT is_default, address_id) AS addresses
+       FROM addresses GROUP BY customer_id)
+SELECT s.customer_id, s.first_name || ' ' || s.last_name AS full_name,
+       CAST(CASE WHEN s.birth_date IS NULL THEN 0
+                 ELSE year(DATE '2026-01-01') - year(s.birth_date)
+                      - CASE WHEN (month(s.birth_date), day(s.birth_date)) > (1, 1) THEN 1 ELSE 0 END
+            END AS INTEGER) AS age,
+       coalesce(ad.addresses, []) AS addresses, coalesce(ro.recent, []) AS recent_orders
+FROM shoppers s LEFT JOIN ad ON ad.customer_id = s.customer_id LEFT JOIN ro ON ro.customer_id = s.customer_id
+"""
