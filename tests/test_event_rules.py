@@ -236,3 +236,16 @@ def test_login_outcome_follows_the_flag_as_of_the_attempt(spark):
     assert got == {
         0: (None, "unknown"), 2: (1, "success"), 4: (1, "inactive"), 6: (1, "bad_credentials"), 7: (None, "unknown"),
     }
+
+
+def test_registration_needs_the_earliest_valid_row_for_both_keys(spark):
+    def reg(username, email):
+        return ("Register", {"username": username, "email": email, "first_name": "A", "last_name": "B",
+                             "password_hash": "h"})
+
+    log = _log(spark, [reg("u1", "e1@x.example"), reg("u2", " E1@x.example"), reg("u2", "e2@x.example"),
+                       reg(" ", "e3@x.example")])
+    got = {r.log_id: (r.outcome, r.roles) for r in accounts.register_users(log).collect()}
+    assert got == {
+        0: ("registered", ["User"]), 1: ("email_taken", []), 2: ("username_taken", []), 3: ("invalid", []),
+    }
