@@ -201,3 +201,13 @@ SELECT c.category_id, c.name,
 FROM categories c LEFT JOIN products p ON p.category_id = c.category_id AND p.is_active
 GROUP BY c.category_id, c.name
 """
+
+PAGINATE_SQL = """
+WITH p AS (SELECT product_id, price, row_number() OVER (ORDER BY price DESC, product_id) AS position
+           FROM products WHERE is_active),
+n AS (SELECT count(*) AS total_count FROM p)
+SELECT CAST(position AS INTEGER) AS position, product_id, price, total_count,
+       CAST(ceil(total_count / 25) AS INTEGER) AS total_pages, true AS has_previous,
+       3 < CAST(ceil(total_count / 25) AS INTEGER) AS has_next
+FROM p, n WHERE position BETWEEN 51 AND 75
+"""

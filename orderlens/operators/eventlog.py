@@ -643,3 +643,12 @@ SELECT partition, "offset", event_id, aggregate_id, version, occurred_at, event_
        CASE WHEN event_type = 'OrderCancelledEvent' THEN payload->>'$.Reason' END AS reason
 FROM t
 """
+
+ROUTE_EVENTS_SQL = _UNIQUE_EVENTS_SQL + """,
+subs(subscriber, event_type) AS (VALUES
+  ('projection', 'OrderCreatedEvent'), ('projection', 'ItemAddedEvent'), ('projection', 'OrderConfirmedEvent'),
+  ('projection', 'OrderShippedEvent'), ('projection', 'OrderCancelledEvent'),
+  ('notifier', 'OrderShippedEvent'), ('notifier', 'OrderCancelledEvent'), ('billing', 'OrderConfirmedEvent'))
+SELECT subs.subscriber, u.event_id, u.event_type, u.aggregate_id, u.version
+FROM u JOIN subs ON subs.event_type = u.event_type WHERE u.k = 1
+"""
