@@ -652,3 +652,69 @@ subs(subscriber, event_type) AS (VALUES
 SELECT subs.subscriber, u.event_id, u.event_type, u.aggregate_id, u.version
 FROM u JOIN subs ON subs.event_type = u.event_type WHERE u.k = 1
 """
+
+# The order read model in SQL: one event per (aggregate, version), everything from the
+# last create on, each field from the latest event that sets it.
+_ORDER_VIEWS_SQL = _UNIQUE_EVENTS_SQL + """,
+v AS (SELECT *, payload->>'$.CustomerId' AS customer_id, payload->>'$.ProductId' AS product_id,
+             payload->>'$.ProductName' AS product_name, CAST(payload->>'$.UnitPrice' AS DECIMAL(18,2)) AS unit_price,
+             CAST(payload->>'$.Quantity' AS INTEGER) AS quantity, CAST(payload->>'$.Total' AS DECIMAL(18,2)) AS total,
+             TRY_CAST(regexp_replace(payload->>'$.ShippedAt', '(\\.[0-9]{6})[0-9]+', '\\1') AS TIMESTAMPTZ) AS shipped_at
+      FROM (SELECT *, row_number() OVER (PARTITION BY aggregate_id, version ORDER BY event_id) AS kv
+            FROM u WHERE k = 1) WHERE kv = 1),
+lc AS (SELECT aggregate_id, max(version) AS cv FROM v WHERE event_type = 'OrderCreatedEvent' GROUP BY aggregate_id),
+live AS (SELECT v.*, lc.cv FROM v JOIN lc ON lc.aggregate_id = v.aggregate_id WHERE v.version >= lc.cv),
+latest AS (SELECT *, row_number() OVER (PARTITION BY aggregate_id, event_type ORDER BY version DESC) AS r FROM live),
+firsts AS (SELECT *, row_number() OVER (PARTITION BY aggregate_id, product_id ORDER BY version) AS f
+           FROM live WHERE event_type = 'ItemAddedEvent'),
+it AS (SELECT f.aggregate_id, f.product_id, f.product_name, f.unit_price, f.version AS first_v, s.qty
+       FROM firsts f JOIN (SELECT aggregate_id, product_id, sum(quantity) AS qty FROM live
+                           WHERE event_type = 'ItemAddedEvent' GROUP BY aggregate_id, product_id) s
+         ON s.aggregate_id = f.aggregate_id AND s.product_id IS NOT DISTINCT FROM f.product_id
+       WHERE f.f = 1),
+items AS (SELECT aggregate_id, sum(unit_price * qty) AS item_sum, sum(qty) AS item_count,
+                 list({'product_id': product_id, 'product_name': product_name, 'unit_price': unit_price,
+                       'quantity': CAST(qty AS INTEGER),
+                       'total_price': CAST(round(unit_price * qty, 2) AS DECIMAL(18,2))} ORDER BY first_v) AS items
+          FROM it GROUP BY aggregate_id),
+status AS (SELECT aggregate_id, event_type FROM (
+             SELECT *, row_number() OVER (PARTITION BY aggregate_id ORDER BY version DESC) AS s FROM live
+             WHERE event_type IN ('OrderConfirmedEvent', 'OrderShippedEvent', 'OrderCancelledEvent')) WHERE s = 1),
+views AS (
+  SELECT c.aggregate_id AS id, c.customer_id, '' AS customer_name, '' AS customer_email,
+         CASE st.event_type WHEN 'OrderConfirmedEvent' THEN 'Confirmed' WHEN 'OrderShippedEvent' THEN 'Shipped'
+                            WHEN 'OrderCancelledEvent' THEN 'Cancelled' ELSE 'Draft' END AS status,
+         CAST(round(CASE WHEN cf.version IS NOT NULL AND (ad.version IS NULL OR cf.version > ad.version)
+                         THEN cf.total ELSE coalesce(i.item_sum, 0) END, 2) AS DECIMAL(18,2)) AS total,
+         CAST(coalesce(i.item_count, 0) AS INTEGER) AS item_count, c.occurred_at AS created_at,
+         cf.occurred_at AS confirmed_at, sh.shipped_at, coalesce(i.items, []) AS items
+  FROM latest c
+  LEFT JOIN latest cf ON cf.aggregate_id = c.aggregate_id AND cf.event_type = 'OrderConfirmedEvent' AND cf.r = 1
+  LEFT JOIN latest ad ON ad.aggregate_id = c.aggregate_id AND ad.event_type = 'ItemAddedEvent' AND ad.r = 1
+  LEFT JOIN latest sh ON sh.aggregate_id = c.aggregate_id AND sh.event_type = 'OrderShippedEvent' AND sh.r = 1
+  LEFT JOIN status st ON st.aggregate_id = c.aggregate_id
+  LEFT JOIN items i ON i.aggregate_id = c.aggregate_id
+  WHERE c.event_type = 'OrderCreatedEvent' AND c.r = 1)
+"""
+
+PROJECT_ORDER_VIEWS_SQL = _ORDER_VIEWS_SQL + "SELECT * FROM views"
+
+NEWEST_ORDERS_PAGE_SQL = _ORDER_VIEWS_SQL + """
+SELECT CAST(position AS INTEGER) AS position, id, created_at, status, total FROM (
+  SELECT *, row_number() OVER (ORDER BY date_trunc('second', created_at) DESC, id DESC) AS position FROM views)
+WHERE position BETWEEN 101 AND 150
+"""
+
+EXPIRE_ORDER_VIEWS_SQL = _ORDER_VIEWS_SQL + """,
+w AS (SELECT aggregate_id, max(broker_ts) AS last_write FROM e WHERE aggregate_id IS NOT NULL GROUP BY aggregate_id)
+SELECT views.id, views.status, w.last_write, w.last_write + INTERVAL 30 DAY AS expires_at
+FROM views JOIN w ON w.aggregate_id = views.id
+WHERE w.last_write + INTERVAL 30 DAY > TIMESTAMPTZ '2026-01-01 00:00:00+00'
+"""
+
+ORDER_MEMBERSHIP_SQL = _ORDER_VIEWS_SQL + """
+SELECT 'customer' AS dimension, customer_id AS value, count(*) AS orders, list(id ORDER BY id) AS order_ids
+FROM views WHERE customer_id IS NOT NULL GROUP BY customer_id
+UNION ALL
+SELECT 'status', status, count(*), list(id ORDER BY id) FROM views GROUP BY status
+"""
