@@ -100,3 +100,13 @@ def price_changes(lines: DataFrame, products: DataFrame) -> DataFrame:
     return prev.filter(~F.col("old_price").eqNullSafe(F.col("unit_price"))).select(
         "product_id", "line_id", "old_price", F.col("unit_price").alias("new_price")
     )
+
+
+# SQL restatement of the price-change feed, used to cross-check it on a second engine.
+PRICE_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT line_id, product_id, added_at, unit_price FROM order_lines WHERE unit_price >= 0),
+l AS (SELECT *, lag(unit_price) OVER (PARTITION BY product_id ORDER BY added_at, line_id) AS prev FROM d)
+SELECT l.product_id, l.line_id, coalesce(l.prev, p.price) AS old_price, l.unit_price AS new_price
+FROM l LEFT JOIN products p ON p.product_id = l.product_id
+WHERE coalesce(l.prev, p.price) IS DISTINCT FROM l.unit_price
+"""
