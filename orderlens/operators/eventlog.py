@@ -718,3 +718,42 @@ FROM views WHERE customer_id IS NOT NULL GROUP BY customer_id
 UNION ALL
 SELECT 'status', status, count(*), list(id ORDER BY id) FROM views GROUP BY status
 """
+
+
+def _replay_sql(occurred_by: str | None = None) -> str:
+    """The unguarded replay in SQL, optionally over events that occurred by a time."""
+    cut = f"AND occurred_at <= TIMESTAMPTZ '{occurred_by}+00'" if occurred_by else ""
+    return _UNIQUE_EVENTS_SQL + f""",
+rv AS (SELECT *, payload->>'$.CustomerId' AS customer_id, payload->>'$.ProductId' AS product_id,
+              CAST(payload->>'$.UnitPrice' AS DECIMAL(18,2)) AS unit_price,
+              CAST(payload->>'$.Quantity' AS INTEGER) AS quantity
+       FROM (SELECT *, row_number() OVER (PARTITION BY aggregate_id, version ORDER BY event_id) AS kv
+             FROM u WHERE k = 1 {cut}) WHERE kv = 1),
+fi AS (SELECT *, row_number() OVER (PARTITION BY aggregate_id, product_id ORDER BY version) AS f
+       FROM rv WHERE event_type = 'ItemAddedEvent'),
+it AS (SELECT aggregate_id, product_id, max(CASE WHEN f = 1 THEN unit_price END) AS price, sum(quantity) AS qty
+       FROM fi GROUP BY aggregate_id, product_id),
+its AS (SELECT aggregate_id, count(*) AS lines, sum(qty) AS q, sum(price * qty) AS s FROM it GROUP BY aggregate_id),
+lt AS (SELECT aggregate_id, event_type, customer_id, version,
+              row_number() OVER (PARTITION BY aggregate_id, event_type ORDER BY version DESC) AS r FROM rv),
+st AS (SELECT aggregate_id, event_type FROM (
+         SELECT *, row_number() OVER (PARTITION BY aggregate_id ORDER BY version DESC) AS s FROM rv
+         WHERE event_type IN ('OrderConfirmedEvent', 'OrderShippedEvent', 'OrderCancelledEvent')) WHERE s = 1),
+ag AS (SELECT aggregate_id, max(version) AS version FROM rv GROUP BY aggregate_id)
+SELECT ag.aggregate_id, cr.customer_id,
+       CASE st.event_type WHEN 'OrderConfirmedEvent' THEN 'Confirmed' WHEN 'OrderShippedEvent' THEN 'Shipped'
+                          WHEN 'OrderCancelledEvent' THEN 'Cancelled' ELSE 'Draft' END AS status,
+       CAST(coalesce(its.lines, 0) AS INTEGER) AS lines, CAST(coalesce(its.q, 0) AS BIGINT) AS item_quantity,
+       CAST(round(CASE WHEN cr.version IS NOT NULL AND (ad.version IS NULL OR cr.version > ad.version) THEN 0
+                       ELSE coalesce(its.s, 0) END, 2) AS DECIMAL(18,2)) AS total,
+       ag.version
+FROM ag
+LEFT JOIN lt cr ON cr.aggregate_id = ag.aggregate_id AND cr.event_type = 'OrderCreatedEvent' AND cr.r = 1
+LEFT JOIN lt ad ON ad.aggregate_id = ag.aggregate_id AND ad.event_type = 'ItemAddedEvent' AND ad.r = 1
+LEFT JOIN st ON st.aggregate_id = ag.aggregate_id
+LEFT JOIN its ON its.aggregate_id = ag.aggregate_id
+"""
+
+
+REPLAY_ORDERS_SQL = _replay_sql()
+REPLAY_ORDERS_AS_OF_SQL = _replay_sql("2025-07-01 00:00:00")
