@@ -110,3 +110,41 @@ SELECT l.product_id, l.line_id, coalesce(l.prev, p.price) AS old_price, l.unit_p
 FROM l LEFT JOIN products p ON p.product_id = l.product_id
 WHERE coalesce(l.prev, p.price) IS DISTINCT FROM l.unit_price
 """
+
+# The guarded ledger as a recursive walk: step i of a product applies its i-th movement
+# to the balance left by step i - 1.
+_STOCK_LEDGER_SQL = """
+WITH RECURSIVE
+o AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, total DESC) AS rn
+        FROM shop_orders) WHERE rn = 1),
+d AS (SELECT DISTINCT line_id, order_id, product_id, quantity FROM order_lines),
+mv AS (SELECT d.product_id, d.line_id, d.quantity, o.order_date AS moved_at, 0 AS dr
+       FROM d JOIN o ON o.order_id = d.order_id WHERE o.status <> 'Cancelled'
+       UNION ALL
+       SELECT d.product_id, d.line_id, d.quantity, coalesce(o.delivered_date, o.order_date), 1
+       FROM d JOIN o ON o.order_id = d.order_id WHERE o.status = 'Refunded'),
+n AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY moved_at, line_id, dr) AS i FROM mv),
+walk(product_id, i, line_id, dr, quantity, accepted, balance) AS (
+  SELECT p.product_id, p.i, p.line_id, p.dr, p.quantity,
+         CASE WHEN p.quantity < 0 THEN false WHEN p.dr = 0 THEN p.quantity <= p.b ELSE true END,
+         CASE WHEN p.quantity < 0 THEN p.b WHEN p.dr = 0 THEN CASE WHEN p.quantity <= p.b THEN p.b - p.quantity
+              ELSE p.b END ELSE p.b + p.quantity END
+  FROM (SELECT n.*, coalesce(CAST(pr.stock AS BIGINT), 0) AS b
+        FROM n LEFT JOIN products pr ON pr.product_id = n.product_id WHERE n.i = 1) p
+  UNION ALL
+  SELECT n.product_id, n.i, n.line_id, n.dr, n.quantity,
+         CASE WHEN n.quantity < 0 THEN false WHEN n.dr = 0 THEN n.quantity <= w.balance ELSE true END,
+         CASE WHEN n.quantity < 0 THEN w.balance WHEN n.dr = 0 THEN CASE WHEN n.quantity <= w.balance
+              THEN w.balance - n.quantity ELSE w.balance END ELSE w.balance + n.quantity END
+  FROM walk w JOIN n ON n.product_id = w.product_id AND n.i = w.i + 1),
+ledger AS (SELECT product_id, line_id, CASE WHEN dr = 0 THEN 'decrease' ELSE 'increase' END AS direction, quantity,
+                  accepted, CAST(balance AS BIGINT) AS balance FROM walk)
+"""
+
+STOCK_LEDGER_SQL = _STOCK_LEDGER_SQL + "SELECT * FROM ledger"
+
+STOCK_ALERTS_SQL = _STOCK_LEDGER_SQL + """
+SELECT product_id, line_id, CASE WHEN balance = 0 THEN 'out_of_stock' ELSE 'low_stock' END AS alert, balance
+FROM ledger WHERE direction = 'decrease' AND accepted AND balance BETWEEN 0 AND 10
+"""
