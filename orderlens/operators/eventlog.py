@@ -556,7 +556,8 @@ e AS (SELECT partition, "offset", broker_ts,
              TRY_CAST(value->>'$.Version' AS INTEGER) AS version,
              TRY_CAST(regexp_replace(value->>'$.OccurredAt', '(\\.[0-9]{6})[0-9]+', '\\1') AS TIMESTAMPTZ)
                AS occurred_at,
-             value->>'$.EventType' AS event_type, value->>'$.EventData' AS payload
+             value->>'$.EventType' AS event_type, value->>'$.EventData' AS payload,
+             value->>'$.Metadata' AS metadata
       FROM j),
 t AS (SELECT * FROM e
       WHERE event_id IS NOT NULL AND aggregate_id IS NOT NULL AND version IS NOT NULL AND occurred_at IS NOT NULL
@@ -757,3 +758,24 @@ LEFT JOIN its ON its.aggregate_id = ag.aggregate_id
 
 REPLAY_ORDERS_SQL = _replay_sql()
 REPLAY_ORDERS_AS_OF_SQL = _replay_sql("2025-07-01 00:00:00")
+
+APPEND_EVENTS_CHECKED_SQL = "WITH RECURSIVE" + _UNIQUE_EVENTS_SQL.replace("WITH", "", 1) + """,
+b AS (SELECT aggregate_id,
+             CASE WHEN json_valid(metadata) AND json_type(metadata, '$.ExpectedVersion') IN ('BIGINT', 'UBIGINT')
+                  THEN TRY_CAST(metadata->>'$.ExpectedVersion' AS INTEGER) END AS expected_version,
+             version
+      FROM u WHERE k = 1),
+g AS (SELECT aggregate_id, expected_version, count(*) AS events, max(version) AS max_version
+      FROM b GROUP BY aggregate_id, expected_version),
+n AS (SELECT *, row_number() OVER (PARTITION BY aggregate_id ORDER BY expected_version IS NULL, expected_version) AS i
+      FROM g),
+walk(aggregate_id, i, expected_version, events, accepted, head) AS (
+  SELECT aggregate_id, i, expected_version, events, coalesce(expected_version = 0, false),
+         CASE WHEN expected_version = 0 THEN max_version ELSE 0 END
+  FROM n WHERE i = 1
+  UNION ALL
+  SELECT n.aggregate_id, n.i, n.expected_version, n.events, coalesce(n.expected_version = w.head, false),
+         CASE WHEN n.expected_version = w.head THEN n.max_version ELSE w.head END
+  FROM walk w JOIN n ON n.aggregate_id = w.aggregate_id AND n.i = w.i + 1)
+SELECT aggregate_id, expected_version, events, accepted, CAST(head AS INTEGER) AS head_after FROM walk
+"""
