@@ -310,3 +310,44 @@ def order_rows(folded: DataFrame, with_payment: bool) -> DataFrame:
         F.col("n_accepted").alias("accepted"), F.col("n_rejected").alias("rejected"),
     ]
     return folded.filter(F.col("kind") == "order").select(*cols)
+
+
+# The event-sourced rules as a recursive walk: step i applies an order's i-th distinct
+# command to the (status, has items, version) left by step i - 1; step 0 is the empty order.
+COMMANDS_TO_EVENTS_SQL = """
+WITH RECURSIVE
+c AS (SELECT DISTINCT ON (order_id, seq) order_id, seq, command FROM order_commands),
+n AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY seq) AS i FROM c),
+walk(order_id, i, seq, command, status, items, version, reason) AS (
+  SELECT DISTINCT order_id, CAST(0 AS BIGINT), NULL::INTEGER, NULL::VARCHAR, NULL::VARCHAR, false, 0, NULL::VARCHAR
+  FROM n
+  UNION ALL
+  SELECT order_id, i, seq, command,
+         CASE WHEN reason IS NOT NULL THEN status WHEN command = 'Create' THEN 'Draft'
+              WHEN command = 'Confirm' THEN 'Confirmed' WHEN command = 'Ship' THEN 'Shipped'
+              WHEN command = 'Cancel' THEN 'Cancelled' ELSE status END,
+         items OR (reason IS NULL AND command = 'AddItem'),
+         version + CASE WHEN reason IS NULL THEN 1 ELSE 0 END,
+         reason
+  FROM (SELECT n.order_id, n.i, n.seq, n.command, w.status, w.items, w.version,
+               CASE WHEN n.command = 'Create' THEN CASE WHEN w.status IS NOT NULL THEN 'order already exists' END
+                    WHEN w.status IS NULL THEN 'order not found'
+                    WHEN n.command = 'AddItem' THEN
+                      CASE WHEN w.status <> 'Draft' THEN 'items can only be added to a Draft order' END
+                    WHEN n.command = 'Confirm' THEN
+                      CASE WHEN w.status <> 'Draft' OR NOT w.items
+                           THEN 'only a Draft order with items can be confirmed' END
+                    WHEN n.command = 'Ship' THEN
+                      CASE WHEN w.status <> 'Confirmed' THEN 'only a Confirmed order can be shipped' END
+                    WHEN n.command = 'Cancel' THEN
+                      CASE WHEN w.status IN ('Shipped', 'Delivered') THEN 'a shipped order cannot be cancelled' END
+                    ELSE 'unsupported command' END AS reason
+        FROM walk w JOIN n ON n.order_id = w.order_id AND n.i = w.i + 1) step)
+SELECT order_id, seq, command, reason IS NULL AS accepted,
+       CASE WHEN reason IS NULL THEN version END AS version,
+       CASE WHEN reason IS NULL THEN CASE command WHEN 'Create' THEN 'OrderCreatedEvent'
+            WHEN 'AddItem' THEN 'ItemAddedEvent' WHEN 'Confirm' THEN 'OrderConfirmedEvent'
+            WHEN 'Ship' THEN 'OrderShippedEvent' WHEN 'Cancel' THEN 'OrderCancelledEvent' END END AS event_type,
+       reason
+FROM walk WHERE i > 0
+"""
