@@ -451,3 +451,34 @@ def test_retail_lifecycle_equals_a_replay_of_the_rules(spark, sf001):
             cents(subtotal + tax - discount), accepted, rejected)))
     got = [tuple(normalise(v) for v in r) for r in lifecycle.retail_order_lifecycle(spark, sf001).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("accuracy", [10000, 20])
+def test_latency_percentiles_stay_within_their_rank_bound(spark, sf001, accuracy):
+    # The percentiles are approximate by design, so each returned value is checked to be a
+    # real duration of its group whose rank lies within group size / accuracy of the exact
+    # rank; the request counts must match exactly.
+    import collections
+    import math
+
+    from orderlens.operators import traffic
+    from orderlens.sources.tables import Tables
+
+    once = {r["request_id"]: r for r in _rows(sf001, "request_log", ["request_id", "ts", "service", "duration_s"])}
+    groups = collections.defaultdict(list)
+    for r in once.values():
+        if r["duration_s"] >= 0:
+            groups[(r["service"], normalise(r["ts"]).replace(minute=0, second=0, microsecond=0))].append(r["duration_s"])
+    got = traffic.request_latency_percentiles(Tables(spark, sf001).request_log, accuracy).collect()
+    assert len(got) == len(groups)
+    for row in got:
+        values = sorted(groups[(row["service"], normalise(row["hour"]))])
+        n = len(values)
+        assert row["requests"] == n
+        slack = math.ceil(n / accuracy) + 1
+        for p, v in ((0.5, row["p50"]), (0.9, row["p90"]), (0.99, row["p99"])):
+            assert v in values
+            below = sum(1 for x in values if x < v)
+            at_most = sum(1 for x in values if x <= v)
+            target = math.ceil(p * n)
+            assert below + 1 - slack <= target <= at_most + slack, (row, p)
