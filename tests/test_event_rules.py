@@ -249,3 +249,36 @@ def test_registration_needs_the_earliest_valid_row_for_both_keys(spark):
     assert got == {
         0: ("registered", ["User"]), 1: ("email_taken", []), 2: ("username_taken", []), 3: ("invalid", []),
     }
+
+
+def test_upsert_order_views_keeps_the_highest_seq_change_per_id(spark):
+    view = "id string, status string, total decimal(18,2), item_count int, last_write timestamp"
+    base = spark.createDataFrame(
+        [
+            ("kept", "Created", D("1.00"), 1, ts("2025-03-01 10:00:00")),
+            ("saved", "Created", D("2.00"), 2, ts("2025-03-01 10:00:00")),
+            ("deleted", "Created", D("3.00"), 3, ts("2025-03-01 10:00:00")),
+            ("revived", "Created", D("4.00"), 4, ts("2025-03-01 10:00:00")),
+        ],
+        view,
+    )
+    changes = spark.createDataFrame(
+        [
+            ("saved", "Paid", D("2.50"), 2, ts("2025-03-02 10:00:00"), "save", 3),
+            ("saved", "Shipped", D("2.50"), 2, ts("2025-03-03 10:00:00"), "save", 4),
+            ("deleted", "Paid", D("3.00"), 3, ts("2025-03-02 10:00:00"), "save", 2),
+            ("deleted", None, None, None, None, "delete", 3),
+            ("revived", None, None, None, None, "delete", 5),
+            ("revived", "Paid", D("4.00"), 4, ts("2025-03-04 10:00:00"), "save", 6),
+            ("absent", None, None, None, None, "delete", 1),
+            ("new", "Created", D("9.00"), 1, ts("2025-03-05 10:00:00"), "save", 1),
+        ],
+        view + ", op string, seq int",
+    )
+    got = {r["id"]: (r["status"], r["total"]) for r in eventlog.upsert_order_views(base, changes).collect()}
+    assert got == {
+        "kept": ("Created", D("1.00")),
+        "saved": ("Shipped", D("2.50")),
+        "revived": ("Paid", D("4.00")),
+        "new": ("Created", D("9.00")),
+    }
