@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import mixing, packing, personal_data, secrets, url_filter
+from orderlens.llm import (
+    embedding_duplicates,
+    main_text,
+    minhash,
+    mixing,
+    nearest_vectors,
+    packing,
+    personal_data,
+    quality,
+    secrets,
+    url_filter,
+)
 from orderlens.sources.sinks import materialize
 from orderlens.sources.tables import table_path
 
@@ -27,6 +38,33 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, with its length in code points."""
+    text = main_text.main_text(F.col("html"), main_text.train())
+    return read(spark, tables_dir, "pages").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings with equal labels."""
+    return embedding_duplicates.near_duplicate_vectors(spark, read(spark, tables_dir, "embeddings"))
+
+
+def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents."""
+    return minhash.near_duplicates(spark, read(spark, tables_dir, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return nearest_vectors.nearest_vectors(spark, vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document."""
+    return quality.score_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.pack_documents(spark, read(spark, tables_dir, "documents"), tokenizer_definition())
