@@ -3,6 +3,9 @@
 Low-quality documents go, one document of each group of near-duplicates stays, personal
 data is masked, sources are mixed to their target weights, and what is left is packed into
 sequences.  Each stage is stored before the next one reads it.
+
+Stages take any documents with the columns below and pass on just these; further columns,
+whatever their names, are left out.  Empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -16,11 +19,13 @@ from orderlens.llm import minhash, mixing, packing, personal_data, quality
 from orderlens.llm.queries import read, tokenizer_definition
 from orderlens.sources.sinks import materialize
 
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the quality classifier accepts."""
     model = quality.fit(docs, read(spark, sf_dir, "labels"))
-    return docs.where(quality.quality_score(model, F.col("text")) >= quality.THRESHOLD)
+    return docs.select(COLUMNS).where(quality.quality_score(model, F.col("text")) >= quality.THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,13 +36,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = minhash.near_duplicates(spark, docs)
     dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
     unnamed = F.when(F.col("doc_id").isNull(), F.sha2("text", 256))
-    return docs.join(dropped, "doc_id", "left_anti").withColumn("_text", unnamed).dropDuplicates(["doc_id", "_text"]).select(docs.columns)
+    kept = docs.select(COLUMNS).join(dropped, "doc_id", "left_anti")
+    return kept.withColumn("_text", unnamed).dropDuplicates(["doc_id", "_text"]).select(COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    masked = personal_data.redact(docs, personal_data.fit(docs))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    masked = personal_data.redact(docs.select(COLUMNS), personal_data.fit(docs))
+    return masked.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +51,9 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     The document at which a source reaches its target is used whole or not at all.
     """
-    mixed = mixing.mix_sources(docs.withColumn("_size", mixing.count_words(F.col("text"))), "_size")
+    mixed = mixing.mix_sources(docs.select(COLUMNS).withColumn("_size", mixing.count_words(F.col("text"))), "_size")
     copies = F.round(F.col("taken") / F.col("_size")).cast("int")
-    return mixed.where((F.col("_size") > 0) & (copies > 0)).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).select(docs.columns)
+    return mixed.where((F.col("_size") > 0) & (copies > 0)).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

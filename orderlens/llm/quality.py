@@ -139,7 +139,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> AttentionModel | None:
         return texts.map(lambda text: passages(text).ravel())
 
     # The chosen labels are few by construction, so they may go to every task.
-    encoded = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", encode("text").alias("features")).toPandas()
+    encoded = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", encode("text").alias("features")).toPandas()
     if encoded["quality"].nunique() < 2:
         return None
     encoded = encoded.sort_values(["doc_id", "quality"], ignore_index=True)
