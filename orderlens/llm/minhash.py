@@ -26,12 +26,15 @@ SHINGLE_WORDS = 5
 UNIVERSE = 1 << 20
 # A pair at a similarity of 0.85 shares a band with probability 1 - (1 - 0.85^8)^32 = 0.99996.
 BANDS, ROWS = 32, 8
-COORDINATES = BANDS * ROWS
-# Pairs whose signatures agree less than this many standard deviations below the threshold
-# are not looked at further; a linked pair falls below with probability 0.0001.
-MARGIN = 3.7
-# Members of a bucket that are compared in one task.
-BLOCK = 4096
+# More coordinates than the bands use, so that agreement tells similarity to about 0.016.
+COORDINATES = 512
+# Pairs whose agreement is this many standard deviations below the threshold are not looked
+# at further; of linked pairs exactly at the threshold, one in a thousand falls below.
+MARGIN = 3.1
+# Members of a bucket that are compared in one group.
+BLOCK = 1024
+# Ids that may be sent to every task, about 64 MB; more are joined by a shuffle.
+FEW_IDS = 4_000_000
 
 
 class CirculantMinHash:
@@ -77,21 +80,44 @@ def signatures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _close_pairs(own: np.ndarray, other: np.ndarray, band: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs whose signatures agree enough and whose first shared band is ``band``."""
-    left, right = [], []
-    for i, mark in enumerate(own):
-        near = np.flatnonzero((other == mark).sum(axis=1, dtype=np.uint16) >= least * COORDINATES)
-        if len(near):
-            shared = (other[near].reshape(-1, BANDS, ROWS) == mark.reshape(BANDS, ROWS)).all(axis=2).argmax(axis=1)
-            near = near[shared == band]
-            left.append(np.full(len(near), i))
-            right.append(near)
-    return (np.concatenate(left), np.concatenate(right)) if left else (np.empty(0, int), np.empty(0, int))
+def _close_pairs(rows: pd.DataFrame, least: float, nearest_only: bool) -> pd.DataFrame:
+    """Pairs of close signatures and different parts within each group of sorted rows.
 
-
-def candidate_pairs(signed: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a < b`` of ids that share a band and whose signatures are close, each once.
+    Every row is compared with the ones after it, all rows at once for each distance.  Of
+    two blocks only rows of different ones are compared, and a pair is reported by the first
+    band it shares.
+    """
+    marks = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(-1, COORDINATES)
+    ids, part, block, band, one = (rows[c].to_numpy() for c in ("doc_id", "part", "block", "band", "one_block"))
+    last = rows.groupby(GROUP, sort=False)["doc_id"].transform("size").to_numpy()
+    last = last - rows.groupby(GROUP, sort=False).cumcount().to_numpy()
+    found = []
+    for distance in range(1, last.max(initial=1)):
+        i = np.flatnonzero(last > distance)
+        i = i[(part[i] != part[i + distance]) & (one[i] | (block[i] != block[i + distance]))]
+        for at in range(0, len(i), 4096):
+            x = i[at : at + 4096]
+            same = marks[x] == marks[x + distance]
+            agreed = same.sum(axis=1)
+            near = agreed >= least * COORDINATES
+            x, agreed, same = x[near], agreed[near], same[near, : BANDS * ROWS]
+            first = same.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == band[x]
+            found.append((ids[x[first]], ids[x[first] + distance], agreed[first]))
+    left, right, agreed = (np.concatenate([pair[k] for pair in found] or [np.empty(0, np.int64)]) for k in range(3))
+    pairs = pd.DataFrame({"a": np.minimum(left, right), "b": np.maximum(left, right), "agreed": agreed}).query("a < b")
+    if nearest_only:
+        pairs = pairs.sort_values(["agreed", "a"], ascending=[False, True]).drop_duplicates("b")
+    return pairs[["a", "b"]]
+
+
+GROUP = ["band", "key", "low", "high"]
+
+
+def candidate_pairs(signed: DataFrame, threshold: float, nearest_only: bool = False) -> DataFrame:
+    """Pairs ``a < b`` of ids that share a band and whose signatures are close.
+
+    ``signed`` has ``doc_id``, ``signature`` and ``part``; ids of one part are not paired.  With
+    ``nearest_only`` a task reports just the closest of the smaller ids for each id.
 
     Buckets of any size are covered whole.  A large one is cut into blocks of ``BLOCK``
     members, and every pair of blocks is a task's group of its own, so no group outgrows
@@ -103,36 +129,38 @@ def candidate_pairs(signed: DataFrame, threshold: float) -> DataFrame:
         F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.struct(b.alias("band"), F.substring("signature", b * ROWS + 1, F.lit(ROWS)).alias("key"))
     )
     shared = (
-        signed.select("doc_id", F.inline(cut))
-        .withColumn("members", F.count(F.lit(1)).over(bucket))
-        .where("members > 1")
+        signed.select("doc_id", "part", F.inline(cut))
+        .withColumns({"members": F.count(F.lit(1)).over(bucket), "parted": F.min("part").over(bucket) < F.max("part").over(bucket)})
+        .where("parted")
         .withColumn("block", F.floor((F.row_number().over(bucket.orderBy("doc_id")) - 1) / BLOCK).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.floor((F.col("members") - 1) / BLOCK).cast("int"))))
-        .select("doc_id", "band", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select("doc_id", "part", "band", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    placed = (
+        shared.join(signed.select("doc_id", "signature"), "doc_id")
+        .withColumn("one_block", F.col("low") == F.col("high"))
+        .repartition(*GROUP)
+        .sortWithinPartitions(*GROUP, "doc_id")
     )
-    group = ["band", "key", "low", "high"]
-    placed = shared.join(signed.select("doc_id", "signature"), "doc_id").repartition(*group).sortWithinPartitions(*group, "doc_id")
-
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        ids = rows["doc_id"].to_numpy()
-        marks = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(-1, COORDINATES)
-        low = (rows["block"] == key[2]).to_numpy()
-        if key[2] == key[3]:
-            low = np.ones(len(rows), bool)
-            i, j = _close_pairs(marks, marks, key[0], least)
-            i, j = ids[i], ids[j]
-        else:
-            i, j = _close_pairs(marks[low], marks[~low], key[0], least)
-            i, j = ids[low][i], ids[~low][j]
-        pairs = pd.DataFrame({"a": np.minimum(i, j), "b": np.maximum(i, j)})
-        return pairs[pairs["a"] < pairs["b"]].drop_duplicates()
-
-    return placed.groupBy(*group).applyInPandas(compare, "a long, b long")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            ending = (rows[GROUP] == rows[GROUP].iloc[-1]).all(axis=1)  # its group may go on in the next batch
+            held = rows[ending].reset_index(drop=True)
+            yield _close_pairs(rows[~ending].reset_index(drop=True), least, nearest_only)
+        if held is not None:
+            yield _close_pairs(held, least, nearest_only)
+
+    return placed.mapInPandas(compare, "a long, b long")
 
 
 def confirm_pairs(spark: SparkSession, docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets have ``100 * shared >= percent * union``."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    involved = materialize(spark, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
+    if involved.count() <= FEW_IDS:
+        involved = F.broadcast(involved)
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(SHINGLE_WORDS)
@@ -176,8 +204,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
         .agg(F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"))
     )
     distinct = materialize(spark, classes, "distinct_sets")
-    pairs = materialize(spark, candidate_pairs(distinct.select(F.col("first_id").alias("doc_id"), "signature"), percent / 100), "pairs")
-    groups = connected_components(spark, confirm_pairs(spark, docs, pairs, percent))
+    marks = distinct.select(F.col("first_id").alias("doc_id"), "signature")
+
+    def links(parted: DataFrame, nearest_only: bool) -> DataFrame:
+        pairs = materialize(spark, candidate_pairs(parted, percent / 100, nearest_only), "pairs")
+        return materialize(spark, confirm_pairs(spark, docs, pairs, percent), "links")
+
+    # In a large group of near copies almost all pairs are close.  Links to the closest
+    # copies join most of it, and only pairs that are still apart need a full look.
+    first = links(marks.withColumn("part", F.col("doc_id")), True)
+    joined = connected_components(spark, first)
+    parted = marks.join(joined, F.col("doc_id") == F.col("node"), "left").select("doc_id", "signature", F.coalesce("component", "doc_id").alias("part"))
+    groups = connected_components(spark, first.unionByName(links(parted, False)))
     linked = distinct.join(groups, F.col("first_id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "first_id").alias("component")
     )
