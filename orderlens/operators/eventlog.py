@@ -514,13 +514,17 @@ def append_events_checked(events: DataFrame) -> DataFrame:
     )
 
 
-def route_events(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def route_events(events: DataFrame, subscriptions: list[tuple[str, str]]) -> DataFrame:
     """One row per (subscriber, event) whose type the subscriber takes.
 
-    ``subscriptions`` (subscriber, event_type) is configuration, a few rows per handler;
-    Catalyst's size check broadcasts it, and a large one would join by sort-merge.
+    ``subscriptions`` holds (subscriber, event_type), a few per handler.  They are part of
+    the expression, so the log needs no shuffle on its handful of event types.
     """
-    return events.join(subscriptions, "event_type").select(
+    takers = F.array().cast("array<string>")
+    for event_type in sorted({kind for _, kind in subscriptions}):
+        names = sorted({name for name, kind in subscriptions if kind == event_type})
+        takers = F.when(F.col("event_type") == event_type, F.array(*map(F.lit, names))).otherwise(takers)
+    return events.withColumn("subscriber", F.explode(takers)).select(
         "subscriber", "event_id", "event_type", "aggregate_id", "version"
     )
 

@@ -20,7 +20,7 @@ def stock_movements(products: DataFrame, lines: DataFrame, orders: DataFrame) ->
     """
     heads = latest_orders(orders.select("order_id", "status", "order_date", "delivered_date", "updated_at", "total"))
     dl = distinct_lines(lines, ["product_id", "quantity"], by=None)
-    moved = dl.join(heads.filter(F.col("status") != "Cancelled"), "order_id")
+    moved = dl.join(heads.filter(~F.col("status").eqNullSafe("Cancelled")), "order_id")
     dec = moved.select(
         "product_id", "line_id", "quantity", F.col("order_date").alias("at"),
         F.lit("decrease").alias("direction"), F.lit(0).alias("_dir_rank"),
@@ -39,7 +39,8 @@ class _Ledger(FoldSpec):
         return {"balance": 0 if opening is None or opening != opening else int(opening)}
 
     def step(self, state, row):
-        q = int(row["quantity"])
+        q = row["quantity"]
+        q = -1 if q is None or q != q else int(q)  # a movement without a quantity is rejected
         b = state["balance"]
         if q < 0:
             ok = False

@@ -138,7 +138,10 @@ def read_product_feeds(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_product_feeds(products: DataFrame, categories: DataFrame, path: str) -> None:
-    """Write one feed file per category: a JSON array of its products, or null."""
+    """Write one feed file per category: a JSON array of its products, or null.
+
+    Products whose category is missing or null get feeds too, under the key they carry.
+    """
     named = products.join(
         categories.select("category_id", F.col("name").alias("_category")), "category_id", "left"
     )
@@ -154,7 +157,7 @@ def write_product_feeds(products: DataFrame, categories: DataFrame, path: str) -
             )
         ).alias("_arr")
     )
-    feed = categories.select("category_id").join(items, "category_id", "left").select(
+    feed = categories.select("category_id").join(items, "category_id", "full").select(
         "category_id", F.coalesce(F.col("_arr"), F.lit("null")).alias("value")
     )
     feed.repartition("category_id").write.partitionBy("category_id").text(path)

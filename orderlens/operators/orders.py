@@ -157,13 +157,11 @@ def _bounded(col: Column, start, end) -> Column:
 def total_revenue(orders: DataFrame, start=None, end=None) -> DataFrame:
     """Revenue of Shipped or Delivered orders with order_date in [start, end].
 
-    The filter is applied before the per-order dedupe so it reaches the parquet scan.
+    An order counts by its latest row, so one that was shipped and later refunded is out.
     """
-    kept = orders.filter(
-        F.col("status").isin("Shipped", "Delivered") & _bounded(F.col("order_date"), start, end)
-    )
-    once = latest_orders(kept.select("order_id", "updated_at", "total"))
-    return once.agg(
+    once = latest_orders(orders, ["status", "order_date"])
+    kept = once.filter(F.col("status").isin("Shipped", "Delivered") & _bounded(F.col("order_date"), start, end))
+    return kept.agg(
         F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
         F.count(F.lit(1)).alias("orders"),
     )
@@ -537,9 +535,9 @@ SELECT customer_id, CAST(rank AS INTEGER) AS rank, order_id, order_date, status
 def daily_revenue_by_currency(orders: DataFrame, statuses=("Shipped", "Delivered")) -> DataFrame:
     """Revenue and order count per UTC day and currency, never mixing currencies.
 
-    The status filter reaches the scan; each order counts once (its latest row).
+    An order counts once, by its latest row.
     """
-    kept = latest_orders(orders.filter(F.col("status").isin(*statuses)), ["order_date", "currency"])
+    kept = latest_orders(orders, ["status", "order_date", "currency"]).filter(F.col("status").isin(*statuses))
     return kept.groupBy(F.to_date("order_date").alias("day"), "currency").agg(
         F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )

@@ -6,21 +6,14 @@ reported figure is rounded half-up to cents once, at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import round_money, utrim
 from orderlens.operators.orders import TAX_RATE, latest_orders, line_subtotals
 
 # Sales tax by upper-cased shipping country; any other country, or none, is untaxed.
-COUNTRY_TAX_RATES = [
-    ("US", "0.08"),
-    ("USA", "0.08"),
-    ("UK", "0.20"),
-    ("GB", "0.20"),
-    ("EU", "0.21"),
-    ("MX", "0.16"),
-]
+COUNTRY_TAX_RATES = {"US": "0.08", "USA": "0.08", "UK": "0.20", "GB": "0.20", "EU": "0.21", "MX": "0.16"}
 
 # Discount by customer tier; other tiers get none.
 TIER_DISCOUNTS = {"Vip": "0.10", "Premium": "0.05"}
@@ -28,12 +21,6 @@ TIER_DISCOUNTS = {"Vip": "0.10", "Premium": "0.05"}
 CURRENCIES = ["USD", "EUR", "GBP", "JPY", "MXN"]
 
 
-def tax_rate_table(spark: SparkSession, rates=COUNTRY_TAX_RATES) -> DataFrame:
-    return spark.createDataFrame(
-        [(c, r) for c, r in rates], "country string, rate string"
-    ).select("country", F.col("rate").cast("decimal(5,4)").alias("rate"))
-
-
 def _order_subtotals(orders: DataFrame, lines: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct orders (with the header ``columns``) and the unrounded merged-line
     subtotal, 0 without lines."""
@@ -51,18 +38,20 @@ def _shipping_country(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     return orders.join(addr, "shipping_address_id", "left")
 
 
-def tax_by_country(
-    orders: DataFrame, lines: DataFrame, addresses: DataFrame, rates: DataFrame
-) -> DataFrame:
-    """Tax each order's merged-line subtotal at its shipping country's rate.
+def _rate_of(key: Column, rates: dict[str, str], kind: str) -> Column:
+    """The rate listed for ``key``, or 0.  A handful of rates is part of the expression, so
+    orders need no join, and no shuffle on a few values."""
+    rate = F.lit(0).cast(kind)
+    for name, value in rates.items():
+        rate = F.when(key == name, F.lit(value).cast(kind)).otherwise(rate)
+    return rate
 
-    No join hint: a rate table of a handful of rows is broadcast by Catalyst's own size
-    check, and a large one would still join by sort-merge.
-    """
+
+def tax_by_country(orders: DataFrame, lines: DataFrame, addresses: DataFrame, rates: dict[str, str] = COUNTRY_TAX_RATES) -> DataFrame:
+    """Tax each order's merged-line subtotal at its shipping country's rate."""
     base = _shipping_country(_order_subtotals(orders, lines, ["shipping_address_id"]), addresses)
-    joined = base.join(rates, "country", "left")
-    rate = F.coalesce(F.col("rate"), F.lit(0).cast("decimal(5,4)"))
-    return joined.select(
+    rate = _rate_of(F.col("country"), rates, "decimal(5,4)")
+    return base.select(
         "order_id",
         "country",
         rate.alias("rate"),
@@ -112,49 +101,43 @@ def apply_coupons(orders: DataFrame, lines: DataFrame, coupons: DataFrame) -> Da
     )
 
 
-def _tier_rate(tier: Column) -> Column:
-    expr = F.lit(0).cast("decimal(3,2)")
-    for name, pct in TIER_DISCOUNTS.items():
-        expr = F.when(tier == name, F.lit(pct).cast("decimal(3,2)")).otherwise(expr)
-    return expr
-
-
 def price_orders(
     orders: DataFrame,
     lines: DataFrame,
     shoppers: DataFrame,
     addresses: DataFrame,
     coupons: DataFrame,
-    rates: DataFrame,
+    rates: dict[str, str] = COUNTRY_TAX_RATES,
 ) -> DataFrame:
     """Price each order: tier discount, then coupon, then country tax; round once.
 
     An expired or unknown coupon is skipped.  A coupon whose minimum is not met by the
     amount after the tier discount makes the row an error with no total.
+
+    The subtotal is narrowed to the tables' own money type: then all twelve decimals of the
+    full product fit into a decimal, and nothing is rounded before the end.
     """
     base = _order_subtotals(
         orders, lines, ["customer_id", "shipping_address_id", "coupon_code", "order_date", "currency"]
     )
     base = base.join(shoppers.select("customer_id", "tier"), "customer_id", "left")
     base = _shipping_country(base, addresses)
-    base = base.join(rates, "country", "left")
     base = base.join(pick_coupons(coupons), base["coupon_code"] == F.col("code"), "left")
-    after_tier = F.col("subtotal_raw") * (F.lit(1) - _tier_rate(F.col("tier")))
+    after_tier = F.col("subtotal_raw").cast("decimal(18,2)") * (F.lit(1) - _rate_of(F.col("tier"), TIER_DISCOUNTS, "decimal(3,2)"))
     outcome = _coupon_outcome(after_tier, F.col("order_date"), F.col("currency"))
     has_coupon = F.col("coupon_code").isNotNull()
     error = F.when(has_coupon & (outcome == "below_minimum"), F.lit("below_minimum"))
     after_coupon = F.when(
         has_coupon & (outcome == "applied"), after_tier * (F.lit(1) - F.col("percentage"))
     ).otherwise(after_tier)
-    rate = F.coalesce(F.col("rate"), F.lit(0).cast("decimal(5,4)"))
-    tax = after_coupon * rate
+    rate = _rate_of(F.col("country"), rates, "decimal(5,4)")
     return base.select(
         "order_id",
         F.col("tier"),
         round_money(after_tier).alias("after_tier"),
         F.when(error.isNull(), round_money(after_coupon)).alias("after_coupon"),
-        F.when(error.isNull(), round_money(tax)).alias("tax"),
-        F.when(error.isNull(), round_money(after_coupon + tax)).alias("total"),
+        F.when(error.isNull(), round_money(after_coupon * rate)).alias("tax"),
+        F.when(error.isNull(), round_money(after_coupon * (F.lit(1) + rate))).alias("total"),
         error.alias("error"),
     )
 

@@ -93,14 +93,18 @@ def event_stream_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each subscriber's deliveries are written by a separate job, so one failing
-    output cannot remove or block the rows of the others."""
-    subs = spark.createDataFrame(DEFAULT_SUBSCRIPTIONS, "subscriber string, event_type string")
-    routed = materialize(spark, ev.route_events(unique_events(spark, tables_dir), subs), "routed_events")
+    output cannot remove or block the rows of the others.  Failures are raised together
+    after every subscriber had its turn."""
+    failures = []
+    routed = materialize(spark, ev.route_events(unique_events(spark, tables_dir), DEFAULT_SUBSCRIPTIONS), "routed_events")
     for name in sorted({s for s, _ in DEFAULT_SUBSCRIPTIONS}):
         try:
             write_aside(spark, routed.filter(F.col("subscriber") == name), f"subscriber_{name}")
-        except Exception as exc:  # one subscriber's sink failing must not stop the others
-            print(f"delivery to {name} failed: {exc}")
+        except Exception as failure:
+            failure.add_note(f"while delivering to {name}")
+            failures.append(failure)
+    if failures:
+        raise ExceptionGroup("some subscribers did not get their events", failures)
     return routed
 
 

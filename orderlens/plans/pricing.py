@@ -10,7 +10,7 @@ from orderlens.sources.tables import Tables
 
 def tax_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return pricing.tax_by_country(t.shop_orders, t.order_lines, t.addresses, pricing.tax_rate_table(spark))
+    return pricing.tax_by_country(t.shop_orders, t.order_lines, t.addresses)
 
 
 def apply_coupons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def apply_coupons(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return pricing.price_orders(
-        t.shop_orders, t.order_lines, t.shoppers, t.addresses, t.coupons, pricing.tax_rate_table(spark)
+        t.shop_orders, t.order_lines, t.shoppers, t.addresses, t.coupons
     )
 
 

@@ -38,6 +38,11 @@ def _dec(v) -> str | None:
     return None if v is None or (isinstance(v, float) and v != v) else str(v)
 
 
+def _count(quantity) -> int:
+    """A quantity as a whole number; a missing one, which pandas may hold as NaN, is 0."""
+    return 0 if quantity is None or quantity != quantity else int(quantity)
+
+
 def apply_event(view: dict | None, ev: dict) -> dict | None:
     """The projection rules for one event."""
     t = ev["event_type"]
@@ -49,10 +54,10 @@ def apply_event(view: dict | None, ev: dict) -> dict | None:
         items = view["items"]
         for it in items:
             if it[0] == ev["product_id"]:
-                it[1] += int(ev["quantity"] or 0)
+                it[1] += _count(ev["quantity"])
                 break
         else:
-            items.append([ev["product_id"], int(ev["quantity"] or 0), _dec(ev["unit_price"]) or "0"])
+            items.append([ev["product_id"], _count(ev["quantity"]), _dec(ev["unit_price"]) or "0"])
         view["total"] = str(sum((Decimal(p) * q for _, q, p in items), Decimal(0)))
     elif t == "OrderConfirmedEvent":
         view["status"] = "Confirmed"

@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from orderlens.operators import orders, pricing
 from orderlens.operators.customers import customer_profiles
 from tests.helpers import D, make, ts
@@ -64,22 +66,19 @@ def _coupon(**kw):
 
 
 def test_price_orders_tier_coupon_tax(spark):
-    rates = pricing.tax_rate_table(spark)
-    r = pricing.price_orders(*_pricing_inputs(spark, _coupon()), rates).collect()[0]
+    r = pricing.price_orders(*_pricing_inputs(spark, _coupon())).collect()[0]
     assert (r.after_tier, r.after_coupon, r.total, r.error) == (D("180.00"), D("162.00"), D("174.96"), None)
 
 
 def test_price_orders_minimum_is_strict_and_tested_after_tier(spark):
-    rates = pricing.tax_rate_table(spark)
     coupon = _coupon(minimum_amount=D("180.00"), minimum_currency="USD")
-    r = pricing.price_orders(*_pricing_inputs(spark, coupon), rates).collect()[0]
+    r = pricing.price_orders(*_pricing_inputs(spark, coupon)).collect()[0]
     assert r.error == "below_minimum" and r.total is None
 
 
 def test_price_orders_skips_expired_coupon(spark):
-    rates = pricing.tax_rate_table(spark)
     coupon = _coupon(valid_to=ts("2025-02-01 00:00:00"))
-    r = pricing.price_orders(*_pricing_inputs(spark, coupon), rates).collect()[0]
+    r = pricing.price_orders(*_pricing_inputs(spark, coupon)).collect()[0]
     assert r.total == D("194.40")
 
 
@@ -140,3 +139,22 @@ def test_refund_rate_counts_units_out_and_back(spark):
     assert set(got) == {7, 9}
     assert (got[7].name, got[7].sold_units, got[7].refunded_units, got[7].refund_rate) == ("Seven", 4, 1, 0.25)
     assert (got[9].name, got[9].sold_units, got[9].refunded_units, got[9].refund_rate) == (None, 2, 2, 1.0)
+
+
+def test_price_orders_rounds_once(spark):
+    heads, _, shoppers, addresses, coupons = _pricing_inputs(spark, _coupon(percentage=D("0.1234")))
+    lines = make(spark, "order_lines", [line(1, 1, 1, 1, "18.95")])
+    shoppers = shoppers.withColumn("tier", F.lit("Premium"))
+    addresses = addresses.withColumn("country", F.lit("EU"))
+    priced = pricing.price_orders(heads, lines, shoppers, addresses, coupons)
+    assert priced.collect()[0].total == D("19.09")
+
+
+def test_refunded_order_earns_nothing(spark):
+    rows = [
+        {**order(1), "status": "Shipped", "total": D("50.00"), "updated_at": ts("2025-03-01 00:00:00")},
+        {**order(1), "status": "Refunded", "total": D("50.00"), "updated_at": ts("2025-03-02 00:00:00")},
+    ]
+    heads = make(spark, "shop_orders", rows)
+    assert orders.total_revenue(heads).collect()[0].orders == 0
+    assert orders.daily_revenue_by_currency(heads).count() == 0
