@@ -11,9 +11,10 @@ combination found once is used as often as the counts allow.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,13 +47,19 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self._known) > REMEMBERED_WORDS:
             self._known = {"": b""}
-        words = [re.split("[ \n]", text) for text in texts]
+        words = [text.replace("\n", " ").split(" ") for text in texts]
         new = list({word for each in words for word in each if word not in self._known})
-        for word, coded in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-            self._known[word] = b"".join(i.to_bytes(4, "little") for i in coded.ids)
+        for word, coded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self._known[word] = np.array(coded.ids, "<u4").tobytes()
         return [b"".join(map(self._known.__getitem__, each)) for each in words]
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker, with the words it remembers."""
+    return WordTokenizer(definition)
+
+
 def tokenize_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces of every document: ``doc_id, piece, start, length, ids``.
 
@@ -63,7 +70,7 @@ def tokenize_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_T
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = shared_tokenizer(shared.value)
         step = 4 * capacity
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
