@@ -13,6 +13,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -26,15 +28,19 @@ SEQUENCE_TOKENS = 2048
 SEPARATOR = (0).to_bytes(4, "little")
 # Distinct words whose ids a worker remembers.
 REMEMBERED_WORDS = 500_000
+# New words that are encoded at once.
+LINE_WORDS = 256
 # Pieces that are numbered together, about; more pieces make more groups.
 GROUP_PIECES = 50_000
 
 
 class WordTokenizer:
-    """Token ids as little-endian 32-bit integers, for tokenizers that never join two words.
+    """Token ids as little-endian 32-bit integers.
 
-    Each distinct word is encoded once; texts are split at spaces and line ends only, which
-    every such tokenizer drops.
+    For tokenizers that drop white space, lower-case, and never join two words or a word and
+    its punctuation.  So each distinct word is encoded once, in lower case and without the
+    punctuation after it.  New words are encoded in long lines, with the tokenizer's
+    first special token between them: what stands on either side of it is encoded apart.
     """
 
     def __init__(self, definition: str):
@@ -42,17 +48,43 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        self._mark_id, mark = min(self._tokenizer.get_added_tokens_decoder().items())
+        self._mark = mark.content
         self._known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self._known) > REMEMBERED_WORDS:
             self._known = {"": b""}
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for each in words for word in each if word not in self._known})
-        for word, coded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(coded.ids, "<u4").tobytes()
+        new = set(chain.from_iterable(words)).difference(self._known)
+        parts = {word: _word_and_punctuation(word) for word in new}
+        new = set(chain.from_iterable(parts.values())).difference(self._known)
+        alone = {word for word in new if self._mark in word}
+        together = list(new - alone)
+        for word in alone:
+            self._known[word] = self._ids(word).tobytes()
+        for at in range(0, len(together), LINE_WORDS):
+            line = together[at : at + LINE_WORDS]
+            ids = self._ids(self._mark.join(line))
+            coded, start = ids.tobytes(), 0
+            for word, end in zip(line, [*(4 * np.flatnonzero(ids == self._mark_id)).tolist(), len(coded)]):
+                self._known[word] = coded[start:end]
+                start = end + 4
+        for word, (bare, after) in parts.items():
+            self._known[word] = self._known[bare] + self._known[after]
         return [b"".join(map(self._known.__getitem__, each)) for each in words]
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+
+def _word_and_punctuation(word: str) -> tuple[str, str]:
+    """A word of letters and what follows it; other words stay whole."""
+    bare = word.rstrip(punctuation)
+    if not bare.isalpha():
+        return word, ""
+    return bare.lower() if bare.isascii() else bare, word[len(bare) :]
+
 
 @lru_cache(maxsize=1)
 def shared_tokenizer(definition: str) -> WordTokenizer:

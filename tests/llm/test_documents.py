@@ -60,7 +60,7 @@ def test_near_duplicates_of_odd_tables(spark):
 
 
 def test_packing_covers_every_token_once(spark):
-    texts = [prose(i, n) for i, n in enumerate([1, 5, 40, 700, 700, 3000, 20])] + [None, "", "Ünï “codé” 東京 it's", "x" * 9000]
+    texts = [prose(i, n) for i, n in enumerate([1, 5, 40, 700, 700, 3000, 20])] + [None, "", "Ünï “codé” 東京 it's", "x" * 9000, "a<|endoftext|>b <|startoftext|> <|startoftext|>c\tD\r\ne <|ENDOFTEXT|> Dogs' DOG'S e\u0301. ẞ?! Σ'ΑΣ. H\u0331, \u0331 5th. a.. ..."]
     docs = documents(spark, texts)
     docs = docs.union(docs.where("doc_id = 2"))
     definition = tokenizer_definition()
