@@ -296,16 +296,14 @@ def project_order_views(events: DataFrame) -> DataFrame:
     Confirmed came last decides the total.  Shipped takes its time from the payload.
     ``last_write`` is the broker time of the latest applied event.
 
-    The last create is found per order and joined back on the order id; the join
-    leaves the events partitioned by order, so the two aggregation levels that follow
-    (per product, then per order) need no further shuffle.
+    The log is read once and spread once by order: choosing one event per version, finding
+    the last create and both aggregation levels (per product, then per order) use that.
     """
-    ev = one_per_version(events)
+    ev = one_per_version(events.repartition("aggregate_id"))
     v = F.col("version")
-    last_create = ev.filter(F.col("event_type") == "OrderCreatedEvent").groupBy("aggregate_id").agg(
-        F.max_by(F.struct("version", "customer_id", "occurred_at"), "version").alias("c")
-    )
-    live = ev.join(last_create, "aggregate_id").filter(v >= F.col("c.version"))
+    created = F.when(F.col("event_type") == "OrderCreatedEvent", F.struct("version", "customer_id", "occurred_at"))
+    last_create = F.max(created).over(Window.partitionBy("aggregate_id"))
+    live = ev.withColumn("c", last_create).filter(F.col("aggregate_id").isNotNull() & (v >= F.col("c.version")))
     is_item = F.col("event_type") == "ItemAddedEvent"
     level1 = live.groupBy("aggregate_id", is_item.alias("is_item"), F.when(is_item, F.col("product_id")).alias("pid")).agg(
         F.first("c").alias("c"),

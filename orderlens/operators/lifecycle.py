@@ -290,11 +290,14 @@ class RetailRules(_OrderFold):
 
 
 def fold_commands(commands: DataFrame, rules: type[_OrderFold]) -> DataFrame:
-    """Fold each order's distinct commands in seq order under ``rules``."""
-    cmds = commands.dropDuplicates(["order_id", "seq"]).select(
+    """Fold each order's distinct commands in seq order under ``rules``.
+
+    Commands are spread once by order; dropping copies and the fold both use that.
+    """
+    cmds = commands.select(
         "order_id", "seq", "command", "product_id", "product_name", "quantity",
         "unit_price", "currency", "amount",
-    )
+    ).repartition("order_id").dropDuplicates(["order_id", "seq"])
     return sorted_fold(cmds, ["order_id"], ["seq"], rules, FOLD_SCHEMA)
 
 

@@ -86,13 +86,18 @@ def line_subtotals(lines: DataFrame) -> DataFrame:
     )
 
 
-def order_totals(orders: DataFrame, lines: DataFrame, tax_rate: str = TAX_RATE) -> DataFrame:
+def order_totals(
+    orders: DataFrame, lines: DataFrame, tax_rate: str = TAX_RATE, stored: Sequence[str] = ()
+) -> DataFrame:
     """Recompute subtotal, tax and total per order from merged lines and stored discount.
 
     Tax is taken on the subtotal before discount; each figure is rounded half-up once.
+    The order's own columns named in ``stored`` follow as ``stored_<name>``.
     """
     sums = line_subtotals(lines)
-    heads = latest_orders(orders, ["discount"]).select("order_id", "discount")
+    heads = latest_orders(orders, ["discount", *stored]).select(
+        "order_id", "discount", *[F.col(name).alias(f"stored_{name}") for name in stored]
+    )
     joined = heads.join(sums, "order_id", "left")
     sub = F.coalesce(F.col("subtotal_raw"), F.lit(0).cast("decimal(38,2)"))
     disc = F.coalesce(F.col("discount"), F.lit(0).cast("decimal(18,2)"))
@@ -104,28 +109,21 @@ def order_totals(orders: DataFrame, lines: DataFrame, tax_rate: str = TAX_RATE)
         disc.alias("discount"),
         round_money(sub + tax - disc).alias("total"),
         F.coalesce(F.col("lines"), F.lit(0)).alias("lines"),
+        *[f"stored_{name}" for name in stored],
     )
 
 
 def reconcile_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders whose stored money columns disagree with the recomputed ones."""
-    computed = order_totals(orders, lines)
-    stored = latest_orders(orders, ["subtotal", "tax"]).select(
-        "order_id",
-        F.col("subtotal").alias("s_subtotal"),
-        F.col("tax").alias("s_tax"),
-        F.col("total").alias("s_total"),
-    )
-    j = stored.join(computed, "order_id")
+    money = ["subtotal", "tax", "total"]
+    j = order_totals(orders, lines, stored=money).filter(F.col("order_id").isNotNull())
     checks = [
-        F.when(~F.col("s_subtotal").eqNullSafe(F.col("subtotal")), F.lit("subtotal")),
-        F.when(~F.col("s_tax").eqNullSafe(F.col("tax")), F.lit("tax")),
-        F.when(~F.col("s_total").eqNullSafe(F.col("total")), F.lit("total")),
+        *[F.when(~F.col(f"stored_{name}").eqNullSafe(F.col(name)), F.lit(name)) for name in money],
         F.when(F.col("discount") > F.col("subtotal"), F.lit("discount")),
     ]
     out = j.select(
         "order_id",
-        F.col("s_total").alias("stored_total"),
+        "stored_total",
         F.col("total").alias("computed_total"),
         F.array_compact(F.array(*checks)).alias("mismatch"),
     )

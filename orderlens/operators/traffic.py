@@ -39,12 +39,22 @@ def tumbling_quota_report(requests: DataFrame, service_limit: int = 100, ip_limi
 
 
 def sliding_quota_report(requests: DataFrame, limit: int = 100) -> DataFrame:
-    """Requests per 60-second window sliding by 15 seconds, per service and overall."""
-    keyed = requests.select(
-        F.explode(F.array(F.col("service"), F.lit("all"))).alias("key"),
-        F.window("ts", "60 seconds", "15 seconds").start.alias("window_start"),
+    """Requests per 60-second window sliding by 15 seconds, per service and overall.
+
+    Requests are counted once per service and 15-second slot; a window is the sum of four slots.
+    """
+    slots = requests.groupBy("service", F.window("ts", "15 seconds").start.alias("slot")).agg(F.count(F.lit(1)).alias("slot_requests"))
+    back = F.array(*[F.expr(f"INTERVAL {15 * k} SECONDS") for k in range(4)])
+    counts = (
+        slots.select("service", "slot", "slot_requests", F.explode(back).alias("back"))
+        .select(
+            F.explode(F.array(F.col("service"), F.lit("all"))).alias("key"),
+            (F.col("slot") - F.col("back")).alias("window_start"),
+            "slot_requests",
+        )
+        .groupBy("key", "window_start")
+        .agg(F.sum("slot_requests").alias("requests"))
     )
-    counts = keyed.groupBy("key", "window_start").agg(F.count(F.lit(1)).alias("requests"))
     return _report(counts, F.lit(limit)).select("key", "window_start", "requests", "excess")
 
 
