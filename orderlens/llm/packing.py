@@ -19,6 +19,7 @@ from string import punctuation
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,11 +53,25 @@ class WordTokenizer:
         self._mark = mark.content
         self._known: dict[str, bytes] = {"": b""}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; null counts as empty.
+
+        Arrow splits the texts, finds the distinct words and lays their ids end to end, so
+        only distinct words become Python objects.
+        """
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        each = words.flatten().dictionary_encode()
+        distinct = each.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(set(distinct).difference(self._known))
+        coded = pa.array([self._known[word] for word in distinct], pa.large_binary()).take(each.indices)
+        _, starts, data = coded.buffers()
+        bounds = np.frombuffer(starts, np.int64)[np.asarray(words.offsets)].tolist()
+        ids = data.to_pybytes() if data else b""
         if len(self._known) > REMEMBERED_WORDS:
             self._known = {"": b""}
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set(chain.from_iterable(words)).difference(self._known)
+        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+
+    def _learn(self, new: set[str]) -> None:
         parts = {word: _word_and_punctuation(word) for word in new}
         new = set(chain.from_iterable(parts.values())).difference(self._known)
         alone = {word for word in new if self._mark in word}
@@ -72,7 +87,6 @@ class WordTokenizer:
                 start = end + 4
         for word, (bare, after) in parts.items():
             self._known[word] = self._known[bare] + self._known[after]
-        return [b"".join(map(self._known.__getitem__, each)) for each in words]
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -107,7 +121,7 @@ def tokenize_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_T
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                coded = tokenizer.encode([text or "" for text in part.column(1).to_pylist()])
+                coded = tokenizer.encode(part.column(1))
                 rows = [
                     (doc, number, number * capacity, ids[i : i + step])
                     for doc, text in zip(part.column(0).to_pylist(), coded)
