@@ -11,6 +11,7 @@ combination found once is used as often as the counts allow.
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -20,6 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +33,6 @@ SEPARATOR = (0).to_bytes(4, "little")
 REMEMBERED_WORDS = 500_000
 # New words that are encoded at once.
 LINE_WORDS = 256
-# Pieces that are numbered together, about; more pieces make more groups.
-GROUP_PIECES = 50_000
 
 
 class WordTokenizer:
@@ -107,17 +107,19 @@ def shared_tokenizer(definition: str) -> WordTokenizer:
 
 
 def tokenize_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The pieces of every document: ``doc_id, piece, start, length, ids``.
+    """The pieces of every document: ``doc_id, piece, start, length, ids, task, place``.
 
     A document is its tokens and one closing 0; null text counts as empty, so it is that 0
     alone.  Only documents longer than a sequence are cut.  ``definition`` is the
-    tokenizer's JSON text.
+    tokenizer's JSON text.  ``ids`` are little-endian 32-bit integers.  ``place`` counts the
+    earlier pieces of that length that the same ``task`` made.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = shared_tokenizer(shared.value)
         step = 4 * capacity
+        task, made = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -129,19 +131,25 @@ def tokenize_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_T
                     for number, i in enumerate(range(0, len(ids), step))
                 ]
                 doc, number, start, ids = zip(*rows)
+                lengths, places = [len(x) // 4 for x in ids], []
+                for length in lengths:
+                    places.append(made[length])
+                    made[length] += 1
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(doc, pa.int64()),
                         pa.array(number, pa.int32()),
                         pa.array(start, pa.int64()),
-                        pa.array([len(x) // 4 for x in ids], pa.int64()),
+                        pa.array(lengths, pa.int64()),
                         pa.array(ids, pa.binary()),
+                        pa.array([task] * len(ids), pa.int32()),
+                        pa.array(places, pa.int64()),
                     ],
-                    names=["doc_id", "piece", "start", "length", "ids"],
+                    names=["doc_id", "piece", "start", "length", "ids", "task", "place"],
                 )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        pieces, "doc_id long, piece int, start long, length long, ids binary"
+        pieces, "doc_id long, piece int, start long, length long, ids binary, task int, place long"
     )
 
 
@@ -197,54 +205,42 @@ def packing_plan(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> pd.
     return pd.DataFrame(rows, columns=["length", "first_rank", "first_sequence", "copies", "offset"])
 
 
-def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and ``length``.
+def place_pieces(spark: SparkSession, pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Replace ``task`` and ``place`` of pieces by their ``sequence_id`` and ``offset``.
 
-    ``pieces`` is read twice and should be a stored table.  Pieces of one length are ranked
-    in groups, whose sizes give every group its first rank; so a length that most pieces
-    share is spread over many tasks.  Repeated rows are pieces of their own.
+    ``pieces`` is read twice and must be a stored table.  The number of pieces of a length
+    in each task gives every task its first rank, so the ids themselves are never shuffled
+    or sorted.  Repeated rows are pieces of their own.
     """
-    counted = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
+    made = materialize(spark, pieces.groupBy("length", "task").count(), "piece_counts")
+    counted = {row["length"]: row["count"] for row in made.groupBy("length").agg(F.sum("count").alias("count")).collect()}
     plan = packing_plan(counted, capacity)
-    groups = -(-sum(counted.values()) // GROUP_PIECES) * 16
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    earlier = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        grouped.groupBy("length", "_group")
-        .count()
-        .select("length", "_group", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_first"))
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = materialize(
+        spark, made.select("length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_first")), "first_ranks"
     )
-    ranked = (
-        grouped.withColumn("_place", F.row_number().over(Window.partitionBy("length", "_group").orderBy("doc_id", "piece")))
-        .join(starts, ["length", "_group"])
-        .withColumn("_rank", F.col("_first") + F.col("_place") - 1)
-        .drop("_group", "_place", "_first")
-    )
-    by_length = {length: rows.reset_index(drop=True) for length, rows in plan.groupby("length")}
-    shared = pieces.sparkSession.sparkContext.broadcast(by_length)
+    ranked = pieces.join(starts, ["length", "task"]).withColumn("_rank", F.col("_first") + F.col("place"))
+    plan = plan.sort_values(["length", "first_rank"])
+    shared = spark.sparkContext.broadcast({name: plan[name].to_numpy("int64") for name in plan})
 
     @F.pandas_udf("sequence_id long, offset long")
     def slot(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        out = pd.DataFrame({"sequence_id": 0, "offset": 0}, index=length.index, dtype="int64")
-        for each, ranks in rank.groupby(length):
-            rows = shared.value[each]
-            run = rows.iloc[rows["first_rank"].searchsorted(ranks, side="right") - 1]
-            within = ranks.to_numpy() - run["first_rank"].to_numpy()
-            copies = run["copies"].to_numpy()
-            out.loc[ranks.index, "sequence_id"] = run["first_sequence"].to_numpy() + within // copies
-            out.loc[ranks.index, "offset"] = run["offset"].to_numpy() + within % copies * each
-        return out
-
-    return (
-        ranked.withColumn("_slot", slot("length", "_rank"))
-        .withColumns({"sequence_id": F.col("_slot.sequence_id"), "offset": F.col("_slot.offset")})
-        .drop("_slot", "_rank")
+        rows, length, rank = shared.value, length.to_numpy(), rank.to_numpy()
+        # Length and rank in one number, so that one search finds the rows of all pieces.
+        at = np.searchsorted((rows["length"] << 44) + rows["first_rank"], (length << 44) + rank, side="right") - 1
+        within, copies = rank - rows["first_rank"][at], rows["copies"][at]
+        return pd.DataFrame(
+            {"sequence_id": rows["first_sequence"][at] + within // copies, "offset": rows["offset"][at] + within % copies * length}
+        )
+
+    return ranked.withColumn("_slot", slot("length", "_rank")).select(
+        *[name for name in pieces.columns if name not in ("task", "place")], "_slot.sequence_id", "_slot.offset"
     )
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Every piece of every document with its place in a sequence and a checksum of its ids."""
-    pieces = tokenize_pieces(docs, definition, capacity).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
-    )
-    return place_pieces(materialize(spark, pieces, "pieces"), capacity)
+    """Every piece of every document with its token ids and its place in a sequence.
+
+    A sequence is the ``ids`` of its pieces in the order of ``offset``.
+    """
+    return place_pieces(spark, materialize(spark, tokenize_pieces(docs, definition, capacity), "pieces"), capacity)

@@ -66,8 +66,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return packing.pack_documents(spark, read(spark, tables_dir, "documents"), tokenizer_definition())
+    """All documents packed into sequences of 2048 tokens, with a checksum of each piece's ids."""
+    packed = packing.pack_documents(spark, read(spark, tables_dir, "documents"), tokenizer_definition())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.llm import minhash, mixing, packing, personal_data, quality, secrets
-from orderlens.llm.queries import tokenizer_definition
+from orderlens.llm.queries import packed_sequences, tokenizer_definition
 
 DOCS = "doc_id long, text string, source string, lang string, n_chars long, quality int, label string"
 
@@ -74,8 +74,8 @@ def test_packing_covers_every_token_once(spark):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
         for piece, start in enumerate(range(0, len(ids), 2048)):
             part = ids[start : start + 2048]
-            expected.append((doc_id, piece, start, len(part), zlib.crc32(struct.pack(f"<{len(part)}I", *part))))
-    assert sorted((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in rows) == sorted(expected)
+            expected.append((doc_id, piece, start, len(part), struct.pack(f"<{len(part)}I", *part)))
+    assert sorted((r.doc_id, r.piece, r.start, r.length, bytes(r.ids)) for r in rows) == sorted(expected)
     sequences = {}
     for row in rows:
         sequences.setdefault(row.sequence_id, []).append((row.offset, row.length))
@@ -89,6 +89,12 @@ def test_packing_covers_every_token_once(spark):
     assert packing.pack_documents(spark, docs.where("false"), definition).count() == 0
 
 
+def test_packed_sequences_have_checksums_of_their_ids(spark, sf001):
+    rows = packed_sequences(spark, sf001).where("doc_id < 20").collect()
+    packed = packing.pack_documents(spark, spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("doc_id < 20"), tokenizer_definition())
+    assert sorted((r.doc_id, r.piece, r.ids_crc32) for r in rows) == sorted((r.doc_id, r.piece, zlib.crc32(r.ids)) for r in packed.collect())
+
+
 @pytest.mark.parametrize("counts", [{5: 1}, {3: 4, 4: 2, 9: 1}, {10: 3, 1: 2}, {7: 5, 2: 9, 6: 1}])
 def test_fullest_combination_is_the_fullest(counts):
     chosen = packing.fullest_combination(counts, 10)
