@@ -20,6 +20,9 @@ from orderlens.llm.queries import read, tokenizer_definition
 from orderlens.sources.sinks import materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# Documents that share this many hundredths of their shingles are near-duplicates.  Of pairs
+# just at it, 64 bands miss one in a hundred thousand.
+NEAR_PERCENT, NEAR_BANDS = 80, 64
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows that repeat a ``doc_id`` are one document; rows without one are told apart by text.
     """
-    groups = minhash.near_duplicates(spark, docs)
+    groups = minhash.near_duplicates(spark, docs, NEAR_PERCENT, NEAR_BANDS)
     dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
     unnamed = F.when(F.col("doc_id").isNull(), F.sha2("text", 256))
     kept = docs.select(COLUMNS).join(dropped, "doc_id", "left_anti")

@@ -24,9 +24,10 @@ from orderlens.sources.sinks import materialize
 
 SHINGLE_WORDS = 5
 UNIVERSE = 1 << 20
-# A pair at a similarity of 0.85 shares a band with probability 1 - (1 - 0.85^8)^32 = 0.99996.
+# A pair at a similarity of 0.85 shares a band with probability 1 - (1 - 0.85^8)^32 = 0.99996;
+# lower similarities need more bands, of which the coordinates allow 64.
 BANDS, ROWS = 32, 8
-# More coordinates than the bands use, so that agreement tells similarity to about 0.016.
+# More coordinates than these bands use, so that agreement tells similarity to about 0.016.
 COORDINATES = 512
 # Pairs whose agreement is this many standard deviations below the threshold are not looked
 # at further; of linked pairs exactly at the threshold, one in a thousand falls below.
@@ -80,7 +81,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _close_pairs(rows: pd.DataFrame, least: float, nearest_only: bool) -> pd.DataFrame:
+def _close_pairs(rows: pd.DataFrame, least: float, nearest_only: bool, bands: int) -> pd.DataFrame:
     """Pairs of close signatures and different parts within each group of sorted rows.
 
     Every row is compared with the ones after it, all rows at once for each distance.  Of
@@ -100,8 +101,8 @@ def _close_pairs(rows: pd.DataFrame, least: float, nearest_only: bool) -> pd.Dat
             same = marks[x] == marks[x + distance]
             agreed = same.sum(axis=1)
             near = agreed >= least * COORDINATES
-            x, agreed, same = x[near], agreed[near], same[near, : BANDS * ROWS]
-            first = same.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == band[x]
+            x, agreed, same = x[near], agreed[near], same[near, : bands * ROWS]
+            first = same.reshape(-1, bands, ROWS).all(axis=2).argmax(axis=1) == band[x]
             found.append((ids[x[first]], ids[x[first] + distance], agreed[first]))
     left, right, agreed = (np.concatenate([pair[k] for pair in found] or [np.empty(0, np.int64)]) for k in range(3))
     pairs = pd.DataFrame({"a": np.minimum(left, right), "b": np.maximum(left, right), "agreed": agreed}).query("a < b")
@@ -113,7 +114,7 @@ def _close_pairs(rows: pd.DataFrame, least: float, nearest_only: bool) -> pd.Dat
 GROUP = ["band", "key", "low", "high"]
 
 
-def candidate_pairs(signed: DataFrame, threshold: float, nearest_only: bool = False) -> DataFrame:
+def candidate_pairs(signed: DataFrame, threshold: float, nearest_only: bool = False, bands: int = BANDS) -> DataFrame:
     """Pairs ``a < b`` of ids that share a band and whose signatures are close.
 
     ``signed`` has ``doc_id``, ``signature`` and ``part``; ids of one part are not paired.  With
@@ -126,7 +127,7 @@ def candidate_pairs(signed: DataFrame, threshold: float, nearest_only: bool = Fa
     least = threshold - MARGIN * (threshold * (1 - threshold) / COORDINATES) ** 0.5
     bucket = Window.partitionBy("band", "key")
     cut = F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.struct(b.alias("band"), F.substring("signature", b * ROWS + 1, F.lit(ROWS)).alias("key"))
+        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.struct(b.alias("band"), F.substring("signature", b * ROWS + 1, F.lit(ROWS)).alias("key"))
     )
     shared = (
         signed.select("doc_id", "part", F.inline(cut))
@@ -149,9 +150,9 @@ def candidate_pairs(signed: DataFrame, threshold: float, nearest_only: bool = Fa
             rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
             ending = (rows[GROUP] == rows[GROUP].iloc[-1]).all(axis=1)  # its group may go on in the next batch
             held = rows[ending].reset_index(drop=True)
-            yield _close_pairs(rows[~ending].reset_index(drop=True), least, nearest_only)
+            yield _close_pairs(rows[~ending].reset_index(drop=True), least, nearest_only, bands)
         if held is not None:
-            yield _close_pairs(held, least, nearest_only)
+            yield _close_pairs(held, least, nearest_only, bands)
 
     return placed.mapInPandas(compare, "a long, b long")
 
@@ -188,7 +189,7 @@ def confirm_pairs(spark: SparkSession, docs: DataFrame, pairs: DataFrame, percen
     )
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85) -> DataFrame:
+def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85, bands: int = BANDS) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over pairs with a similarity of at
@@ -207,7 +208,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
     marks = distinct.select(F.col("first_id").alias("doc_id"), "signature")
 
     def links(parted: DataFrame, nearest_only: bool) -> DataFrame:
-        pairs = materialize(spark, candidate_pairs(parted, percent / 100, nearest_only), "pairs")
+        pairs = materialize(spark, candidate_pairs(parted, percent / 100, nearest_only, bands), "pairs")
         return materialize(spark, confirm_pairs(spark, docs, pairs, percent), "links")
 
     # In a large group of near copies almost all pairs are close.  Links to the closest
