@@ -26,6 +26,8 @@ INLINE = set(
     "strike strong sub sup time tt u var wbr".split()
 )
 UNSEEN = set("script style noscript template head title textarea select option svg math iframe object canvas audio video datalist".split())
+# Elements that can stand in a head; any other ends it, as its end tag may be left out.
+IN_HEAD = set("head html base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # A start tag of the key closes an open element of the values.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
@@ -97,8 +99,10 @@ class PageParser(HTMLParser):
         return j  # line numbers are not needed
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if self._unseen == ["head"] and tag not in IN_HEAD:
+            self._unseen.clear()
         if self._unseen:
-            if tag == self._unseen[-1]:
+            if tag == self._unseen[-1] or (self._unseen == ["head"] and tag in UNSEEN):
                 self._unseen.append(tag)
             return
         if tag in UNSEEN:
@@ -138,6 +142,8 @@ class PageParser(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self._unseen == ["head"] and data.strip():
+            self._unseen.clear()
         if not self._unseen:
             element, size = self.elements[self._open[-1]], len(data.strip())
             element.length += size

@@ -21,6 +21,15 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert main_text.extract("<article><p>" + "long text. " * 100_000, model).count("long") == 100_000
 
 
+def test_main_text_of_pages_whose_head_is_left_open():
+    model = main_text.train()
+    head = "<html><head><meta charset='utf-8'><title>T</title><noscript><iframe src='/x'></iframe></noscript><script>var a = 1;</script>\n"
+    article = "<article><h1>Mills</h1><p>The mill stood by the river.</p></article>"
+    for between in ("<body>", "", "</head><body>"):
+        assert main_text.extract(head + between + article, model) == "Mills The mill stood by the river."
+    assert main_text.extract("<head><title>T</title>only words", model) == "only words"
+
+
 def test_main_text_of_a_column_keeps_nulls_as_empty(spark):
     pages = spark.createDataFrame([(1, None), (2, "<article><p>Here it is.</p></article>")], "id int, html string")
     rows = pages.select("id", main_text.main_text(pages.html, main_text.train()).alias("text")).collect()
