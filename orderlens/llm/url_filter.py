@@ -21,7 +21,7 @@ from orderlens.sources.sinks import materialize
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = ["n_chars", "depth", "path_chars", "host_parts", "host_hyphens", "digit_share", "entropy", "n_parameters", "suffix_blocked"]
 
-# Most labelled addresses the trees are trained on, chosen by hash over the whole table.
+# Most distinct labelled addresses the trees are trained on, chosen by hash over the whole table.
 TRAINING_ROWS = 20_000
 TREES = 12
 
@@ -98,6 +98,17 @@ def with_features(pages: DataFrame, url: str = "url") -> DataFrame:
     )
 
 
+def training_rows(labelled: DataFrame, url: str = "url") -> DataFrame:
+    """The labelled addresses to learn from; copies of an address count once."""
+    return labelled.distinct().orderBy(F.xxhash64(url, F.lit(1)), url).limit(TRAINING_ROWS)
+
+
+def suffix_counts(labelled: DataFrame) -> DataFrame:
+    """``n_blocked`` and ``n_labelled`` of every host ending, over all labelled addresses."""
+    suffix = F.substring_index("host", ".", -1).alias("suffix")
+    return labelled.groupBy(suffix).agg(F.sum("blocked").alias("n_blocked"), F.count(F.lit(1)).alias("n_labelled"))
+
+
 def judge_urls(spark: SparkSession, pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``.
 
@@ -109,20 +120,17 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: list[Rule], url: st
     labelled = ruled.filter("_rule IS NOT NULL").select(
         url, "host", "path", (F.col("_rule.verdict") == "block").cast("double").alias("blocked")
     )
-    sample = materialize(spark, labelled.orderBy(F.xxhash64(url, F.lit(1)), url).limit(TRAINING_ROWS).coalesce(1), "labelled_urls")
-    mean = F.avg("blocked")
-    base = sample.agg(mean.alias("share")).first()["share"]
+    counted = materialize(spark, suffix_counts(labelled), "suffix_counts")
+    base = counted.agg((F.sum("n_blocked") / F.sum("n_labelled")).alias("share")).first()["share"]
     named = ruled.withColumn("rule", F.col("_rule.name"))
     if base is None or base in (0.0, 1.0):
         return named.withColumn("verdict", F.coalesce("_rule.verdict", F.lit("block" if base else "allow"))).drop("_rule")
 
-    # At most one row per labelled example, so this side is small by construction.
-    suffixes = (
-        with_features(sample, url).groupBy("suffix").agg(((F.sum("blocked") + base) / (F.count(F.lit(1)) + 1)).alias("suffix_blocked"))
-    )
+    sample = materialize(spark, training_rows(labelled, url).coalesce(1), "labelled_urls")
+    suffixes = counted.select("suffix", ((F.col("n_blocked") + base) / (F.col("n_labelled") + 1)).alias("suffix_blocked"))
 
     def featured(rows: DataFrame) -> DataFrame:
-        joined = with_features(rows, url).join(F.broadcast(suffixes), "suffix", "left").fillna(base, ["suffix_blocked"])
+        joined = with_features(rows, url).join(suffixes, "suffix", "left").fillna(base, ["suffix_blocked"])
         return VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(joined)
 
     trees = GBTClassifier(featuresCol="_features", labelCol="blocked", maxIter=TREES, maxDepth=4, seed=1, checkpointInterval=-1)

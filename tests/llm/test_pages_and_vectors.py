@@ -97,3 +97,16 @@ def test_url_rules_win_over_the_model(spark):
     assert {r.verdict for r in found.values()} <= {"allow", "block"} and len(found) == 64
     unruled = url_filter.judge_urls(spark, pages, [])
     assert {r.verdict for r in unruled.collect()} == {"allow"}
+
+
+def test_url_endings_are_counted_on_all_rows_and_copies_train_once(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "TRAINING_ROWS", 3)
+    rows = [("http://a.net/", "a.net", "/", 1.0)] * 50 + [(f"http://b.org/fr/{i}", "b.org", f"/fr/{i}", 0.0) for i in range(2)]
+    labelled = spark.createDataFrame(rows, "url string, host string, path string, blocked double")
+    assert url_filter.training_rows(labelled).count() == len({r[0] for r in rows})
+    assert sorted(map(tuple, url_filter.suffix_counts(labelled).collect())) == [("net", 50.0, 50), ("org", 0.0, 2)]
+    # The only training row has one label, but the table has both.
+    monkeypatch.setattr(url_filter, "TRAINING_ROWS", 1)
+    pages = labelled.select("url").union(spark.createDataFrame([("http://c.com/en/",)], "url string"))
+    judged = url_filter.judge_urls(spark, pages, url_filter.STANDARD_RULES).collect()
+    assert len(judged) == 53 and {r.verdict for r in judged} == {"allow", "block"}
