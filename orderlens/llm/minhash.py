@@ -30,8 +30,8 @@ BANDS, ROWS = 32, 8
 # More coordinates than these bands use, so that agreement tells similarity to about 0.016.
 COORDINATES = 512
 # Pairs whose agreement is this many standard deviations below the threshold are not looked
-# at further; of linked pairs exactly at the threshold, one in a thousand falls below.
-MARGIN = 3.1
+# at further; of linked pairs exactly at the threshold, one in a hundred thousand falls below.
+MARGIN = 4.5
 # Members of a bucket that are compared in one group.
 BLOCK = 1024
 # Ids that may be sent to every task, about 64 MB; more are joined by a shuffle.
