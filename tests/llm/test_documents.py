@@ -164,6 +164,7 @@ def test_mix_meets_targets(spark):
         assert own[0].target == pytest.approx(target[source]) and own[0].source_size == total[source]
         assert sum(r.taken for r in own) == pytest.approx(target[source], abs=1)
         assert all(0 <= r.taken <= 2 * r.size for r in own)
+        assert all((r.taken >= r.size) == (r.finish_time <= 1) for r in own if r.size)
     assert sorted(map(str, mixed)) == sorted(map(str, mixing.mix_sources(docs, "size").collect()))
     assert mixing.mix_sources(docs.where("false"), "size").count() == 0
     assert {r.taken for r in mixing.mix_sources(docs.withColumn("size", F.lit(0).cast("long")), "size").collect()} == {0}
