@@ -1,8 +1,8 @@
-"""Credentials in texts, judged by how many owners hold them.
+"""Credentials in texts, judged by how many owners and repositories hold them.
 
 Patterns find candidate secrets.  Their hashes are counted over the whole corpus: a value
-that appears with many owners is an example everybody copied from the same manual, one
-that a single owner holds and that looks random is probably live.  Values that match a
+that appears with many owners, or in many repositories of a few, is an example copied from
+the same manual; one that a single owner holds and that looks random is probably live.  Values that match a
 known pattern are always reported; provider-shaped keys, private-key blocks and long random
 strings are reported only when they are live-looking by that count.
 """
@@ -30,6 +30,8 @@ RANDOM = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}+"
 
 # A value held by more owners than this is a copied example.
 MOST_OWNERS = 2
+# So is one in more repositories than this, whoever owns them.
+MOST_REPOSITORIES = 9
 LEAST_DISTINCT_CHARS = 8
 PLACEHOLDER = r"(?i)example|sample|changeme|placeholder|your|dummy|xxxx|1234567"
 
@@ -112,6 +114,7 @@ def find_secrets(spark: SparkSession, docs: DataFrame, owner: str, repository: s
     value = secret_value(F.col("span"))
     live = (
         (F.col("owners") <= MOST_OWNERS)
+        & (F.col("repositories") <= MOST_REPOSITORIES)
         & (F.size(F.array_distinct(F.split(value, ""))) >= LEAST_DISTINCT_CHARS)
         & ~value.rlike(PLACEHOLDER)
     )
