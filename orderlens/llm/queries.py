@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import (
     embedding_duplicates,
+    importance,
+    line_index,
     main_text,
     minhash,
     mixing,
@@ -93,3 +95,14 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's address, blocked or allowed."""
     pages = read(spark, tables_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(spark, pages, url_filter.STANDARD_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and dropped lines of every document, with a checksum of what stays."""
+    cleaned = line_index.drop_repeated_lines(spark, read(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark texts; all are scored."""
+    return importance.resample(spark, read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
