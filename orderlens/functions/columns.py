@@ -34,6 +34,24 @@ def round_money(col: Column) -> Column:
     return F.round(col, 2).cast(MONEY)
 
 
+def cents(amount: Column) -> Column:
+    """An amount of money as a whole number of cents."""
+    return (amount * 100).cast("decimal(28,0)")
+
+
+def from_cents(amount: Column) -> Column:
+    return (amount.cast("decimal(20,0)") / 100).cast(MONEY)
+
+
+def scaled(amount: Column, part: Column, whole: Column) -> Column:
+    """The whole number nearest to ``amount * part / whole``, halves away from zero; null if ``whole`` is 0.
+
+    All are whole numbers, ``part`` not negative.  Nothing is rounded before the one division.
+    """
+    up = F.abs(amount).cast("decimal(28,0)") * part * 2 + whole
+    return F.signum(amount).cast("int") * F.call_function("div", up, F.nullif(whole, F.lit(0)) * 2)
+
+
 def money(value) -> Column:
     """A decimal(18,2) literal."""
     return F.lit(value).cast(MONEY)

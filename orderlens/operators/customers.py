@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import age_in_years, full_name
-from orderlens.operators.orders import distinct_lines, latest_orders, recent_orders_per_customer
+from orderlens.operators.orders import distinct_lines, recent_orders_per_customer
 
 
 def active_customers(shoppers: DataFrame) -> DataFrame:
@@ -88,8 +88,7 @@ def customers_with_orders(shoppers: DataFrame, orders: DataFrame, lines: DataFra
         ).alias("_items")
     )
     item_type = "array<struct<product_id:bigint,quantity:int,unit_price:decimal(18,2)>>"
-    heads = latest_orders(orders.select("order_id", "customer_id", "status", "total", "updated_at"))
-    per_order = heads.join(items, "order_id", "left").select(
+    per_order = orders.join(items, "order_id", "left").select(
         "customer_id",
         F.struct(
             "order_id",
@@ -144,7 +143,7 @@ def customer_360(
         ).alias("_a")
     )
     ranked = recent_orders_per_customer(orders, k)
-    heads = latest_orders(orders.select("order_id", "total", "updated_at")).select("order_id", "total")
+    heads = orders.select("order_id", "total")
     counts = distinct_lines(lines, []).groupBy("order_id").agg(F.count(F.lit(1)).alias("item_count"))
     summaries = (
         ranked.join(heads, "order_id", "left")

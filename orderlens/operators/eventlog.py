@@ -282,6 +282,34 @@ def replay_orders(events: DataFrame) -> DataFrame:
     )
 
 
+def order_cycle_times(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per month of creation: how many orders get confirmed, shipped and cancelled, and how fast.
+
+    Hours run between the first events of each kind; orders that have both count, also when
+    the later one is recorded first.  Percentiles are values of such orders, at most
+    ``1 / accuracy`` of all ranks away from the exact one, from sketches that merge, so no
+    month is sorted.  Takes events with or without their copies.
+    """
+    def first(event_type: str) -> Column:
+        return F.min(F.when(F.col("event_type") == event_type, F.col("occurred_at")))
+
+    orders = events.groupBy("aggregate_id").agg(
+        first("OrderCreatedEvent").alias("created"),
+        first("OrderConfirmedEvent").alias("confirmed"),
+        first("OrderShippedEvent").alias("shipped"),
+        first("OrderCancelledEvent").alias("cancelled"),
+    ).where("created IS NOT NULL")
+    hours = {name: (F.unix_micros(name) - F.unix_micros("created")) / 3_600_000_000 for name in ("confirmed", "shipped")}
+    months = orders.groupBy(F.to_date(F.date_trunc("month", "created")).alias("month")).agg(
+        *[F.count(name).alias(name) for name in ("created", "confirmed", "shipped", "cancelled")],
+        *[F.percentile_approx(value, [0.5, 0.9], accuracy).alias(f"_{name}") for name, value in hours.items()],
+    )
+    return months.select(
+        "month", "created", "confirmed", "shipped", "cancelled",
+        *[F.get(f"_{name}", F.lit(i)).alias(f"{short}_{p}") for name, short in (("confirmed", "confirm"), ("shipped", "ship")) for i, p in enumerate(("p50", "p90"))],
+    )
+
+
 VIEW_ITEM_TYPE = (
     "array<struct<product_id:string,product_name:string,unit_price:decimal(18,2),"
     "quantity:int,total_price:decimal(18,2)>>"

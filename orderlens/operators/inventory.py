@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.fold import FoldSpec, sorted_fold
 from orderlens.functions.frames import previous_in_order
-from orderlens.operators.orders import distinct_lines, latest_orders
+from orderlens.operators.orders import distinct_lines
+from orderlens.sources.sinks import materialize
 
 LOW_STOCK_LIMIT = 10
+# Movements of one product that are folded in one task; busier products are cut into slices.
+SLICE_MOVEMENTS = 500_000
+# Ranges of starting balances after which a slice's effect is continued in a new row.
+RANGES = 2000
 
 
 def stock_movements(products: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -18,7 +24,7 @@ def stock_movements(products: DataFrame, lines: DataFrame, orders: DataFrame) ->
     Lines of orders that are not Cancelled decrease stock at the order date; lines of
     Refunded orders come back as an increase at the delivery date (or order date).
     """
-    heads = latest_orders(orders.select("order_id", "status", "order_date", "delivered_date", "updated_at", "total"))
+    heads = orders.select("order_id", "status", "order_date", "delivered_date")
     dl = distinct_lines(lines, ["product_id", "quantity"], by=None)
     moved = dl.join(heads.filter(~F.col("status").eqNullSafe("Cancelled")), "order_id")
     dec = moved.select(
@@ -58,19 +64,85 @@ class _Ledger(FoldSpec):
         }]
 
 
+class _SliceEffect(FoldSpec):
+    """What a slice of movements does to any starting balance.
+
+    Starting balances fall into ranges that have all had the same movements accepted, and so
+    changed by the same amount.  A decrease splits a range in which it is accepted from some
+    balance on.  When ranges become many, a row is put out and the next one starts afresh, so
+    a slice's rows are to be applied one after another.
+    """
+
+    def start(self, row):
+        state = {key: row[key] for key in ("product_id", "slice", "opening")}
+        return state | {"part": 0, "from": np.array([-(2**62)]), "change": np.zeros(1, np.int64)}
+
+    def step(self, state, row):
+        quantity = row["quantity"]
+        if quantity is None or quantity <= 0:
+            return []
+        if row["direction"] == "increase":
+            state["change"] = state["change"] + quantity
+            return []
+        start, change = state["from"], state["change"]
+        least = quantity - change  # the starting balance from which on a range affords the decrease
+        split = np.flatnonzero((least > start) & (least < np.append(start[1:], 2**62)))
+        start, change = np.insert(start, split + 1, least[split]), np.insert(change, split + 1, change[split])
+        state["from"], state["change"] = start, np.where(start + change >= quantity, change - quantity, change)
+        return self.finish(state) if len(start) > RANGES else []
+
+    def finish(self, state):
+        row = {key: state[key] for key in ("product_id", "slice", "opening", "part")}
+        row |= {"from": state["from"].tolist(), "change": state["change"].tolist()}
+        state |= {"part": state["part"] + 1, "from": np.array([-(2**62)]), "change": np.zeros(1, np.int64)}
+        return [row]
+
+
+class _SliceStart(FoldSpec):
+    """The balance at which each slice starts, from the effects of the slices before it."""
+
+    def start(self, row):
+        return {"balance": row["opening"] or 0}
+
+    def step(self, state, row):
+        balance = state["balance"]
+        state["balance"] = balance + row["change"][int(np.searchsorted(row["from"], balance, "right")) - 1]
+        return [{"product_id": row["product_id"], "slice": row["slice"], "opening": balance}] if row["part"] == 0 else []
+
+
 def stock_ledger(products: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Balance after each movement; negative quantities and overdrafts are rejected.
 
     Not a prefix sum: a rejected decrease leaves the balance unchanged, so acceptance
     depends on earlier outcomes and the rows are folded in (time, line, direction) order.
+
+    A product with very many movements is cut into slices of time.  What a slice does to any
+    starting balance is found for all slices at once; going through these few effects in order
+    gives the balance at which each slice starts, and then all slices are folded at once.
     """
-    moves = stock_movements(products, lines, orders)
-    return sorted_fold(
-        moves,
-        ["product_id"],
-        ["at", "line_id", "_dir_rank"],
-        _Ledger,
-        "product_id bigint, line_id bigint, direction string, quantity int, accepted boolean, balance bigint",
+    moves, order = stock_movements(products, lines, orders), ["at", "line_id", "_dir_rank"]
+    ledger = "product_id bigint, line_id bigint, direction string, quantity int, accepted boolean, balance bigint"
+    busy = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > SLICE_MOVEMENTS).select("product_id")
+    if busy.isEmpty():
+        return sorted_fold(moves, ["product_id"], order, _Ledger, ledger)
+
+    spark = moves.sparkSession
+    cut = materialize(spark, moves.join(busy, "product_id", "left_semi"), "busy_products")
+    spans = cut.groupBy("product_id").agg(
+        F.min(F.unix_micros("at")).alias("_first"),
+        (F.max(F.unix_micros("at")) - F.min(F.unix_micros("at")) + 1).alias("_span"),
+        F.ceil(F.count(F.lit(1)) / SLICE_MOVEMENTS).alias("_slices"),
+    )
+    place = F.floor((F.unix_micros("at") - F.col("_first")) / F.col("_span") * F.col("_slices")).cast("int")
+    sliced = cut.join(spans, "product_id").withColumn("slice", place).select(*cut.columns, "slice")
+    key = ["product_id", "slice"]
+    effects = sorted_fold(
+        sliced, key, order, _SliceEffect, "product_id bigint, slice int, opening bigint, part int, `from` array<bigint>, change array<bigint>"
+    )
+    starts = sorted_fold(effects, ["product_id"], ["slice", "part"], _SliceStart, "product_id bigint, slice int, opening bigint")
+    continued = sliced.drop("opening").join(starts, key)
+    return sorted_fold(moves.join(busy, "product_id", "left_anti"), ["product_id"], order, _Ledger, ledger).unionByName(
+        sorted_fold(continued, key, order, _Ledger, ledger)
     )
 
 

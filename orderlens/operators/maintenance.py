@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.quality import customer_rules, failed_rules
+from orderlens.functions.columns import clean_email
+from orderlens.operators.quality import customer_rules, failed_rules, trim_sql
 
 
 def append_with_defaults(rows: DataFrame, defaults: dict, load_time: str) -> DataFrame:
@@ -121,6 +122,64 @@ def onboard_customers(existing: DataFrame, batch: DataFrame, as_of: str = "2026-
     return j.select("customer_id", outcome.alias("outcome"), F.when(outcome == "inserted", F.lit(True)).alias("is_active"))
 
 
+def merge_duplicate_customers(customers: DataFrame, orders: DataFrame, addresses: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Keep one of the customers that share an email and hand it the others' orders and addresses.
+
+    Emails are compared without case and outer white space; customers without a valid one
+    have no duplicates.  The earliest created customer of a group survives, unchanged.
+    Returns one row per customer and the next snapshots of the three tables.  The survivor
+    is chosen by an aggregate, and only merged customers are looked up in orders and
+    addresses, so nothing depends on how many share one email.
+    """
+    mail = clean_email(F.col("email"))
+    groups = (
+        customers.where(mail.isNotNull())
+        .groupBy(mail.alias("_mail"))
+        .agg(F.min(F.struct("created_at", "customer_id"))["customer_id"].alias("survivor_id"), F.count(F.lit(1)).alias("_holders"))
+        .where("_holders > 1")
+    )
+    moves = (
+        customers.select("customer_id", mail.alias("_mail")).join(groups, "_mail").where("customer_id <> survivor_id").select("customer_id", "survivor_id")
+    )
+
+    def moved(rows: DataFrame, name: str) -> DataFrame:
+        return rows.join(moves.select("customer_id"), "customer_id", "left_semi").groupBy("customer_id").agg(F.count(F.lit(1)).alias(name))
+
+    def handed_over(rows: DataFrame) -> DataFrame:
+        owner = F.coalesce("survivor_id", "customer_id").alias("customer_id")
+        return rows.join(moves, "customer_id", "left").select(*[owner if name == "customer_id" else name for name in rows.columns])
+
+    report = (
+        customers.select("customer_id")
+        .join(moves, "customer_id", "left")
+        .join(moved(orders, "orders_moved"), "customer_id", "left")
+        .join(moved(addresses, "addresses_moved"), "customer_id", "left")
+        .select(
+            "customer_id",
+            F.coalesce("survivor_id", "customer_id").alias("survivor_id"),
+            F.col("survivor_id").isNotNull().alias("merged"),
+            F.coalesce("orders_moved", F.lit(0)).alias("orders_moved"),
+            F.coalesce("addresses_moved", F.lit(0)).alias("addresses_moved"),
+        )
+    )
+    return report, {
+        "customers": customers.join(moves, "customer_id", "left_anti"),
+        "orders": handed_over(orders),
+        "addresses": handed_over(addresses),
+    }
+
+
+MERGE_DUPLICATE_CUSTOMERS_SQL = f"""
+WITH c AS (SELECT customer_id, created_at, lower({trim_sql('email')}) AS mail FROM shoppers),
+v AS (SELECT * FROM c WHERE regexp_full_match(mail, '[^@\\s\\x{{0B}}]+@[^@\\s\\x{{0B}}]+\\.[^@\\s\\x{{0B}}]+')),
+s AS (SELECT customer_id, first_value(customer_id) OVER (PARTITION BY mail ORDER BY created_at, customer_id) AS survivor_id FROM v)
+SELECT c.customer_id, coalesce(s.survivor_id, c.customer_id) AS survivor_id, coalesce(s.survivor_id <> c.customer_id, false) AS merged,
+       CASE WHEN s.survivor_id <> c.customer_id THEN (SELECT count(*) FROM shop_orders o WHERE o.customer_id = c.customer_id) ELSE 0 END AS orders_moved,
+       CASE WHEN s.survivor_id <> c.customer_id THEN (SELECT count(*) FROM addresses a WHERE a.customer_id = c.customer_id) ELSE 0 END AS addresses_moved
+FROM c LEFT JOIN s ON s.customer_id = c.customer_id
+"""
+
+
 FEED_SCHEMA = "array<struct<Id:string,Name:string,Price:decimal(18,2),Category:string>>"
 
 

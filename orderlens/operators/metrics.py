@@ -201,14 +201,19 @@ def cpu_utilisation(samples: DataFrame, window: str = "5 minutes") -> DataFrame:
 
 def gauge_snapshots(
     samples: DataFrame,
-    at: str,
+    at: str | None = None,
     metrics: Sequence[str] = ("http_server_active_requests", "node_load1", "node_memory_MemAvailable_bytes"),
     lookback: str = "5 minutes",
     scale: dict | None = None,
 ) -> DataFrame:
-    """Latest sample per series in (at - lookback, at], summed per metric and rescaled."""
+    """Latest sample per series in (at - lookback, at], summed per metric and rescaled.
+
+    Without ``at`` it is the time of the latest sample of all, found first so that the scan
+    can skip older ones.
+    """
     scale = scale or {"node_memory_MemAvailable_bytes": 1048576.0}
-    t = F.lit(at).cast("timestamp")
+    latest_at = samples.agg(F.unix_micros(F.max("ts"))).first()[0] if at is None else None
+    t = F.lit(at).cast("timestamp") if at is not None else F.timestamp_micros(F.lit(latest_at).cast("long"))
     recent = samples.filter(
         F.col("metric").isin(*metrics) & (F.col("ts") > t - F.expr(f"INTERVAL {lookback}")) & (F.col("ts") <= t)
     )
@@ -333,7 +338,7 @@ FROM b
 GAUGE_SNAPSHOTS_SQL = """
 WITH r AS (SELECT metric, labels, arg_max(value, ts) AS v FROM metric_samples
            WHERE metric IN ('http_server_active_requests', 'node_load1', 'node_memory_MemAvailable_bytes')
-             AND ts > TIMESTAMPTZ '2025-06-04 11:55:00+00' AND ts <= TIMESTAMPTZ '2025-06-04 12:00:00+00'
+             AND ts > (SELECT max(ts) FROM metric_samples) - INTERVAL 5 MINUTES
            GROUP BY metric, labels)
 SELECT metric, count(*) AS series,
        sum(v) / CASE WHEN metric = 'node_memory_MemAvailable_bytes' THEN 1048576.0 ELSE 1.0 END AS value

@@ -13,26 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import full_name, round_money
-from orderlens.functions.frames import latest_per_key
 
 TAX_RATE = "0.15"  # retail and sales tax: 15% of the subtotal before discount
 
 
-def latest_orders(orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per order_id: latest updated_at (nulls last), then highest total.
-
-    Pass the ``columns`` a job needs: the winning row travels as one struct, which
-    Catalyst cannot prune, so without a projection the scan would read every column.
-    """
-    if columns is not None:
-        orders = orders.select(*dict.fromkeys(["order_id", "updated_at", "total", *columns]))
-    return latest_per_key(
-        orders,
-        ["order_id"],
-        [F.col("updated_at").isNotNull(), F.col("updated_at"), F.col("total")],
-    )
-
-
 def distinct_lines(
     lines: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] | None = ("order_id",)
 ) -> DataFrame:
@@ -95,7 +79,7 @@ def order_totals(
     The order's own columns named in ``stored`` follow as ``stored_<name>``.
     """
     sums = line_subtotals(lines)
-    heads = latest_orders(orders, ["discount", *stored]).select(
+    heads = orders.select(
         "order_id", "discount", *[F.col(name).alias(f"stored_{name}") for name in stored]
     )
     joined = heads.join(sums, "order_id", "left")
@@ -153,12 +137,8 @@ def _bounded(col: Column, start, end) -> Column:
 
 
 def total_revenue(orders: DataFrame, start=None, end=None) -> DataFrame:
-    """Revenue of Shipped or Delivered orders with order_date in [start, end].
-
-    An order counts by its latest row, so one that was shipped and later refunded is out.
-    """
-    once = latest_orders(orders, ["status", "order_date"])
-    kept = once.filter(F.col("status").isin("Shipped", "Delivered") & _bounded(F.col("order_date"), start, end))
+    """Revenue of Shipped or Delivered orders with order_date in [start, end]."""
+    kept = orders.filter(F.col("status").isin("Shipped", "Delivered") & _bounded(F.col("order_date"), start, end))
     return kept.agg(
         F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
         F.count(F.lit(1)).alias("orders"),
@@ -241,7 +221,7 @@ def orders_by_customer(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def order_summaries(orders: DataFrame, shoppers: DataFrame, lines: DataFrame) -> DataFrame:
     """Order headers with customer uid and name and the number of distinct lines."""
-    heads = latest_orders(orders, ["order_number", "status", "customer_id"])
+    heads = orders.select("order_id", "order_number", "status", "customer_id", "total")
     cust = shoppers.select(
         "customer_id",
         F.col("uid").alias("customer_uid"),
@@ -301,21 +281,17 @@ def order_details(
 
 
 def recent_orders_per_customer(orders: DataFrame, k: int = 10) -> DataFrame:
-    """The k newest distinct orders of every customer.
+    """The k newest orders of every customer.
 
     ``row_number() <= k`` over a per-customer window is planned with a group limit
     (WindowGroupLimit), so each task keeps only k rows per customer before the shuffle.
     """
     from pyspark.sql import Window
 
-    once = orders.groupBy("order_id").agg(
-        F.max_by(F.struct("customer_id", "status"), "order_date").alias("_o"),
-        F.max("order_date").alias("order_date"),
-    ).select("order_id", "_o.customer_id", "_o.status", "order_date")
     w = Window.partitionBy("customer_id").orderBy(
         F.col("order_date").desc(), F.col("order_id").desc()
     )
-    ranked = once.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    ranked = orders.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select(
         "customer_id", F.col("rank").cast("int").alias("rank"), "order_id", "order_date", "status"
     )
@@ -377,8 +353,7 @@ def sales_order_documents(orders: DataFrame, lines: DataFrame, addresses: DataFr
         lambda i: F.struct(*[i[f].alias(f) for f in ["product_id", "product_name", "quantity", "unit_price", "line_total"]]),
     )
     return (
-        latest_orders(orders, ["status", "currency", "shipping_address_id"])
-        .join(addr, "shipping_address_id", "left")
+        orders.join(addr, "shipping_address_id", "left")
         .join(items, "order_id", "left")
         .select(
             "order_id",
@@ -425,7 +400,7 @@ def refund_rate_by_product(lines: DataFrame, orders: DataFrame, products: DataFr
     best seller is combined inside every task before the shuffle.  The rate is null for
     a product with no units out.
     """
-    out = latest_orders(orders, ["status"]).filter(F.col("status").isin("Shipped", "Delivered", "Refunded"))
+    out = orders.filter(F.col("status").isin("Shipped", "Delivered", "Refunded"))
     merged = merge_order_lines(lines, names=False).join(out.select("order_id", "status"), "order_id")
     refunded = F.col("status") == "Refunded"
     per_product = merged.groupBy("product_id").agg(
@@ -531,11 +506,8 @@ SELECT customer_id, CAST(rank AS INTEGER) AS rank, order_id, order_date, status
 
 
 def daily_revenue_by_currency(orders: DataFrame, statuses=("Shipped", "Delivered")) -> DataFrame:
-    """Revenue and order count per UTC day and currency, never mixing currencies.
-
-    An order counts once, by its latest row.
-    """
-    kept = latest_orders(orders, ["status", "order_date", "currency"]).filter(F.col("status").isin(*statuses))
+    """Revenue and order count per UTC day and currency, never mixing currencies."""
+    kept = orders.filter(F.col("status").isin(*statuses))
     return kept.groupBy(F.to_date("order_date").alias("day"), "currency").agg(
         F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
@@ -548,7 +520,7 @@ def product_sales_ranking(
     cancelled nor refunded, ranked by revenue within each category (1 = best)."""
     from pyspark.sql import Window
 
-    live = latest_orders(orders, ["status"]).filter(~F.col("status").isin("Cancelled", "Refunded")).select("order_id")
+    live = orders.filter(~F.col("status").isin("Cancelled", "Refunded")).select("order_id")
     merged = merge_order_lines(lines, names=False).join(live, "order_id", "left_semi")
     sold = merged.groupBy("product_id").agg(
         F.sum("quantity").alias("units"), F.sum(F.col("unit_price") * F.col("quantity")).alias("revenue")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import round_money, utrim
-from orderlens.operators.orders import TAX_RATE, latest_orders, line_subtotals
+from orderlens.operators.orders import TAX_RATE, line_subtotals
 
 # Sales tax by upper-cased shipping country; any other country, or none, is untaxed.
 COUNTRY_TAX_RATES = {"US": "0.08", "USA": "0.08", "UK": "0.20", "GB": "0.20", "EU": "0.21", "MX": "0.16"}
@@ -22,10 +22,10 @@ CURRENCIES = ["USD", "EUR", "GBP", "JPY", "MXN"]
 
 
 def _order_subtotals(orders: DataFrame, lines: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct orders (with the header ``columns``) and the unrounded merged-line
+    """Orders (with the header ``columns``) and the unrounded merged-line
     subtotal, 0 without lines."""
     sums = line_subtotals(lines)
-    return latest_orders(orders, columns).join(sums, "order_id", "left").withColumn(
+    return orders.select(*dict.fromkeys(["order_id", "total", *columns])).join(sums, "order_id", "left").withColumn(
         "subtotal_raw", F.coalesce(F.col("subtotal_raw"), F.lit(0).cast("decimal(38,2)"))
     ).withColumn("lines", F.coalesce(F.col("lines"), F.lit(0)))
 
@@ -167,8 +167,7 @@ def sum_money(orders: DataFrame) -> DataFrame:
 
     Currency agreement is tested with min and max, which aggregate map-side.
     """
-    once = latest_orders(orders.select("order_id", "customer_id", "total", "currency", "updated_at"))
-    valued = once.filter(F.col("total").isNotNull())
+    valued = orders.filter(F.col("total").isNotNull())
     g = valued.groupBy("customer_id").agg(
         F.min("currency").alias("lo"),
         F.max("currency").alias("hi"),
@@ -194,7 +193,7 @@ def adjust_amounts(orders: DataFrame, adjustments: DataFrame) -> DataFrame:
     ``adjustments``: order_id, op ('subtract', 'multiply' or 'discount'), amount,
     currency, factor, percentage.  Errors leave new_total null.
     """
-    base = latest_orders(orders, ["currency"]).select("order_id", F.col("total").alias("old_total"), "currency")
+    base = orders.select("order_id", F.col("total").alias("old_total"), "currency")
     a = adjustments.withColumnRenamed("currency", "adj_currency")
     j = base.join(a, "order_id", "left")
     op = F.col("op")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import utrim
+from orderlens.functions.frames import last_known, previous_in_order
 
 
 def _report(counts: DataFrame, limit) -> DataFrame:
@@ -58,6 +59,61 @@ def sliding_quota_report(requests: DataFrame, limit: int = 100) -> DataFrame:
     return _report(counts, F.lit(limit)).select("key", "window_start", "requests", "excess")
 
 
+def service_incidents(requests: DataFrame, red_percent: int = 5, minutes: int = 5) -> DataFrame:
+    """Unbroken stretches in which a service's error percentage stayed at ``red_percent`` or more.
+
+    Requests are counted per service and window first.  Red windows that follow one another
+    have the same distance to their place among the service's red windows, which tells
+    incidents apart; they run on across midnight.
+    """
+    once = requests.select("request_id", "service", "ts", "status_code").dropDuplicates(["request_id"])
+    windows = once.groupBy("service", F.window("ts", f"{minutes} minutes").start.alias("start")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status_code").between(500, 599)).alias("errors")
+    )
+    red = windows.where(F.col("errors") * 100 >= F.col("requests") * red_percent)
+    place = F.row_number().over(Window.partitionBy("service").orderBy("start"))
+    return (
+        red.withColumn("_run", F.unix_seconds("start") - place * 60 * minutes)
+        .groupBy("service", "_run")
+        .agg(
+            F.min("start").alias("started_at"),
+            (F.max("start") + F.expr(f"INTERVAL {minutes} MINUTES")).alias("ended_at"),
+            F.sum("requests").alias("requests"),
+            F.sum("errors").alias("errors"),
+            F.max(F.lit(100.0) * F.col("errors") / F.col("requests")).alias("peak_percent"),
+        )
+        .drop("_run")
+    )
+
+
+def visitor_sessions(requests: DataFrame, pause: str = "30 minutes") -> DataFrame:
+    """Visits: runs of one visitor's requests without a longer pause than ``pause``.
+
+    A visitor is an address with a user agent.  The previous request is looked up in hourly
+    slices of each visitor, and requests are added up per slice and visit, so that an address
+    with a large share of all requests, such as a gateway, is not sorted in one task.
+    """
+    address = utrim(F.col("client_ip"))
+    once = (
+        requests.select("request_id", address.alias("client_ip"), F.coalesce("user_agent", F.lit("")).alias("user_agent"), "ts", "status_code", "route")
+        .where(F.length("client_ip") > 0)
+        .dropDuplicates(["request_id"])
+    )
+    visitor, order = ["client_ip", "user_agent"], ["ts", "request_id"]
+    hour = F.date_trunc("hour", "ts")
+    marked = previous_in_order(once, visitor, order, "ts", hour, alias="_before")
+    starts = F.col("_before").isNull() | (F.col("ts") > F.col("_before") + F.expr(f"INTERVAL {pause}"))
+    opened = last_known(marked.withColumn("_start", F.when(starts, F.col("ts"))), visitor, order, "_start", hour, alias="started_at")
+    place = F.struct(*order)
+    return opened.groupBy(*visitor, "started_at").agg(
+        F.max("ts").alias("ended_at"),
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status_code").between(500, 599)).alias("errors"),
+        F.min_by("route", place).alias("first_route"),
+        F.max_by("route", place).alias("last_route"),
+    )
+
+
 def concurrency_report(requests: DataFrame, limit: int = 50) -> DataFrame:
     """Peak overlapping requests per service and UTC day.
 
@@ -164,3 +220,28 @@ w AS (SELECT service, day,
       FROM x)
 SELECT service, day, CAST(max(run) AS BIGINT) AS peak, max(run) > 50 AS over_limit FROM w GROUP BY service, day
 """
+
+# Incidents as islands of red windows: each one starts where the window before it is not red.
+SERVICE_INCIDENTS_SQL = """
+WITH w AS (SELECT service, time_bucket(INTERVAL 5 MINUTES, ts) AS start, count(*) AS requests,
+                  count(*) FILTER (WHERE status_code BETWEEN 500 AND 599) AS errors
+           FROM (SELECT DISTINCT ON (request_id) * FROM request_log) GROUP BY ALL),
+r AS (SELECT *, CASE WHEN start - lag(start) OVER (PARTITION BY service ORDER BY start) = INTERVAL 5 MINUTES THEN 0 ELSE 1 END AS opens
+      FROM w WHERE 100.0 * errors / requests >= 5),
+i AS (SELECT *, sum(opens) OVER (PARTITION BY service ORDER BY start) AS number FROM r)
+SELECT service, min(start) AS started_at, max(start) + INTERVAL 5 MINUTES AS ended_at, CAST(sum(requests) AS BIGINT) AS requests,
+       CAST(sum(errors) AS BIGINT) AS errors, max(100.0 * errors / requests) AS peak_percent
+FROM i GROUP BY service, number
+"""
+
+VISITOR_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, regexp_replace(client_ip, '^[\\s\\x{0B}]+|[\\s\\x{0B}]+$', '', 'g') AS client_ip,
+                  coalesce(user_agent, '') AS user_agent, ts, status_code, route FROM request_log),
+o AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY client_ip, user_agent ORDER BY ts, request_id) <= INTERVAL 30 MINUTES
+                     THEN 0 ELSE 1 END AS opens FROM r WHERE client_ip <> ''),
+v AS (SELECT *, sum(opens) OVER (PARTITION BY client_ip, user_agent ORDER BY ts, request_id ROWS UNBOUNDED PRECEDING) AS number FROM o)
+SELECT client_ip, user_agent, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS requests,
+       count(*) FILTER (WHERE status_code BETWEEN 500 AND 599) AS errors,
+       arg_min(route, (ts, request_id)) AS first_route, arg_max(route, (ts, request_id)) AS last_route
+FROM v GROUP BY client_ip, user_agent, number
+"""

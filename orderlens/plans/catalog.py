@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import catalog, customers
+from orderlens.operators import catalog, customers, maintenance
+from orderlens.sources.sinks import write_aside
 from orderlens.sources.tables import Tables
 
 
@@ -86,3 +87,12 @@ def customers_with_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return customers.customer_360(t.shoppers, t.addresses, t.shop_orders, t.order_lines, as_of="2026-01-01")
+
+
+def merge_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next snapshots of customers, orders and addresses are written aside."""
+    t = Tables(spark, tables_dir)
+    report, snapshots = maintenance.merge_duplicate_customers(t.shoppers, t.shop_orders, t.addresses)
+    for name, rows in snapshots.items():
+        write_aside(spark, rows, f"{name}_after_merge")
+    return report

@@ -46,6 +46,10 @@ def dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def order_cycle_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ev.order_cycle_times(ev.typed_events(parsed_messages(spark, tables_dir)))
+
+
 def export_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages are written partitioned by aggregate id, ascending version within one."""
     messages = ev.export_events(unique_events(spark, tables_dir))

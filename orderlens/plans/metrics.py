@@ -22,6 +22,14 @@ def concurrency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.concurrency_report(Tables(spark, tables_dir).request_log, limit=50)
 
 
+def service_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.service_incidents(Tables(spark, tables_dir).request_log)
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.visitor_sessions(Tables(spark, tables_dir).request_log)
+
+
 def request_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.request_latency_percentiles(Tables(spark, tables_dir).request_log)
 
@@ -58,7 +66,8 @@ def cpu_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gauge_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return m.gauge_snapshots(Tables(spark, tables_dir).metric_samples, at="2025-06-04 12:00:00")
+    """Gauges at the time of the latest sample."""
+    return m.gauge_snapshots(Tables(spark, tables_dir).metric_samples)
 
 
 def resource_usage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,8 +85,7 @@ def check_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard segments: pending, high value (1000 USD), the busiest customer's high-value
     orders, orders of the last 30 days before 2026-01-01, and pending but not high value."""
-    orders = Tables(spark, tables_dir).shop_orders
-    heads = ops.latest_orders(orders, ["status", "currency", "customer_id", "order_date"])
+    heads = Tables(spark, tables_dir).shop_orders
     busiest = (
         heads.groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("n"))

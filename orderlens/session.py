@@ -87,7 +87,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="orderlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if not current.isDefined():
         spark.sparkContext.setCheckpointDir(root)

@@ -1,5 +1,6 @@
 """Golden cases for the event log, order lifecycles, stock ledger and accounts."""
 
+import random
 import json
 
 from orderlens.operators import accounts, eventlog, inventory, lifecycle
@@ -238,19 +239,35 @@ def test_login_outcome_follows_the_flag_as_of_the_attempt(spark):
     }
 
 
-def test_registration_needs_the_earliest_valid_row_for_both_keys(spark):
+def test_only_accepted_registrations_take_their_keys(spark):
     def reg(username, email):
         return ("Register", {"username": username, "email": email, "first_name": "A", "last_name": "B",
                              "password_hash": "h"})
 
     log = _log(spark, [reg("u1", "e1@x.example"), reg("u2", " E1@x.example"), reg("u2", "e2@x.example"),
-                       reg(" ", "e3@x.example")])
+                       reg(" ", "e3@x.example"), reg("u3", "e3@x.example "), reg("u1", "e1@x.example"), reg("u3", "E2@x.example"),
+                       reg("u3", "e3@x.example")])
     got = {r.log_id: (r.outcome, r.roles) for r in accounts.register_users(log).collect()}
     assert got == {
-        0: ("registered", ["User"]), 1: ("email_taken", []), 2: ("username_taken", []), 3: ("invalid", []),
+        0: ("registered", ["User"]), 1: ("email_taken", []), 2: ("registered", ["User"]), 3: ("invalid", []),
+        4: ("invalid", []), 5: ("username_taken", []), 6: ("email_taken", []), 7: ("registered", ["User"]),
     }
 
 
+def test_registrations_that_depend_on_one_another(spark):
+    random.seed(2)
+    keys = [(f"u{i // 2}", f"e{(i + 1) // 2}@x.example") for i in range(12)]
+    keys += [(f"v{random.randrange(12)}", f"f{random.randrange(12)}@x.example") for _ in range(47)]
+    names, mails, expected = set(), set(), {}
+    for i, (name, mail) in enumerate(keys):
+        expected[i] = "username_taken" if name in names else "email_taken" if mail in mails else "registered"
+        if expected[i] == "registered":
+            names.add(name)
+            mails.add(mail)
+    rows = [("Register", {"username": n, "email": m, "first_name": "A", "last_name": "B", "password_hash": "h"}) for n, m in keys]
+    assert {r.log_id: r.outcome for r in accounts.register_users(_log(spark, rows)).collect()} == expected
+
+
 def test_upsert_order_views_keeps_the_highest_seq_change_per_id(spark):
     view = "id string, status string, total decimal(18,2), item_count int, last_write timestamp"
     base = spark.createDataFrame(
