@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -93,9 +94,13 @@ class WordTokenizer:
 
 
 def _word_and_punctuation(word: str) -> tuple[str, str]:
-    """A word of letters and what follows it; other words stay whole."""
+    """A word of letters and what follows it; other words stay whole.
+
+    So do words whose last letter is taken apart into a letter and a mark, as the tokenizer
+    joins marks with the punctuation behind them.
+    """
     bare = word.rstrip(punctuation)
-    if not bare.isalpha():
+    if not bare.isalpha() or not (bare.isascii() or normalize("NFC", bare[-1]).lower()[-1].isalpha()):
         return word, ""
     return bare.lower() if bare.isascii() else bare, word[len(bare) :]
 
@@ -209,8 +214,9 @@ def place_pieces(spark: SparkSession, pieces: DataFrame, capacity: int = SEQUENC
     """Replace ``task`` and ``place`` of pieces by their ``sequence_id`` and ``offset``.
 
     ``pieces`` is read twice and must be a stored table.  The number of pieces of a length
-    in each task gives every task its first rank, so the ids themselves are never shuffled
-    or sorted.  Repeated rows are pieces of their own.
+    in each task gives every task its first rank, so pieces are never sorted, and are
+    shuffled only where the first ranks of all tasks are too many for a broadcast.  Repeated
+    rows are pieces of their own.
     """
     made = materialize(spark, pieces.groupBy("length", "task").count(), "piece_counts")
     counted = {row["length"]: row["count"] for row in made.groupBy("length").agg(F.sum("count").alias("count")).collect()}
