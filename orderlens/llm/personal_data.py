@@ -21,7 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.spans import count_kind, find_spans, no_spans, outside, spans_text
+from orderlens.llm.spans import bound, count_kind, find_spans, in_blocks, no_spans, outside, spans_text
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -237,22 +237,35 @@ def redact(docs: DataFrame, weights: list[float], text: str = "text") -> DataFra
     Overlapping spans are covered by the first of them.  Texts without spans, null ones
     included, stay as they are.
     """
-    marked = with_personal_data(docs, weights, text)
-    kept = F.aggregate(
-        "spans",
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda state, s: F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(
-                s["start"] >= state["at"],
-                F.concat(
-                    state["parts"],
-                    F.array(F.substring(F.col(text), state["at"] + 1, s["start"] - state["at"]), F.concat(F.lit("<"), s["kind"], F.lit(">"))),
+    marked, source = with_personal_data(docs, weights, text), F.col(text)
+
+    def end(spans: Column, start: Column) -> Column:
+        return F.greatest(start, F.array_max(F.transform(spans, lambda s: s["end"])))
+
+    def masked(spans: Column, start: Column) -> Column:
+        """The text from ``start`` to the end of ``spans``, in parts."""
+
+        def parts(passage: Column) -> Column:
+            return F.aggregate(
+                spans,
+                F.struct(start.alias("at"), F.array().cast("array<string>").alias("parts")),
+                lambda state, s: F.struct(
+                    F.greatest(state["at"], s["end"]).alias("at"),
+                    F.when(
+                        s["start"] >= state["at"],
+                        F.concat(
+                            state["parts"],
+                            F.array(F.substring(passage, state["at"] - start + 1, s["start"] - state["at"]), F.concat(F.lit("<"), s["kind"], F.lit(">"))),
+                        ),
+                    )
+                    .otherwise(state["parts"])
+                    .alias("parts"),
                 ),
+                lambda state: state["parts"],
             )
-            .otherwise(state["parts"])
-            .alias("parts"),
-        ),
-        lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(F.col(text), state["at"] + 1, F.length(F.col(text)))),
-    )
-    return marked.withColumn(text, F.when(F.size("spans") > 0, kept).otherwise(F.col(text))).drop("sure", "spans")
+
+        return bound(F.substring(source, start + 1, end(spans, start) - start), parts)
+
+    rest = F.substring(source, end(F.col("spans"), F.lit(0)) + 1, F.length(source))
+    kept = F.concat(F.array_join(in_blocks(F.col("spans"), end, masked), ""), rest)
+    return marked.withColumn(text, F.when(F.size("spans") > 0, kept).otherwise(source)).drop("sure", "spans")
