@@ -49,6 +49,16 @@ _TEMPLATES = [
     "<body><h1 keep>S</h1><p keep>M</p><p keep>L</p></body>",
     "<body><article keep><h1>M</h1><section><h2>S</h2><p>S</p><p>M</p></section><section><h2>S</h2><p>L</p></section><footer drop><p>M</p></footer></article>"
     "<div class='responses'><div class='reply'><p>M</p></div></div><div class='legal'><p>L</p></div></body>",
+    "<body><nav><ul>LINKS</ul></nav><article keep><h1>S</h1><p>L</p><section class='comments' drop><h3>S</h3><div class='comment'><p>M</p></div></section></article></body>",
+    "<body><article keep><h1>M</h1><p>L</p><p>M</p><div id='comments' drop><h2>T</h2><div class='reply'><p>L</p></div></div></article><footer>S</footer></body>",
+    "<body><article keep><h1>S</h1><nav drop>T</nav><p>L</p><div class='ad' drop>M</div><p>S</p></article><footer>M</footer></body>",
+    "<body><main keep><nav drop><ul>LINKS</ul></nav><h1>M</h1><p>M</p><div class='ads' drop>S</div><p>L</p><aside class='related' drop><p>M</p></aside></main></body>",
+    "<body><article keep><h1>S</h1><div class='banner' drop><p>S</p></div><p>M</p><form drop><p>M</p></form><p>L</p><div class='newsletter' drop>M</div></article></body>",
+    "<body><nav>LINKS</nav><article keep><h1>S</h1><p>L</p><p><a href='/x'>M</a></p><p><a href='/y'>S</a></p><p>M</p></article><footer><a href='/z'>S</a></footer></body>",
+    "<body><main keep><h1><a href='/x'>M</a></h1><p><a href='/y'>T</a></p><p>L</p><ul><li><a href='/z'>M</a></li><li>M</li></ul></main><div class='menu'>LINKS</div></body>",
+    "<body><div keep>M</div><div keep>M</div></body>",
+    "<body><div keep><p>M</p></div><div keep><p>M</p></div></body>",
+    "<body><div keep><p>M</p><p>L</p></div><div keep><p>L</p></div><div>LINKS</div></body>",
 ]
 
 

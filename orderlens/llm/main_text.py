@@ -23,9 +23,9 @@ from orderlens.llm.labelled_pages import labelled_pages
 # Elements that format words inside a block, and elements whose content is never text.
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr math mi mn mo ms mrow mfrac msqrt mroot msub msup msubsup mtext munder mover munderover".split()
 )
-UNSEEN = set("script style noscript template head title textarea select option svg math iframe object canvas audio video datalist".split())
+UNSEEN = set("script style noscript template head title textarea select option svg annotation annotation-xml iframe object canvas audio video datalist".split())
 # Elements that can stand in a head; any other ends it, as its end tag may be left out.
 IN_HEAD = set("head html base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())

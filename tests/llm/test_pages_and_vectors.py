@@ -30,6 +30,21 @@ def test_main_text_of_pages_whose_head_is_left_open():
     assert main_text.extract("<head><title>T</title>only words", model) == "only words"
 
 
+def test_main_text_of_layouts_outside_of_the_training_pages():
+    model = main_text.train()
+    story = " ".join(["The old mill stood by the river for many years, and people came to see it."] * 3)
+    start = "<html><body><nav><ul><li><a href='/a'>One</a></li></ul></nav><article><h1>Mills</h1>"
+    for inside, expected in (
+        (f"<p>{story}</p><section class='comments'><h3>Comments</h3><div class='comment'><p>I liked this a lot.</p></div></section>", f"Mills {story}"),
+        (f"<nav>menu here</nav><p>{story}</p><div class=ad>Buy shoes now</div><p>It was old.</p>", f"Mills {story} It was old."),
+        (f"<p>{story}</p><p><a href='/x'>Read the letters of the miller</a></p><p>It was old.</p>", f"Mills {story} Read the letters of the miller It was old."),
+        (f"<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p><p>{story}</p>", f"Mills So x=2 holds. {story}"),
+    ):
+        assert main_text.extract(start + inside + "</article><footer>Imprint</footer></body></html>", model) == expected
+    columns = ["The mill stood by the river, and few passed it in winter.", "The miller told them how his father had moved the wheel."]
+    assert main_text.extract("<body>" + "".join(f"<div>{column}</div>" for column in columns) + "</body>", model) == " ".join(columns)
+
+
 def test_main_text_of_a_column_keeps_nulls_as_empty(spark):
     pages = spark.createDataFrame([(1, None), (2, "<article><p>Here it is.</p></article>")], "id int, html string")
     rows = pages.select("id", main_text.main_text(pages.html, main_text.train()).alias("text")).collect()
