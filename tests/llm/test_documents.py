@@ -5,6 +5,7 @@ import random
 import struct
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,16 @@ def test_packing_covers_every_token_once(spark):
     assert packing.pack_documents(spark, docs.where("false"), definition).count() == 0
 
 
+def test_ids_of_every_letter_before_punctuation_are_the_tokenizers_own():
+    from tokenizers import Tokenizer
+
+    definition = tokenizer_definition()
+    texts = [f"a{letter}. {letter}'," for letter in map(chr, range(0x20000)) if letter.isalpha()]
+    expected = [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    found = packing.WordTokenizer(definition).encode(pa.array(texts))
+    assert [text for text, a, b in zip(texts, found, expected) if a != b] == []
+
+
 def test_packed_sequences_have_checksums_of_their_ids(spark, sf001):
     rows = packed_sequences(spark, sf001).where("doc_id < 20").collect()
     packed = packing.pack_documents(spark, spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("doc_id < 20"), tokenizer_definition())
@@ -129,6 +140,23 @@ def test_personal_data_keeps_strict_spans_and_masks_them(spark):
     assert [masked[i] for i in (3, 4, 5, 6)] == [texts[i] for i in (3, 4, 5, 6)]
 
 
+def test_spans_of_long_tables_are_where_a_plain_search_finds_them(spark):
+    random.seed(9)
+    numbers = [random.choice(["10.1.2.3", "4111 1111 1111 1111", "é 7", "a@b.example", "+1 555 010 9999", "12"]) for _ in range(20_000)]
+    text = "; ".join(numbers)
+    row = personal_data.span_report(documents(spark, [text]), [-1.0] * 6).first()
+    assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == tuple(numbers.count(x) for x in ("a@b.example", "10.1.2.3", "4111 1111 1111 1111", "+1 555 010 9999"))
+    kinds = {"10.1.2.3": "ip", "4111 1111 1111 1111": "card", "a@b.example": "email", "+1 555 010 9999": "phone"}
+    expected, at = [], 0
+    for number in numbers:
+        if number in kinds:
+            expected.append(f"{kinds[number]}:{at}:{at + len(number)}")
+        at += len(number) + 2
+    assert row.spans == ",".join(expected)
+    masked = personal_data.redact(documents(spark, [text]).select("text"), [-1.0] * 6).first().text
+    assert masked == "; ".join(f"<{kinds[x]}>" if x in kinds else x for x in numbers)
+
+
 def test_secrets_are_live_only_with_few_owners(spark):
     own, copied = "9f8b3c6a43eb78aa99cbd7049c572391", "0b1c2d3e4f5061728394a5b6c7d8e9f0"
     key = "ghp_" + "aB3dE6gH9jK2mN5pQ8sT1vW4"
