@@ -26,8 +26,8 @@ from orderlens.sources.sinks import materialize
 MIN_LENGTH = 20
 # Documents from which on a line counts as repeated.
 MIN_DOCUMENTS = 3
-# Repeated lines in one filter, and lines that one task asks of it; both on average.
-SHARD_KEYS, TASK_LINES = 200_000, 1_000_000
+# Most repeated lines in one filter, and lines that one task asks of it; both on average.
+SHARD_KEYS, TASK_LINES = 200_000, 250_000
 
 
 class LineIndex(NamedTuple):
@@ -80,9 +80,12 @@ def _count(holdings: DataFrame) -> DataFrame:
     return holdings.groupBy("key").agg(F.countDistinct("doc_id").alias("documents"), F.max("doc_id").alias("last_doc"))
 
 
+def _shards_for(holdings: DataFrame, counts: DataFrame) -> int:
+    return 1 + max(counts.where(F.col("documents") >= MIN_DOCUMENTS).count() // SHARD_KEYS, holdings.count() // TASK_LINES)
+
+
 def _with_filters(spark: SparkSession, holdings: DataFrame, counts: DataFrame) -> LineIndex:
-    repeated = counts.where(F.col("documents") >= MIN_DOCUMENTS)
-    shards = 1 + repeated.count() // SHARD_KEYS
+    repeated, shards = counts.where(F.col("documents") >= MIN_DOCUMENTS), _shards_for(holdings, counts)
 
     def build(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         cuckoo = CuckooFilter.sized_for(len(group))
@@ -120,7 +123,7 @@ def _revised(spark: SparkSession, index: LineIndex, holdings: DataFrame, changed
     touched = materialize(spark, changed.select("key").distinct(), "touched_lines")
     fresh = materialize(spark, _count(holdings.join(touched, "key", "left_semi")), "recounted_lines")
     counts = materialize(spark, index.counts.join(touched, "key", "left_anti").unionByName(fresh), "line_counts")
-    if counts.where(F.col("documents") >= MIN_DOCUMENTS).count() > 2 * index.shards * SHARD_KEYS:
+    if _shards_for(holdings, counts) > 2 * index.shards:
         return _with_filters(spark, holdings, counts)
 
     def repeated(table: DataFrame, name: str) -> DataFrame:
