@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import orders, pricing
 from orderlens.operators.customers import customer_profiles
+from orderlens.sources.tables import Tables
 from tests.helpers import D, make, ts
 
 T0 = "2025-03-01 10:00:00"
@@ -150,11 +151,17 @@ def test_price_orders_rounds_once(spark):
     assert priced.collect()[0].total == D("19.09")
 
 
-def test_refunded_order_earns_nothing(spark):
+def pushed_filters(frame) -> str:
+    """The filters that reach the scan."""
+    return next(line for line in frame._jdf.queryExecution().toString().splitlines() if "PushedFilters" in line)
+
+
+def test_refunded_order_earns_nothing(spark, sf001):
     rows = [
         {**order(1), "status": "Shipped", "total": D("50.00"), "updated_at": ts("2025-03-01 00:00:00")},
-        {**order(1), "status": "Refunded", "total": D("50.00"), "updated_at": ts("2025-03-02 00:00:00")},
+        {**order(2), "status": "Refunded", "total": D("70.00"), "updated_at": ts("2025-03-02 00:00:00")},
     ]
     heads = make(spark, "shop_orders", rows)
-    assert orders.total_revenue(heads).collect()[0].orders == 0
-    assert orders.daily_revenue_by_currency(heads).count() == 0
+    assert tuple(orders.total_revenue(heads).first()) == (D("50.00"), 1)
+    assert "In(status, [Delivered,Shipped])" in pushed_filters(orders.total_revenue(Tables(spark, sf001).shop_orders))
+    assert [r.revenue for r in orders.daily_revenue_by_currency(heads).collect()] == [D("50.00")]
