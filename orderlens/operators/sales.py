@@ -189,6 +189,27 @@ def customer_value_scores(orders: DataFrame, as_of: str = "2026-01-01 00:00:00")
     )
 
 
+def restock_plan(products: DataFrame, orders: DataFrame, lines: DataFrame, as_of: str = "2026-01-01 00:00:00", days: int = 28) -> DataFrame:
+    """Active products that run out within ``days`` at the rate of sale of the ``days`` before ``as_of``.
+
+    ``order_units`` brings the stock up to what the next period will take.  Refunded orders
+    count, as they show demand; cancelled ones do not.
+    """
+    end = F.lit(as_of).cast("timestamp")
+    recent = orders.where((F.col("status") != "Cancelled") & (F.col("order_date") >= end - F.expr(f"INTERVAL {days * 24} HOURS")) & (F.col("order_date") < end))
+    sold = (
+        distinct_lines(lines.where("quantity > 0"), ["product_id", "quantity"])
+        .join(recent.select("order_id"), "order_id", "left_semi")
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("units_sold"))
+    )
+    return products.where("is_active").join(sold, "product_id").where("units_sold > stock").select(
+        "product_id", "sku", "name", "stock", "units_sold",
+        (F.col("stock") * F.lit(float(days)) / F.col("units_sold")).alias("days_left"),
+        (F.col("units_sold") - F.col("stock")).alias("order_units"),
+    )
+
+
 # Restatements for a second engine.  Cents are whole numbers there too, and halves are
 # rounded away from zero by adding half the divisor before a whole division.
 _FACT_LINES_SQL = """
@@ -277,3 +298,12 @@ SELECT *, CAST(1 + 5 * (rank() OVER (PARTITION BY currency ORDER BY days_since D
        CAST(1 + 5 * (rank() OVER (PARTITION BY currency ORDER BY revenue) - 1) // count(*) OVER (PARTITION BY currency) AS INTEGER)
 FROM c
 """
+
+RESTOCK_PLAN_SQL = """
+WITH l AS (SELECT DISTINCT line_id, order_id, product_id, quantity FROM order_lines WHERE quantity > 0),
+s AS (SELECT l.product_id, CAST(sum(l.quantity) AS BIGINT) AS units_sold FROM l JOIN shop_orders o ON o.order_id = l.order_id
+      WHERE o.status <> 'Cancelled' AND o.order_date >= TIMESTAMPTZ '2025-12-04 00:00:00+00' AND o.order_date < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+      GROUP BY l.product_id)
+SELECT p.product_id, p.sku, p.name, p.stock, s.units_sold, p.stock * 28.0 / s.units_sold AS days_left, s.units_sold - p.stock AS order_units
+FROM products p JOIN s ON s.product_id = p.product_id WHERE p.is_active AND s.units_sold > p.stock
+"""

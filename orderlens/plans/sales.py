@@ -31,3 +31,8 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.customer_value_scores(Tables(spark, tables_dir).shop_orders)
+
+
+def restock_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sales.restock_plan(t.products, t.shop_orders, t.order_lines)
