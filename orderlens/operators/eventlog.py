@@ -282,6 +282,75 @@ def replay_orders(events: DataFrame) -> DataFrame:
     )
 
 
+def split_by_retention(events: DataFrame, as_of: str, retention_days: int = 365) -> DataFrame:
+    """One event per (aggregate, version), with ``folded`` telling which ones a snapshot replaces.
+
+    These are an order's events before its first one, in version order, that is still within
+    retention.  An old event recorded after a recent one stays, so what is kept always
+    follows the snapshot.
+    """
+    kept_from = F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(retention_days))
+    events = one_per_version(events)
+    recent = events.where(F.col("occurred_at") >= kept_from).groupBy("aggregate_id").agg(F.min("version").alias("_first_kept"))
+    folded = F.coalesce(F.col("version") < F.col("_first_kept"), F.lit(True))
+    return events.join(recent, "aggregate_id", "left").withColumn("folded", folded).drop("_first_kept")
+
+
+def order_snapshots(split: DataFrame) -> DataFrame:
+    """One row per order with folded events: its state after them, and how many there were.
+
+    ``items``, ``created`` and ``last_status`` carry the versions that decide how later events
+    continue the order; :func:`snapshot_events` turns them back into events.
+    """
+    kind, version = F.col("event_type"), F.col("version")
+    counts = split.groupBy("aggregate_id").agg(
+        F.count_if("folded").alias("folded"),
+        F.count_if(~F.col("folded")).alias("kept"),
+        F.max(F.when(F.col("folded") & (kind == "OrderCreatedEvent"), F.struct("version", "customer_id"))).alias("created"),
+        F.max(F.when(F.col("folded") & kind.isin(STATUS_EVENTS), F.struct("version", "event_type"))).alias("last_status"),
+    )
+    folded = split.where("folded")
+    items = (
+        folded.where(kind == "ItemAddedEvent")
+        .groupBy("aggregate_id", "product_id")
+        .agg(
+            F.max(version).alias("version"),
+            F.min_by(F.struct("product_name", "unit_price"), version).alias("first"),
+            F.sum("quantity").alias("quantity"),
+        )
+        .groupBy("aggregate_id")
+        .agg(F.array_sort(F.collect_list(F.struct("version", "product_id", "first.product_name", "first.unit_price", "quantity"))).alias("items"))
+    )
+    return (
+        replay_orders(folded)
+        .withColumnRenamed("version", "snapshot_version")
+        .join(counts, "aggregate_id")
+        .join(items, "aggregate_id", "left")
+        .select("aggregate_id", "snapshot_version", "folded", "kept", "customer_id", "status", "lines", "total", "items", "created", "last_status")
+    )
+
+
+def snapshot_events(snapshots: DataFrame) -> DataFrame:
+    """Snapshots as the few events that lead to the same state.
+
+    Replaying them with the kept events gives what the full log gives: an item stands at the
+    version of its last addition, with its first price and whole quantity.
+    """
+    fields = {"version": "int", "event_type": "string", "event_id": "string", "customer_id": "string", "product_id": "string", "unit_price": "decimal(18,2)", "quantity": "bigint"}
+
+    def event(version: Column, event_type: Column, **payload: Column) -> Column:
+        given = {"version": version, "event_type": event_type, "event_id": F.lit("snapshot")} | payload
+        return F.struct(*[given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in fields.items()])
+
+    added = F.transform(
+        F.coalesce("items", F.array()),
+        lambda i: event(i["version"], F.lit("ItemAddedEvent"), product_id=i["product_id"], unit_price=i["unit_price"], quantity=i["quantity"]),
+    )
+    created = F.when(F.col("created").isNotNull(), event(F.col("created.version"), F.lit("OrderCreatedEvent"), customer_id=F.col("created.customer_id")))
+    status = F.when(F.col("last_status").isNotNull(), event(F.col("last_status.version"), F.col("last_status.event_type")))
+    return snapshots.select("aggregate_id", F.inline(F.concat(added, F.array_compact(F.array(created, status)))))
+
+
 def order_cycle_times(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per month of creation: how many orders get confirmed, shipped and cancelled, and how fast.
 
@@ -751,15 +820,19 @@ SELECT 'status', status, count(*), list(id ORDER BY id) FROM views GROUP BY stat
 """
 
 
-def _replay_sql(occurred_by: str | None = None) -> str:
-    """The unguarded replay in SQL, optionally over events that occurred by a time."""
+def _replay_sql(occurred_by: str | None = None, folded_before: str | None = None) -> str:
+    """The unguarded replay in SQL as table ``replayed``, optionally over events that occurred
+    by a time, or only over those before an order's first one from a time on."""
+    fold = f"""WHERE NOT EXISTS (SELECT 1 FROM av n WHERE n.aggregate_id = av.aggregate_id AND n.version <= av.version
+                                 AND n.occurred_at >= TIMESTAMPTZ '{folded_before}+00')""" if folded_before else ""
     cut = f"AND occurred_at <= TIMESTAMPTZ '{occurred_by}+00'" if occurred_by else ""
     return _UNIQUE_EVENTS_SQL + f""",
-rv AS (SELECT *, payload->>'$.CustomerId' AS customer_id, payload->>'$.ProductId' AS product_id,
+av AS (SELECT *, payload->>'$.CustomerId' AS customer_id, payload->>'$.ProductId' AS product_id,
               CAST(payload->>'$.UnitPrice' AS DECIMAL(18,2)) AS unit_price,
               CAST(payload->>'$.Quantity' AS INTEGER) AS quantity
        FROM (SELECT *, row_number() OVER (PARTITION BY aggregate_id, version ORDER BY event_id) AS kv
              FROM u WHERE k = 1 {cut}) WHERE kv = 1),
+rv AS (SELECT * FROM av {fold}),
 fi AS (SELECT *, row_number() OVER (PARTITION BY aggregate_id, product_id ORDER BY version) AS f
        FROM rv WHERE event_type = 'ItemAddedEvent'),
 it AS (SELECT aggregate_id, product_id, max(CASE WHEN f = 1 THEN unit_price END) AS price, sum(quantity) AS qty
@@ -770,7 +843,8 @@ lt AS (SELECT aggregate_id, event_type, customer_id, version,
 st AS (SELECT aggregate_id, event_type FROM (
          SELECT *, row_number() OVER (PARTITION BY aggregate_id ORDER BY version DESC) AS s FROM rv
          WHERE event_type IN ('OrderConfirmedEvent', 'OrderShippedEvent', 'OrderCancelledEvent')) WHERE s = 1),
-ag AS (SELECT aggregate_id, max(version) AS version FROM rv GROUP BY aggregate_id)
+ag AS (SELECT aggregate_id, max(version) AS version FROM rv GROUP BY aggregate_id),
+replayed AS (
 SELECT ag.aggregate_id, cr.customer_id,
        CASE st.event_type WHEN 'OrderConfirmedEvent' THEN 'Confirmed' WHEN 'OrderShippedEvent' THEN 'Shipped'
                           WHEN 'OrderCancelledEvent' THEN 'Cancelled' ELSE 'Draft' END AS status,
@@ -782,12 +856,19 @@ FROM ag
 LEFT JOIN lt cr ON cr.aggregate_id = ag.aggregate_id AND cr.event_type = 'OrderCreatedEvent' AND cr.r = 1
 LEFT JOIN lt ad ON ad.aggregate_id = ag.aggregate_id AND ad.event_type = 'ItemAddedEvent' AND ad.r = 1
 LEFT JOIN st ON st.aggregate_id = ag.aggregate_id
-LEFT JOIN its ON its.aggregate_id = ag.aggregate_id
+LEFT JOIN its ON its.aggregate_id = ag.aggregate_id)
 """
 
 
-REPLAY_ORDERS_SQL = _replay_sql()
-REPLAY_ORDERS_AS_OF_SQL = _replay_sql("2025-07-01 00:00:00")
+REPLAY_ORDERS_SQL = _replay_sql() + "SELECT * FROM replayed"
+REPLAY_ORDERS_AS_OF_SQL = _replay_sql("2025-07-01 00:00:00") + "SELECT * FROM replayed"
+
+COMPACT_EVENT_LOG_SQL = _replay_sql(folded_before="2025-07-01 00:00:00") + """
+SELECT r.aggregate_id, r.version AS snapshot_version, f.n AS folded, a.n - f.n AS kept, r.customer_id, r.status, r.lines, r.total
+FROM replayed r
+JOIN (SELECT aggregate_id, count(*) AS n FROM rv GROUP BY aggregate_id) f ON f.aggregate_id = r.aggregate_id
+JOIN (SELECT aggregate_id, count(*) AS n FROM av GROUP BY aggregate_id) a ON a.aggregate_id = r.aggregate_id
+"""
 
 APPEND_EVENTS_CHECKED_SQL = "WITH RECURSIVE" + _UNIQUE_EVENTS_SQL.replace("WITH", "", 1) + """,
 b AS (SELECT aggregate_id,

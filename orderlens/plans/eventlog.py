@@ -126,6 +126,16 @@ def replay_orders_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.replay_orders(typed.filter(F.col("occurred_at") <= F.lit("2025-07-01 00:00:00").cast("timestamp")))
 
 
+def compact_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events past a year's retention are archived and a snapshot per order takes their place;
+    snapshots, the log of kept events and the archive are written as tables."""
+    split = materialize(spark, ev.split_by_retention(typed_with_copies(spark, tables_dir), as_of="2026-07-01 00:00:00"), "events_by_retention")
+    write_aside(spark, split.where("NOT folded").drop("folded"), "kept_events")
+    write_aside(spark, split.where("folded").drop("folded"), "archived_events")
+    snapshots = materialize(spark, ev.order_snapshots(split), "order_snapshots")
+    return snapshots.drop("items", "created", "last_status")
+
+
 def order_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read-model views with their last write (latest broker time of the aggregate)."""
     parsed = parsed_messages(spark, tables_dir)
