@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.columns import full_name, round_money
 
+# Bands per doubling of revenue in which products are ranked.
+REVENUE_BANDS = 8
 TAX_RATE = "0.15"  # retail and sales tax: 15% of the subtotal before discount
 
 
@@ -517,7 +519,11 @@ def product_sales_ranking(
     lines: DataFrame, orders: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """Units and revenue per product over merged lines of orders that were neither
-    cancelled nor refunded, ranked by revenue within each category (1 = best)."""
+    cancelled nor refunded, ranked by revenue within each category (1 = best).
+
+    Products are ranked within bands of similar revenue, and a band's ranks start after the
+    products of the bands above it, so a large category is not ranked in one task.
+    """
     from pyspark.sql import Window
 
     live = orders.filter(~F.col("status").isin("Cancelled", "Refunded")).select("order_id")
@@ -528,11 +534,18 @@ def product_sales_ranking(
     named = sold.join(products.select("product_id", "name", "category_id"), "product_id", "left").join(
         categories.select("category_id", F.col("name").alias("category_name")), "category_id", "left"
     )
-    w = Window.partitionBy("category_id").orderBy(F.col("revenue").desc(), F.col("product_id"))
-    return named.select(
+    band = F.floor(F.log2(F.greatest(F.col("revenue"), F.lit(1)).cast("double")) * REVENUE_BANDS).alias("band")
+    named = named.select("*", band)
+    above = Window.partitionBy("category_id").orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = named.groupBy("category_id", "band").agg(F.count(F.lit(1)).alias("n")).select(
+        F.col("category_id").alias("_category"), F.col("band").alias("_band"), F.coalesce(F.sum("n").over(above), F.lit(0)).alias("_above")
+    )
+    w = Window.partitionBy("category_id", "band").orderBy(F.col("revenue").desc(), F.col("product_id"))
+    ranked = named.withColumn("_within", F.rank().over(w))
+    return ranked.join(bands, F.col("category_id").eqNullSafe(F.col("_category")) & (F.col("band") == F.col("_band"))).select(
         "category_id", "category_name", "product_id", "name", "units",
         F.col("revenue").cast("decimal(38,2)").alias("revenue"),
-        F.rank().over(w).cast("int").alias("rank"),
+        (F.col("_above") + F.col("_within")).cast("int").alias("rank"),
     )
 
 

@@ -1,7 +1,8 @@
 """Golden cases for the event log, order lifecycles, stock ledger and accounts."""
 
-import random
+import datetime as dt
 import json
+import random
 
 from orderlens.operators import accounts, eventlog, inventory, lifecycle
 from orderlens.operators.catalog import paginate
@@ -152,7 +153,7 @@ def test_stock_ledger_rejects_overdraft(spark):
 def _log(spark, rows):
     out = []
     for i, (action, extra) in enumerate(rows):
-        r = {"log_id": i, "ts": ts(f"2025-03-01 00:{i:02d}:00"), "action": action}
+        r = {"log_id": i, "ts": ts("2025-03-01 00:00:00") + dt.timedelta(minutes=i), "action": action}
         r.update(extra)
         out.append(r)
     return make(spark, "account_log", out)
@@ -175,6 +176,28 @@ def test_token_use_valid_only_for_current_unexpired_token(spark):
     assert accounts.audit_token_use(later).collect()[0].valid is False
 
 
+def test_a_token_of_several_users_names_the_lowest_holder(spark):
+    random.seed(5)
+    users, begin = (3, 1, 2), ts("2025-03-01 00:00:00")
+    entries = [("Register", REG | {"user_id": u, "username": f"u{u}", "email": f"u{u}@x.example"}) for u in users]
+    held, expected = {}, {}
+    for at in range(len(entries), 300):
+        user, token = random.choice(users), random.choice(["t1", "t2"])  # made-up tokens
+        action = random.choice(["SetRefreshToken", "RevokeRefreshToken", "UseRefreshToken", "UseRefreshToken"])
+        if action == "SetRefreshToken":
+            held[user] = (token, at + random.choice([2.5, 9.5, 40.5]))
+            entries.append((action, {"user_id": user, "token": token, "token_expires_at": begin + dt.timedelta(minutes=held[user][1])}))
+        elif action == "RevokeRefreshToken":
+            held.pop(user, None)
+            entries.append((action, {"user_id": user}))
+        else:
+            holders = {u: expiry for u, (t, expiry) in held.items() if t == token}
+            expected[at] = (min(holders, default=None), any(expiry > at for expiry in holders.values()))
+            entries.append((action, {"token": token}))
+    rows = accounts.audit_token_use(_log(spark, entries)).collect()
+    assert {r.log_id: (r.user_id, r.valid) for r in rows} == expected and len(rows) == len(expected)
+
+
 def test_second_grant_is_rejected(spark):
     log = _log(spark, [
         ("GrantRole", {"user_id": 1, "role_name": "Admin"}),
