@@ -11,6 +11,7 @@ combination found once is used as often as the counts allow.
 from __future__ import annotations
 
 import os
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.session import new_output_dir
 from orderlens.sources.sinks import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -34,6 +36,8 @@ SEPARATOR = (0).to_bytes(4, "little")
 REMEMBERED_WORDS = 500_000
 # New words that are encoded at once.
 LINE_WORDS = 256
+# Spark allows no more buckets in a table unless told otherwise.
+MOST_BUCKETS = 100_000
 
 
 class WordTokenizer:
@@ -210,22 +214,38 @@ def packing_plan(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> pd.
     return pd.DataFrame(rows, columns=["length", "first_rank", "first_sequence", "copies", "offset"])
 
 
+def store_by_task(spark: SparkSession, pieces: DataFrame, tasks: int) -> DataFrame:
+    """Write pieces once and read them back in buckets of ``task``.
+
+    Every task writes what it made itself, so this takes no shuffle, and later joins and sums
+    by task leave the ids where they are.  The table's name only tells Spark of the buckets;
+    it is given up at once, and the files stay.
+    """
+    name = f"pieces_{uuid.uuid4().hex}"
+    writer = pieces.write.bucketBy(max(1, min(tasks, MOST_BUCKETS)), "task")
+    writer.option("path", new_output_dir(spark, "pieces")).format("parquet").saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def place_pieces(spark: SparkSession, pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Replace ``task`` and ``place`` of pieces by their ``sequence_id`` and ``offset``.
 
-    ``pieces`` is read twice and must be a stored table.  The number of pieces of a length
-    in each task gives every task its first rank, so pieces are never sorted, and are
-    shuffled only where the first ranks of all tasks are too many for a broadcast.  Repeated
-    rows are pieces of their own.
+    ``pieces`` is read twice and must be stored by task.  The number of pieces of a length
+    in each task gives every task its first rank of that length.  These go to the pieces of
+    the task, one row to a task, so pieces are neither sorted nor shuffled, and nothing that
+    grows with the documents is broadcast.  Repeated rows are pieces of their own.
     """
     made = materialize(spark, pieces.groupBy("length", "task").count(), "piece_counts")
     counted = {row["length"]: row["count"] for row in made.groupBy("length").agg(F.sum("count").alias("count")).collect()}
     plan = packing_plan(counted, capacity)
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = materialize(
-        spark, made.select("length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_first")), "first_ranks"
-    )
-    ranked = pieces.join(starts, ["length", "task"]).withColumn("_rank", F.col("_first") + F.col("place"))
+    first = F.struct("length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first")).alias("_first")
+    firsts = made.select("task", first).groupBy("task").agg(F.map_from_entries(F.collect_list("_first")).alias("_firsts"))
+    # Exploding one element settles the rank in the join, so that Python gets no row with its task's map.
+    rank = F.explode(F.array(F.col("_firsts")[F.col("length")] + F.col("place")))
+    ranked = pieces.join(firsts.hint("shuffle_hash"), "task").select(*pieces.columns, rank.alias("_rank"))
     plan = plan.sort_values(["length", "first_rank"])
     shared = spark.sparkContext.broadcast({name: plan[name].to_numpy("int64") for name in plan})
 
@@ -249,4 +269,5 @@ def pack_documents(spark: SparkSession, docs: DataFrame, definition: str, capaci
 
     A sequence is the ``ids`` of its pieces in the order of ``offset``.
     """
-    return place_pieces(spark, materialize(spark, tokenize_pieces(docs, definition, capacity), "pieces"), capacity)
+    pieces = store_by_task(spark, tokenize_pieces(docs, definition, capacity), docs.rdd.getNumPartitions())
+    return place_pieces(spark, pieces, capacity)
