@@ -218,11 +218,13 @@ def store_by_task(spark: SparkSession, pieces: DataFrame, tasks: int) -> DataFra
     """Write pieces once and read them back in buckets of ``task``.
 
     Every task writes what it made itself, so this takes no shuffle, and later joins and sums
-    by task leave the ids where they are.  The table's name only tells Spark of the buckets;
-    it is given up at once, and the files stay.
+    by task leave the ids where they are.  Spark would shuffle a table of fewer buckets than
+    shuffle partitions all the same, so there are at least as many.  The table's name only
+    tells Spark of the buckets; it is given up at once, and the files stay.
     """
+    buckets = min(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), MOST_BUCKETS)
     name = f"pieces_{uuid.uuid4().hex}"
-    writer = pieces.write.bucketBy(max(1, min(tasks, MOST_BUCKETS)), "task")
+    writer = pieces.write.bucketBy(buckets, "task")
     writer.option("path", new_output_dir(spark, "pieces")).format("parquet").saveAsTable(name)
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
