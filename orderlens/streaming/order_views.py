@@ -1,113 +1,93 @@
 """The order read model kept current over the event stream with per-order state.
 
-Events of an order are applied in consecutive version order.  A copy, or a version
-already applied, is ignored; a version that arrives early waits in the order's state
-until the gap before it closes.  On a log without gaps the views therefore equal the
-batch projection however the stream is cut into batches.
+The state of an order is the set of its events, so copies take no room and the order of
+arrival does not matter.  Its view applies them in consecutive version order; a version that
+arrives early waits until the gap before it closes.  On a log without gaps the views therefore
+equal the batch projection however the stream is cut into batches.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
+from itertools import chain
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from orderlens.operators.eventlog import parse_messages
+from orderlens.functions.columns import round_money
+from orderlens.operators.eventlog import STATUS_OF, parse_messages, typed_events
 from orderlens.sources.tables import SCHEMAS
 from orderlens.streaming.common import latest_by_batch, run_available
 
-OUTPUT_SCHEMA = (
-    "id string, status string, total decimal(18,2), item_count int, applied_version int, open_gap boolean"
-)
-STATE_SCHEMA = "doc string"
-EVENT_COLUMNS = ["aggregate_id", "version", "event_id", "event_type", "product_id", "product_name", "unit_price", "quantity", "total"]
-
-STATUS = {
-    "OrderConfirmedEvent": "Confirmed",
-    "OrderShippedEvent": "Shipped",
-    "OrderCancelledEvent": "Cancelled",
-}
-
-
-def _dec(v) -> str | None:
-    return None if v is None or (isinstance(v, float) and v != v) else str(v)
-
-
-def _count(quantity) -> int:
-    """A quantity as a whole number; a missing one, which pandas may hold as NaN, is 0."""
-    return 0 if quantity is None or quantity != quantity else int(quantity)
-
-
-def apply_event(view: dict | None, ev: dict) -> dict | None:
-    """The projection rules for one event."""
-    t = ev["event_type"]
-    if t == "OrderCreatedEvent":
-        return {"status": "Draft", "total": "0", "items": []}
-    if view is None:
-        return None
-    if t == "ItemAddedEvent":
-        items = view["items"]
-        for it in items:
-            if it[0] == ev["product_id"]:
-                it[1] += _count(ev["quantity"])
-                break
-        else:
-            items.append([ev["product_id"], _count(ev["quantity"]), _dec(ev["unit_price"]) or "0"])
-        view["total"] = str(sum((Decimal(p) * q for _, q, p in items), Decimal(0)))
-    elif t == "OrderConfirmedEvent":
-        view["status"] = "Confirmed"
-        view["total"] = _dec(ev["total"]) or "0"
-    elif t in STATUS:
-        view["status"] = STATUS[t]
-    return view
-
-
-def update_views(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    doc = json.loads(state.get[0]) if state.exists else {"applied": 0, "view": None, "pending": {}}
-    pending = doc["pending"]
-    for pdf in batches:
-        for ev in pdf.to_dict("records"):
-            v = int(ev["version"])
-            if v <= doc["applied"]:
-                continue
-            slot = str(v)
-            if slot not in pending or ev["event_id"] < pending[slot]["event_id"]:
-                pending[slot] = {k: (_dec(ev[k]) if k in ("unit_price", "total") else ev[k]) for k in EVENT_COLUMNS}
-    while str(doc["applied"] + 1) in pending:
-        ev = pending.pop(str(doc["applied"] + 1))
-        doc["view"] = apply_event(doc["view"], ev)
-        doc["applied"] += 1
-    state.update((json.dumps(doc),))
-    view = doc["view"]
-    gap = bool(pending)
-    if view is None and not gap:
-        return
-    total = Decimal(view["total"]).quantize(Decimal("0.01"), ROUND_HALF_UP) if view else None
-    yield pd.DataFrame(
-        [{
-            "id": key[0],
-            "status": view["status"] if view else None,
-            "total": total,
-            "item_count": sum(q for _, q, _ in view["items"]) if view else None,
-            "applied_version": doc["applied"],
-            "open_gap": gap,
-        }]
+# The lowest event id wins a repeated version, so these two come first.
+EVENT_FIELDS = ["version", "event_id", "event_type", "product_id", "unit_price", "quantity", "total"]
+
+
+def _with(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a one-element explode, so that it is computed once per row and not
+    again for every array element that refers to it."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _items_total(items: Column) -> Column:
+    """Quantities times the first price of their product, in one pass over the items by product."""
+    by_product = F.array_sort(
+        F.transform(items, lambda e: F.struct(e["product_id"], e["version"], e["unit_price"], e["quantity"]))
     )
+    start = F.struct(
+        F.lit(False).alias("any"),
+        F.lit(None).cast("string").alias("product_id"),
+        F.lit(None).cast("decimal(18,2)").alias("price"),
+        F.lit(0).cast("decimal(38,2)").alias("total"),
+    )
+
+    def add(sofar: Column, item: Column) -> Column:
+        same = sofar["any"] & sofar["product_id"].eqNullSafe(item["product_id"])
+        price = F.when(same, sofar["price"]).otherwise(item["unit_price"])
+        worth = F.coalesce(price * item["quantity"], F.lit(0))
+        return F.struct(
+            F.lit(True).alias("any"),
+            item["product_id"].alias("product_id"),
+            price.alias("price"),
+            (sofar["total"] + worth).cast("decimal(38,2)").alias("total"),
+        )
+
+    return F.aggregate(by_product, start, add, lambda done: done["total"])
+
+
+def views_of_events(orders: DataFrame) -> DataFrame:
+    """The view of each order (``aggregate_id``) from the set of its ``events``.
+
+    Orders without a create event have no view; they are only reported while a gap is open.
+    """
+    kind = "event_type"
+    known = _with(orders, "_sorted", F.array_sort("events"))
+    first = F.filter("_sorted", lambda e, i: ~F.get("_sorted", i - 1)["version"].eqNullSafe(e["version"]))
+    known = _with(known, "_versions", first)
+    known = _with(known, "_applied", F.filter("_versions", lambda e, i: e["version"] == i + 1))
+    # Applied versions count from 1, so a version is also its place in the array.
+    created = F.array_max(F.transform(F.filter("_applied", lambda e: e[kind] == "OrderCreatedEvent"), lambda e: e["version"]))
+    known = _with(known, "_live", F.slice("_applied", created, F.size("_applied")))
+    known = _with(known, "_items", F.filter("_live", lambda e: e[kind] == "ItemAddedEvent"))
+    status = F.try_element_at(F.filter("_live", lambda e: e[kind] != "ItemAddedEvent"), F.lit(-1))[kind]
+    priced = F.try_element_at(F.filter("_live", lambda e: e[kind].isin("ItemAddedEvent", "OrderConfirmedEvent")), F.lit(-1))
+    total = F.when(priced[kind] == "OrderConfirmedEvent", priced["total"]).otherwise(_items_total(F.col("_items")))
+    quantity = F.aggregate("_items", F.lit(0).cast("long"), lambda n, e: n + F.coalesce(e["quantity"], F.lit(0)))
+    return known.select(
+        F.col("aggregate_id").alias("id"),
+        F.create_map(*map(F.lit, chain.from_iterable(STATUS_OF.items())))[status].alias("status"),
+        round_money(total).alias("total"),
+        quantity.cast("int").alias("item_count"),
+        F.size("_applied").alias("applied_version"),
+        (F.size("_applied") < F.size("_versions")).alias("open_gap"),
+    ).where("status IS NOT NULL OR open_gap")
 
 
 def stream_order_views(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str) -> None:
-    """Apply landed event messages to per-order state and write changed views per batch."""
+    """Add landed event messages to per-order state and write changed views per batch."""
     messages = spark.readStream.schema(SCHEMAS["event_messages"]).parquet(source_dir)
-    events = parse_messages(messages).filter(F.col("quarantine").isNull()).select(*EVENT_COLUMNS)
-    views = events.groupBy("aggregate_id").applyInPandasWithState(
-        update_views, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    run_available(views, output_dir, checkpoint_dir, output_mode="update")
+    events = typed_events(parse_messages(messages)).where("version > 0")
+    orders = events.groupBy("aggregate_id").agg(F.collect_set(F.struct(*EVENT_FIELDS)).alias("events"))
+    run_available(views_of_events(orders), output_dir, checkpoint_dir, output_mode="update")
 
 
 def current_views(spark: SparkSession, output_dir: str) -> DataFrame:

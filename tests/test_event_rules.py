@@ -7,6 +7,8 @@ import random
 from orderlens.operators import accounts, eventlog, inventory, lifecycle
 from orderlens.operators.catalog import paginate
 from orderlens.functions.fold import sorted_fold
+from orderlens.session import new_output_dir
+from orderlens.streaming import order_views
 from pyspark.sql import functions as F
 from tests.helpers import D, make, ts
 
@@ -44,6 +46,42 @@ def test_projection_takes_confirmed_total_but_replay_does_not(spark):
     assert (replay.status, replay.total, replay.version, replay.lines) == ("Confirmed", D("100.00"), 3, 1)
 
 
+def test_streamed_views_equal_the_projection_whatever_arrives_first(spark):
+    item = lambda product, price, quantity: {"ProductId": product, "ProductName": "P", "UnitPrice": price, "Quantity": quantity}
+    log = {
+        1: message(0, 1, "OrderCreatedEvent", {"CustomerId": "c"}),
+        2: message(1, 2, "ItemAddedEvent", item("p", 10, 2)),
+        3: message(2, 3, "ItemAddedEvent", item("p", 99, 1)),
+        4: message(3, 4, "ItemAddedEvent", item("q", 0.5, 3)),
+        5: message(4, 5, "OrderConfirmedEvent", {"Total": 20}),
+        6: message(5, 6, "ItemAddedEvent", item("p", 1, 1)),
+        7: message(6, 7, "OrderShippedEvent", {}),
+    }
+    rival = message(7, 2, "ItemAddedEvent", item("p", 7, 2), event_id="later")
+    source, out, progress = (new_output_dir(spark, name) for name in ("messages", "views", "progress"))
+    seen = []
+    for part in ([log[5], log[1], log[7]], [log[3], rival], [log[2], log[4], log[6], log[3]]):
+        make(spark, "event_messages", part).write.mode("append").parquet(source)
+        order_views.stream_order_views(spark, source, out, progress)  # stops and restarts between the parts
+        seen += [tuple(r) for r in order_views.current_views(spark, out).collect()]
+    assert seen == [
+        (AGG, "Draft", D("0.00"), 0, 1, True),
+        (AGG, "Draft", D("21.00"), 3, 3, True),
+        (AGG, "Shipped", D("41.50"), 7, 7, False),
+    ]
+    view = eventlog.project_order_views(_events(spark, [*log.values(), rival])).first()
+    assert seen[-1][:4] == (view.id, view.status, view.total, view.item_count)
+
+
+def test_streamed_views_take_no_python_call_per_order(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(order_views, "run_available", lambda views, *_, **__: plans.append(views._jdf.queryExecution().analyzed().toString()))
+    source = new_output_dir(spark, "messages")
+    make(spark, "event_messages", [message(0, 1, "OrderCreatedEvent", {"CustomerId": "c"})]).write.parquet(source)
+    order_views.stream_order_views(spark, source, "", "")
+    assert "collect_set" in plans[0] and "Pandas" not in plans[0]
+
+
 def test_parsing_quarantines_and_truncates_times(spark):
     good = message(0, 1, "OrderCreatedEvent", {"CustomerId": "c"})
     broken = dict(good, offset=1, value=good["value"][:40])
