@@ -11,13 +11,14 @@ combination found once is used as often as the counts allow.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import uuid
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from string import punctuation
-from unicodedata import normalize
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,9 @@ from pyspark.sql import functions as F
 from orderlens.session import new_output_dir
 from orderlens.sources.sinks import materialize
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEQUENCE_TOKENS = 2048
 SEPARATOR = (0).to_bytes(4, "little")
 # Distinct words whose ids a worker remembers.
@@ -43,10 +47,12 @@ MOST_BUCKETS = 100_000
 class WordTokenizer:
     """Token ids as little-endian 32-bit integers.
 
-    For tokenizers that drop white space, lower-case, and never join two words or a word and
-    its punctuation.  So each distinct word is encoded once, in lower case and without the
-    punctuation after it.  New words are encoded in long lines, with the tokenizer's
-    first special token between them: what stands on either side of it is encoded apart.
+    For byte-pair tokenizers that drop white space, lower-case, split off whole runs of letters,
+    and never join two words or a word and its punctuation.  So each distinct word is encoded
+    once.  Most words are letters, perhaps with punctuation after them: their letters go
+    straight to the tokenizer's model in the form that its own first steps give them.  Other
+    new words are encoded in long lines, with the tokenizer's first special token between
+    them: what stands on either side of it is encoded apart.
     """
 
     def __init__(self, definition: str):
@@ -54,9 +60,16 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        self._model = self._tokenizer.model
         self._mark_id, mark = min(self._tokenizer.get_added_tokens_decoder().items())
         self._mark = mark.content
+        self._forms = _letter_forms(self._tokenizer)
+        self._plain = re.compile(f"([{''.join(map(chr, self._forms))}]+)([{re.escape(punctuation)}]*)")
+        self._forget()
+
+    def _forget(self) -> None:
         self._known: dict[str, bytes] = {"": b""}
+        self._letters: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text; null counts as empty.
@@ -73,16 +86,37 @@ class WordTokenizer:
         bounds = np.frombuffer(starts, np.int64)[np.asarray(words.offsets)].tolist()
         ids = data.to_pybytes() if data else b""
         if len(self._known) > REMEMBERED_WORDS:
-            self._known = {"": b""}
+            self._forget()
         return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
 
     def _learn(self, new: set[str]) -> None:
-        parts = {word: _word_and_punctuation(word) for word in new}
-        new = set(chain.from_iterable(parts.values())).difference(self._known)
-        alone = {word for word in new if self._mark in word}
-        together = list(new - alone)
-        for word in alone:
-            self._known[word] = self._ids(word).tobytes()
+        others = []
+        for word in new:
+            plain = self._plain.fullmatch(word)
+            if plain is None:
+                others.append(word)
+                continue
+            letters, after = plain.groups()
+            ids = self._ids_of_letters(letters.lower() if letters.isascii() else letters.translate(self._forms))
+            if after and after not in self._known:
+                self._known[after] = self._ids(after).tobytes()
+            self._known[word] = ids + self._known[after]
+        self._learn_in_lines(others)
+
+    def _ids_of_letters(self, form: str) -> bytes:
+        ids = self._letters.get(form)
+        if ids is None:
+            tokens = [token.id for token in self._model.tokenize(form)]
+            ids = self._letters[form] = struct.pack(f"<{len(tokens)}I", *tokens)
+        return ids
+
+    def _learn_in_lines(self, new: list[str]) -> None:
+        together = []
+        for word in new:
+            if self._mark in word:
+                self._known[word] = self._ids(word).tobytes()
+            else:
+                together.append(word)
         for at in range(0, len(together), LINE_WORDS):
             line = together[at : at + LINE_WORDS]
             ids = self._ids(self._mark.join(line))
@@ -90,23 +124,23 @@ class WordTokenizer:
             for word, end in zip(line, [*(4 * np.flatnonzero(ids == self._mark_id)).tolist(), len(coded)]):
                 self._known[word] = coded[start:end]
                 start = end + 4
-        for word, (bare, after) in parts.items():
-            self._known[word] = self._known[bare] + self._known[after]
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
-def _word_and_punctuation(word: str) -> tuple[str, str]:
-    """A word of letters and what follows it; other words stay whole.
+def _letter_forms(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model gets to see of each Latin, Greek and Cyrillic letter, for ``str.translate``.
 
-    So do words whose last letter is taken apart into a letter and a mark, as the tokenizer
-    joins marks with the punctuation behind them.
+    None of these changes beside another, and those that become anything but one letter are
+    left out.
     """
-    bare = word.rstrip(punctuation)
-    if not bare.isalpha() or not (bare.isascii() or normalize("NFC", bare[-1]).lower()[-1].isalpha()):
-        return word, ""
-    return bare.lower() if bare.isascii() else bare, word[len(bare) :]
+    forms = {}
+    for letter in filter(str.isalpha, map(chr, range(0x530))):
+        normal = tokenizer.normalizer.normalize_str(letter)
+        if len(normal) == 1 and normal.isalpha():
+            [(forms[ord(letter)], _)] = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+    return forms
 
 
 @lru_cache(maxsize=1)

@@ -100,6 +100,21 @@ def test_ids_of_every_letter_before_punctuation_are_the_tokenizers_own():
     assert [text for text, a, b in zip(texts, found, expected) if a != b] == []
 
 
+def test_letters_go_straight_to_the_model_with_the_tokenizers_own_ids(monkeypatch):
+    from tokenizers import Tokenizer
+
+    definition = tokenizer_definition()
+    letters = [letter for letter in map(chr, range(0x530)) if letter.isalpha() and letter != "İ"]
+    words = ["".join(letters[(i * step) % len(letters)] for i in range(at, at + 5)) + "., !"[at % 4] for step in (1, 7, 89) for at in range(len(letters))]
+    words += ["Plain", "plain", "ÉTÉ...", "ΣΑΣ", "Слово?!"]
+    expected = [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in Tokenizer.from_str(definition).encode_batch(words, add_special_tokens=False)]
+    tokenizer = packing.WordTokenizer(definition)
+    lines = []
+    monkeypatch.setattr(tokenizer, "_learn_in_lines", lines.extend)
+    assert tokenizer.encode(pa.array(words)) == expected
+    assert not lines
+
+
 def test_packed_sequences_have_checksums_of_their_ids(spark, sf001):
     rows = packed_sequences(spark, sf001).where("doc_id < 20").collect()
     packed = packing.pack_documents(spark, spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("doc_id < 20"), tokenizer_definition())
