visitor_sessions: add up requests per half hour before ordering them

Symptom: visitor_sessions shuffled 611 MB for 1.2 million requests, from a log of 0.04 GB.
Evidence: Its plan scanned the log four times and had 15 exchanges, as each step over single requests in hourly slices read the steps before it again.
Fix: Requests of one visitor in a slice as long as the allowed pause are one visit, so they are added up first; only these sums are put in order, in one shuffle by visitor.
Effect: at 1 GB of input CPU 775 -> 298 s, shuffle 5.88 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 537 -> 369 MB; at 6 GB of input CPU 3671 -> 1258 s, shuffle 35.11 -> 9.85 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 1.26 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 733 -> 409 s, shuffle 5.88 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.21 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -89,9 +89,10 @@ def service_incidents(requests: DataFrame, red_percent: int = 5, minutes: int =
 def visitor_sessions(requests: DataFrame, pause: str = "30 minutes") -> DataFrame:
     """Visits: runs of one visitor's requests without a longer pause than ``pause``.
 
-    A visitor is an address with a user agent.  The previous request is looked up in hourly
-    slices of each visitor, and requests are added up per slice and visit, so that an address
-    with a large share of all requests, such as a gateway, is not sorted in one task.
+    A visitor is an address with a user agent.  Time is cut into slices as long as ``pause``, a
+    fixed length of time.  Requests of one visitor and slice belong to one visit, so they are
+    added up first, and only the sums are put in order.  An address with a large share of all
+    requests, such as a gateway, has as few sums a day there as any other.
     """
     address = utrim(F.col("client_ip"))
     once = (
@@ -99,18 +100,34 @@ def visitor_sessions(requests: DataFrame, pause: str = "30 minutes") -> DataFram
         .where(F.length("client_ip") > 0)
         .dropDuplicates(["request_id"])
     )
-    visitor, order = ["client_ip", "user_agent"], ["ts", "request_id"]
-    hour = F.date_trunc("hour", "ts")
-    marked = previous_in_order(once, visitor, order, "ts", hour, alias="_before")
-    starts = F.col("_before").isNull() | (F.col("ts") > F.col("_before") + F.expr(f"INTERVAL {pause}"))
-    opened = last_known(marked.withColumn("_start", F.when(starts, F.col("ts"))), visitor, order, "_start", hour, alias="started_at")
-    place = F.struct(*order)
+    length = F.expr(f"CAST(INTERVAL {pause} AS INTERVAL DAY TO SECOND)")
+    width = F.greatest(F.unix_micros(F.timestamp_micros(F.lit(0)) + length), F.lit(1))
+    at, place = F.unix_micros("ts"), F.struct("ts", "request_id", "route")
+    visitor = ["client_ip", "user_agent"]
+    slices = (
+        once.groupBy(*visitor, (at - F.pmod(at, width)).alias("slice"))
+        .agg(
+            F.min(place).alias("first"),
+            F.max(place).alias("last"),
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(F.col("status_code").between(500, 599)).alias("errors"),
+        )
+        .select(
+            *visitor, "slice", "requests", "errors",
+            F.col("first.ts").alias("from"), F.col("last.ts").alias("to"),
+            F.col("first.route").alias("first_route"), F.col("last.route").alias("last_route"),
+        )
+    )
+    marked = previous_in_order(slices, visitor, ["slice"], "to", alias="before")
+    starts = F.col("before").isNull() | (F.col("from") > F.col("before") + length)
+    opened = last_known(marked.withColumn("start", F.when(starts, F.col("from"))), visitor, ["slice"], "start", alias="started_at")
+    order = F.struct("slice")  # not null, unlike the slice of requests without a time
     return opened.groupBy(*visitor, "started_at").agg(
-        F.max("ts").alias("ended_at"),
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("status_code").between(500, 599)).alias("errors"),
-        F.min_by("route", place).alias("first_route"),
-        F.max_by("route", place).alias("last_route"),
+        F.max("to").alias("ended_at"),
+        F.sum("requests").alias("requests"),
+        F.sum("errors").alias("errors"),
+        F.min_by("first_route", order).alias("first_route"),
+        F.max_by("last_route", order).alias("last_route"),
     )
 
 

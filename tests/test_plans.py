@@ -44,6 +44,11 @@ def test_no_python_in_relational_jobs(spark, sf001, job):
         assert marker not in text, marker
 
 
+def test_visits_are_found_in_three_shuffles_of_one_scan(spark, sf001):
+    text = plan_text(metrics.visitor_sessions(spark, sf001))
+    assert text.count("FileScan") == 1 and text.count("Exchange hashpartitioning") == 3 and "Join" not in text
+
+
 def test_cluster_sizing_scales_shuffle_partitions_with_input():
     from orderlens.session import TASK_BYTES, shuffle_partitions_for
 

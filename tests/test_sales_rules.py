@@ -119,6 +119,31 @@ def test_visits_end_after_a_long_pause(spark):
     assert [(r.client_ip, r.requests, r.errors, r.first_route, r.last_route) for r in found] == [("10.0.0.1", 3, 3, "/0", "/2"), ("10.0.0.1", 2, 2, "/3", "/4"), ("10.0.0.1", 1, 1, "/5", "/5")]
 
 
+@pytest.mark.parametrize("minutes", [0, 1, 7, 30])
+def test_visits_equal_a_replay_in_order(spark, minutes):
+    random.seed(3)
+    start, pause = dt.datetime(2025, 6, 3, 22, 0), dt.timedelta(minutes=minutes)
+    rows = [
+        {
+            "request_id": i, "client_ip": random.choice(["a", "a", "a", " b", "b", "", None]), "user_agent": random.choice(["x", "", None]),
+            "ts": start + dt.timedelta(minutes=random.randrange(2000) / 2) if i % 20 else None,
+            "status_code": random.choice([200, 500, 599, 600, None]), "route": random.choice(["/1", "/2", None]),
+        }
+        for i in range(400)
+    ]
+    visits, last = [], {}
+    for r in sorted(rows, key=lambda r: (r["ts"] or dt.datetime.min, r["request_id"])):
+        if visitor := (r["client_ip"] or "").strip():
+            key = visitor, r["user_agent"] or ""
+            visit = last.get(key)
+            if visit is None or (visit[3] is None) != (r["ts"] is None) or r["ts"] and r["ts"] - visit[3] > pause:
+                visit = last[key] = [*key, r["ts"], r["ts"], 0, 0, r["route"], None]
+                visits.append(visit)
+            visit[3:] = r["ts"], visit[4] + 1, visit[5] + (r["status_code"] in (500, 599)), visit[6], r["route"]
+    found = traffic.visitor_sessions(make(spark, "request_log", rows + rows[:50]), f"{minutes} minutes")
+    assert spark_rows(found) == sorted(map(tuple, visits), key=repr)
+
+
 def test_merging_customers_twice_changes_nothing(spark, sf001):
     t = Tables(spark, sf001)
     report, after = maintenance.merge_duplicate_customers(t.shoppers, t.shop_orders, t.addresses)
