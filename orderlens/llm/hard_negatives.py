op12_hard_negatives: multiply in floating point where exact, and take best scores by maximum

Symptom: op12_hard_negatives used 486 s of Python CPU a GB, most of its task time.
Evidence: For 513 anchors and 3945 rows, products of whole numbers took 103 ms, twice, and each of six choices of best scores about 65 ms, mostly in a partial sort of all scores.
Fix: Strassen's small products use floating point if every sum is a whole number it holds exactly, and whole numbers otherwise; the few best scores of a row are taken one by one as its maximum.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 229 -> 140 s, shuffle 0.10 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9535 -> 1403 s, shuffle 6.21 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 196 -> 51 s, peak JVM execution memory of a task 346 -> 445 MB; with hot keys, at 0.6 GB of input CPU 236 -> 135 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -23,6 +23,19 @@ from orderlens.sources.sinks import materialize
 ANCHORS, CANDIDATES = 1024, 4096
 # Matrices with a side up to this are multiplied directly.
 DIRECT = 32
+# Stands for no score.
+NONE = np.iinfo(np.int64).min
+
+
+def multiply_directly(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` of int64 matrices, in floating point if all sums are whole numbers that it holds.
+
+    NumPy has fast products of floating-point matrices only.
+    """
+    largest = [max(float(m.max(initial=0)), -float(m.min(initial=0))) for m in (a, b)]
+    if largest[0] * largest[1] * a.shape[1] < 2**53:
+        return (a.astype(np.float64) @ b.astype(np.float64)).astype(np.int64)
+    return a @ b
 
 
 def multiply(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -32,7 +45,7 @@ def multiply(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     is exact wherever it fits 64 bits itself.
     """
     if min(*a.shape, b.shape[1]) <= DIRECT:
-        return a @ b
+        return multiply_directly(a, b)
     rows, columns = a.shape[0], b.shape[1]
     a = np.pad(a, [(0, side % 2) for side in a.shape])
     b = np.pad(b, [(0, side % 2) for side in b.shape])
@@ -49,16 +62,22 @@ def multiply(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.block([[p1 + p4 - p5 + p7, p3 + p5], [p2 + p4, p1 - p2 + p3 + p6]])[:rows, :columns]
 
 
-def best_of_rows(scores: np.ndarray, allowed: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of the ``k`` highest allowed scores of each row; ties go to the smaller id."""
-    held = np.where(allowed, scores, np.iinfo(np.int64).min)
-    if k < held.shape[1]:
-        allowed = allowed & (held >= np.partition(held, -k, axis=1)[:, -k, None])
-    row, column = np.nonzero(allowed)
-    order = np.lexsort((ids[column], ~held[row, column], row))
-    row, column = row[order], column[order]
-    first = np.arange(len(row)) - np.searchsorted(row, row) < k
-    return row[first], column[first]
+def best_of_rows(scores: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``k`` highest allowed scores of each row; ties go to the first column.
+
+    The best column of all rows is taken ``k`` times, which for few is much cheaper than to order rows.
+    """
+    held, every = np.where(allowed, scores, NONE), np.arange(len(scores))
+    rows, columns = [every[:0]], [every[:0]]
+    for _ in range(k):
+        best = held.argmax(axis=1)
+        has = held[every, best] > NONE
+        if not has.any():
+            break
+        rows.append(every[has])
+        columns.append(best[has])
+        held[every, best] = NONE
+    return np.concatenate(rows), np.concatenate(columns)
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -81,6 +100,7 @@ def _score_tiles(
     def score(asked: pd.DataFrame, tile: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or tile.empty:
             return pd.DataFrame(columns=[column.split()[0] for column in schema.split(", ")])
+        tile = tile.sort_values("vec_id")  # ties go to the smaller id
         width = max(asked["vector"].str.len().max(), tile["vector"].str.len().max())
         return find(asked, tile, multiply(_matrix(asked["vector"], width), _matrix(tile["vector"], width).T))
 
@@ -125,7 +145,7 @@ def hard_negatives(
     def find_positives(asked: pd.DataFrame, tile: pd.DataFrame, scores: np.ndarray) -> pd.DataFrame:
         ids, own = tile["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
         alike = (asked["label"].to_numpy()[:, None] == tile["label"].to_numpy()) & (own[:, None] != ids)
-        i, j = best_of_rows(scores, alike, ids, positives)
+        i, j = best_of_rows(scores, alike, positives)
         return pd.DataFrame({"anchor_id": own[i], "positive_id": ids[j], "positive_score": scores[i, j]})
 
     def best(table: DataFrame, keys: list[str], kind: str, k: int) -> DataFrame:
@@ -149,7 +169,7 @@ def hard_negatives(
             least, most = -(-low * bar // 100), high * bar // 100
             own_scores = scores[has]
             inside = unlike[has] & (own_scores >= least[:, None]) & (own_scores <= most[:, None])
-            i, j = best_of_rows(own_scores, inside, ids, negatives)
+            i, j = best_of_rows(own_scores, inside, negatives)
             parts.append(
                 pd.DataFrame(
                     {"anchor_id": own[has[i]], "positive_id": positive_ids[i], "positive_score": bar[i], "negative_id": ids[j], "negative_score": own_scores[i, j]}

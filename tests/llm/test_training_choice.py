@@ -15,14 +15,28 @@ from tests.llm.test_documents import documents
 VECTORS = "vec_id long, embedding array<float>, label int, vector string, row_block int"
 
 
+@pytest.mark.parametrize("bits", [8, 22, 24, 28])
 @pytest.mark.parametrize("shape", [(70, 64, 130), (33, 65, 99), (200, 3, 40), (1, 1, 1)])
-def test_products_are_exact(shape):
+def test_products_are_exact(shape, bits):
     random = np.random.default_rng(2)
     m, k, n = shape
-    a, b = random.integers(-(2**28), 2**28, (m, k)), random.integers(-(2**28), 2**28, (k, n))
+    a, b = random.integers(-(2**bits), 2**bits, (m, k)), random.integers(-(2**bits), 2**bits, (k, n))
     assert (hard_negatives.multiply(a, b) == a @ b).all()
 
 
+def test_products_at_the_end_of_the_range_are_exact():
+    a, b = np.array([[-(2**63), 2**53 + 1]]), np.array([[1, 0], [0, 1]])
+    assert hard_negatives.multiply(a, b).tolist() == a.tolist()
+    assert hard_negatives.multiply(a[:, :0], b[:0]).tolist() == [[0, 0]]
+
+
+def test_best_scores_of_rows_prefer_first_columns():
+    scores = np.array([[5, 7, 7, 9, 7], [1, 2, 3, 4, 5], [-3, -3, -3, -3, -3]])
+    allowed = np.array([[1, 1, 1, 0, 1], [0, 0, 0, 0, 0], [0, 1, 0, 0, 1]], bool)
+    assert sorted(zip(*hard_negatives.best_of_rows(scores, allowed, 2))) == [(0, 1), (0, 2), (2, 1), (2, 4)]
+    assert sorted(zip(*hard_negatives.best_of_rows(scores, allowed, 9))) == [(0, 0), (0, 1), (0, 2), (0, 4), (2, 1), (2, 4)]
+
+
 def vectors():
     draw = np.random.default_rng(3)
     rows = [(i, draw.normal(0, 0.2, 40).astype(np.float32).tolist(), i % 3) for i in range(200)]
