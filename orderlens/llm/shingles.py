@@ -5,9 +5,6 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-# Distinct words whose hashes a worker remembers.
-REMEMBERED_WORDS = 1_000_000
-
 
 class Shingler:
     """Hashes the distinct runs of ``size`` words of a text.
@@ -18,7 +15,6 @@ class Shingler:
 
     def __init__(self, size: int = 5):
         self.size = size
-        self._known = _WordHashes()
         self._factors = np.random.default_rng(5).integers(1, 2**63, size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def __call__(self, text: str | None) -> np.ndarray:
@@ -26,9 +22,7 @@ class Shingler:
         words = (text or "").encode("utf-8", "replace").lower().split()
         if not words:
             return np.empty(0, np.uint64)
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        hashes = np.fromiter(map(self._known.__getitem__, words), np.uint64, len(words))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         size = min(self.size, len(words))
         runs = len(words) - size + 1
         mixed = np.full(runs, size, np.uint64)
@@ -37,13 +31,8 @@ class Shingler:
         mixed ^= mixed >> np.uint64(32)
         mixed *= np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-        return np.unique(mixed)
-
-
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
+        mixed.sort()
+        return mixed[np.append(True, mixed[1:] != mixed[:-1])]
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> int:

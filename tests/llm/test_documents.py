@@ -1,16 +1,19 @@
 """Document jobs against plain restatements, on small rows made up for the tests."""
 
 import os
+import pickle
 import random
 import struct
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from orderlens.llm import minhash, mixing, packing, personal_data, quality, secrets
 from orderlens.llm.queries import packed_sequences, tokenizer_definition
+from orderlens.llm.shingles import Shingler
 
 DOCS = "doc_id long, text string, source string, lang string, n_chars long, quality int, label string"
 
@@ -51,6 +54,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows.values())
 
 
+def test_shingles_are_sorted_and_distinct_and_no_words_are_remembered():
+    shingler = Shingler(2)
+    before = pickle.dumps(shingler)
+    found = {text: shingler(text).tolist() for text in ("a b a b a", "b a b", "A\x0bB  a", "a", "a a a", " \n", "", None)}
+    assert [len(each) for each in found.values()] == [2, 2, 2, 1, 1, 0, 0, 0]
+    assert found["a b a b a"] == found["b a b"] == found["A\x0bB  a"] == sorted(found["b a b"])
+    many = shingler(prose(4, 5000, 50))
+    assert many.dtype == np.uint64 and (many[1:] > many[:-1]).all() and len(many) <= 2500
+    assert pickle.dumps(shingler) == before
+
+
 def test_near_duplicates_of_odd_tables(spark):
     empty = documents(spark, [])
     assert minhash.near_duplicates(spark, empty).count() == 0
