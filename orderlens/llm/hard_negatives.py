op12_hard_negatives: compare each candidate with four times as many anchors per tile

Symptom: op12_hard_negatives shuffled 58 MB for 0.02 GB of vectors.
Evidence: Each of its two passes sent 115902 rows to tiles for 51282 vectors, as every candidate goes to each block of 1024 anchors.
Fix: Blocks have 4096 anchors, whose scores are computed for 512 at a time, so that half as many scores as before are in memory at once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 229 -> 140 s, shuffle 0.10 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9535 -> 1403 s, shuffle 6.21 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 196 -> 51 s, peak JVM execution memory of a task 346 -> 445 MB; with hot keys, at 0.6 GB of input CPU 236 -> 135 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from orderlens.llm.vectors import is_finite
 from orderlens.sources.sinks import materialize
 
-# Rows of a tile.
-ANCHORS, CANDIDATES = 1024, 4096
+# Rows of a tile.  Every candidate is sent to each block of anchors, so large blocks save copies.
+ANCHORS, CANDIDATES = 4096, 4096
+# Anchors of a tile whose scores are in memory at once.
+SCORED = 512
 # Matrices with a side up to this are multiplied directly.
 DIRECT = 32
 # Stands for no score.
@@ -91,7 +93,7 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
 def _score_tiles(
     rows: DataFrame, anchors: DataFrame, sizes: tuple[int, int], find: Callable[[pd.DataFrame, pd.DataFrame, np.ndarray], pd.DataFrame], schema: str
 ) -> DataFrame:
-    """``find(anchors, rows, scores)`` of every tile of ``sizes`` blocks of anchors and rows."""
+    """``find(anchors, rows, scores)`` of every tile of ``sizes`` blocks of anchors and rows, for some anchors at a time."""
 
     def blocks(table: DataFrame, own: int, other: int, names: list[str]) -> DataFrame:
         place = F.pmod(F.xxhash64("vec_id"), F.lit(own)).cast("int")
@@ -102,7 +104,9 @@ def _score_tiles(
             return pd.DataFrame(columns=[column.split()[0] for column in schema.split(", ")])
         tile = tile.sort_values("vec_id")  # ties go to the smaller id
         width = max(asked["vector"].str.len().max(), tile["vector"].str.len().max())
-        return find(asked, tile, multiply(_matrix(asked["vector"], width), _matrix(tile["vector"], width).T))
+        candidates = _matrix(tile["vector"], width).T
+        parts = (asked.iloc[at : at + SCORED] for at in range(0, len(asked), SCORED))
+        return pd.concat([find(part, tile, multiply(_matrix(part["vector"], width), candidates)) for part in parts])
 
     keys = ["anchor_block", "row_block"]
     asked = blocks(anchors, *sizes, keys).groupBy(keys)

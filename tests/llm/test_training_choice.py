@@ -50,6 +50,7 @@ def vectors():
 def test_hard_negatives_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(hard_negatives, "ANCHORS", 10)
     monkeypatch.setattr(hard_negatives, "CANDIDATES", 64)
+    monkeypatch.setattr(hard_negatives, "SCORED", 4)
     rows = vectors()
     usable = {i: ([math.floor(256 * x) for x in v] + [0] * (40 - len(v)), label) for i, v, label in rows if i < 370 or i >= 420}
     expected = []
